@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
@@ -14,12 +15,17 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def require_columns(rows: DataFrame, names: Sequence[str], needed_by: str) -> None:
-    """Fail early, naming every absent column, instead of deep inside a plan."""
-    absent = [name for name in names if name not in rows.columns]
+    """Fail early, naming every absent column. As in Spark, the case of a name does not matter."""
+    present = {name.lower() for name in rows.columns}
+    absent = [name for name in names if name.lower() not in present]
     if absent:
         raise ValueError(f"{needed_by} needs the columns {absent}; found {rows.columns}")
 
 
+def type_of(rows: DataFrame, name: str) -> DataType:
+    return next(field.dataType for field in rows.schema if field.name.lower() == name.lower())
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array, sent to Spark in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -3,13 +3,13 @@
 Amounts are doubles that stand for decimals with at most four places. A sum of doubles depends on
 row order, which would let two runs rank tied customers differently. Amounts are therefore added
 as whole ten-thousandths ("units"), which is exact and about twice as fast as a decimal column.
-One customer's total may reach 9e14; totals over many customers have no practical limit.
+One customer's total may reach 9e14, and a total over many customers 9e18.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import ColumnOrName, as_column
+from cohortkit.functions.columns import ColumnOrName, as_column, whole_quotient
 
 UNITS_PER_AMOUNT = 10_000.0
 
@@ -29,8 +29,13 @@ def customer_total(units: ColumnOrName) -> Column:
 
 
 def crowd_total(units: ColumnOrName) -> Column:
-    """Aggregate: the units of any number of customers, 0 if there are none."""
-    return F.coalesce(F.sum(as_column(units).cast("decimal(38,0)")), F.lit(0))
+    """Aggregate: the units of any number of customers as a decimal, 0 if there are none.
+
+    Whole amounts and fractions are added apart, so the work per row stays in plain integers.
+    """
+    units, base = as_column(units), int(UNITS_PER_AMOUNT)
+    wholes = F.sum(whole_quotient(units, base)).cast("decimal(20,0)")
+    return F.coalesce(wholes * base + F.sum(units % base), F.lit(0))
 
 
 def mean_amount(units: ColumnOrName, count: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.columns import require_columns
+from cohortkit.functions.columns import require_columns, type_of
 from cohortkit.operators.skew import lookup_join
 from cohortkit.sources.files import Location
 from cohortkit.sources.scratch import materialize
@@ -24,7 +24,7 @@ SMOOTHING = 10.0
 def categorical_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """The text columns among `features`. List-valued ones, such as tied modes, are refused."""
     require_columns(rows, features, "The encoding")
-    types = {name: rows.schema[name].dataType for name in features}
+    types = {name: type_of(rows, name) for name in features}
     nested = [name for name in features if not isinstance(types[name], T.AtomicType)]
     if nested:
         raise TypeError(f"Features must hold one value per row, but {nested} hold lists or records")

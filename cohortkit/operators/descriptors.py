@@ -81,9 +81,8 @@ def modal_descriptors(
             for number, name in enumerate(descriptors)
         ]
     )
-    spans = running_spans(
-        spread_by(best_claims, "customer_id"), calendar, {name: F.min(name) for name in descriptors}
-    )
+    best_so_far = {name: F.min(name) for name in descriptors}
+    spans = running_spans(spread_by(best_claims, "customer_id"), len(calendar), best_so_far)
     return to_panel(spans, calendar).select(
         "customer_id", "snapshot_date", *[F.col(name)["value"].alias(name) for name in descriptors]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.columns import finite, require_columns, whole_quotient
+from cohortkit.functions.columns import finite, require_columns, type_of, whole_quotient
 from cohortkit.functions.parsing import parse_number
 from cohortkit.operators.ranking import order_statistics, with_ranges
 from cohortkit.sources.scratch import materialize
@@ -16,7 +16,7 @@ EDGE_DECIMALS = 8
 
 def as_number(rows: DataFrame, name: str) -> Column:
     """A text or numeric column as finite doubles; anything else becomes null."""
-    if isinstance(rows.schema[name].dataType, T.StringType):
+    if isinstance(type_of(rows, name), T.StringType):
         return parse_number(F.col(name))
     return finite(F.col(name).cast("double"))
 

@@ -15,23 +15,28 @@ from cohortkit.functions.columns import uniform_hash, whole_quotient
 from cohortkit.session import group_row_limit
 from cohortkit.sources.scratch import materialize
 
+Positions = Callable[[Column], Sequence[Column]]
+
 RANGE = "_range"
 MAX_RANGES = 1 << 16
 _ROWS_PER_RANGE = 1_000_000
 
 
-def with_ranges(rows: DataFrame, order: Sequence[str], group_rows: int) -> DataFrame:
+def with_ranges(
+    rows: DataFrame, order: Sequence[str], group_rows: int, weight: Column | float = 1.0
+) -> DataFrame:
     """Add the `RANGE` column if groups may be large: a lower range sorts earlier in `order`.
 
-    `group_rows` is an upper bound on the size of a group. Up to the group row limit the rows are
-    returned as they are. Split points come from a hash sample of `rows`, which should be cheap to
-    read again and mostly distinct in `order`; they affect balance only, never a result.
+    `group_rows` is an upper bound on the size of a group; up to the group row limit the rows are
+    returned as they are. Split points come from a hash sample of `rows`, in proportion to a
+    `weight` that averages 1. They affect balance only, never a result. The rows should be cheap
+    to read again and mostly distinct in `order`.
     """
     if group_rows <= group_row_limit(rows.sparkSession):
         return rows
     ranges = min(max(group_rows // _ROWS_PER_RANGE, min(math.isqrt(group_rows), 256)), MAX_RANGES)
     steps = (4 * ranges - 1).bit_length()
-    sample = rows.where(uniform_hash(order) < ranges / group_rows)
+    sample = rows.where(uniform_hash(order) < weight * (ranges / group_rows))
     splits = sample.agg(F.sort_array(F.collect_set(F.struct(*order)))).scalar()
 
     ranged = rows.withColumns({"_splits": splits, "_sort_key": F.struct(*order), RANGE: F.lit(0)})
@@ -52,14 +57,43 @@ def sum_before(value: Column | str, keys: Sequence[str], order: Sequence[str]) -
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def _range_extents(ranged: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    """Per group and range: its `_size`, the `_offset` before it and the group's `total`."""
-    sizes = ranged.groupBy(*keys, RANGE).agg(F.sum(weight).alias("_size"))
+def _group_total(value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Window: the sum over the whole group, ordered so that it shares a pass with `sum_before`."""
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return F.sum(value).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def _range_extents(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each range's `size` the `_offset` before it and its group's `total`."""
     return sizes.withColumns(
-        {
-            "_offset": sum_before("_size", keys, [RANGE]),
-            "total": F.sum("_size").over(Window.partitionBy(*keys)),
-        }
+        {"_offset": sum_before("size", keys, [RANGE]), "total": _group_total("size", keys, [RANGE])}
+    )
+
+
+def locate_positions(sizes: DataFrame, keys: Sequence[str], positions: Positions) -> DataFrame:
+    """From the `size` of every group and range, the ranges that hold a wanted position."""
+    start, size = F.col("_offset"), F.col("size")
+    wanted = F.array(*positions(F.col("total")))
+    holds_position = F.exists(wanted, lambda position: position.between(start, start + size - 1))
+    return _range_extents(sizes, keys).where(holds_position).drop("size")
+
+
+def pick_positions(
+    candidates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    positions: Positions,
+    weight: Column | int = 1,
+) -> DataFrame:
+    """Sort rows that were joined to `locate_positions`, and keep those at the positions."""
+    weight = F.lit(weight)
+    first = F.col("_offset") + sum_before(weight, range_keys(candidates, keys), order)
+    wanted = F.posexplode(F.array(*positions(F.col("total")))).alias("position_no", "_position")
+    return (
+        candidates.withColumn("_first", first)
+        .select("*", wanted)
+        .where(F.col("_position").between(F.col("_first"), F.col("_first") + weight - 1))
+        .select(*keys, *order, "total", "position_no")
     )
 
 
@@ -67,7 +101,7 @@ def order_statistics(
     ranged: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    positions: Callable[[Column], Sequence[Column]],
+    positions: Positions,
     weight: str | None = None,
 ) -> DataFrame:
     """The rows at given zero-based positions of each group in ascending `order`.
@@ -80,26 +114,14 @@ def order_statistics(
     be bounded: measures, snapshots or hot keys.
     """
     row_weight = F.col(weight) if weight else F.lit(1)
-    wanted = F.array(*positions(F.col("total")))
     if RANGE in ranged.columns:
-        start, size = F.col("_offset"), F.col("_size")
-        holds_position = F.exists(wanted, lambda p: p.between(start, start + size - 1))
-        located = _range_extents(ranged, keys, row_weight).where(holds_position)
-        candidates = ranged.join(F.broadcast(located), [*keys, RANGE])
+        sizes = ranged.groupBy(*keys, RANGE).agg(F.sum(row_weight).alias("size"))
+        located = F.broadcast(locate_positions(sizes, keys, positions))
+        candidates = ranged.join(located, [*keys, RANGE])
     else:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        candidates = ranged.withColumns(
-            {"_offset": F.lit(0), "total": F.sum(row_weight).over(whole)}
-        )
-
-    first = F.col("_offset") + sum_before(row_weight, range_keys(ranged, keys), order)
-    return (
-        candidates.withColumn("_first", first)
-        .select("*", F.posexplode(wanted).alias("position_no", "_position"))
-        .where(F.col("_position").between(F.col("_first"), F.col("_first") + row_weight - 1))
-        .select(*keys, *order, "total", "position_no")
-    )
+        total = _group_total(row_weight, keys, order)
+        candidates = ranged.withColumns({"_offset": F.lit(0), "total": total})
+    return pick_positions(candidates, keys, order, positions, row_weight)
 
 
 def middle_positions(total: Column) -> list[Column]:
@@ -130,8 +152,8 @@ def rank_first(
     rank = F.row_number().over(Window.partitionBy(*range_keys(ranged, keys)).orderBy(*order))
     ranked = ranged.withColumn("_rank", rank.cast("long"))
     if RANGE in ranged.columns:
-        extents = _range_extents(ranged, keys, F.lit(1))
-        ranked = ranked.join(extents, [*keys, RANGE]).withColumn(
+        sizes = ranged.groupBy(*keys, RANGE).agg(F.count("*").alias("size"))
+        ranked = ranked.join(_range_extents(sizes, keys), [*keys, RANGE]).withColumn(
             "_rank", F.col("_offset") + F.col("_rank")
         )
 

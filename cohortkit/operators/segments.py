@@ -12,11 +12,19 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import array_literal, uniform_hash, whole_quotient
+from cohortkit.functions.columns import uniform_hash, whole_quotient
 from cohortkit.functions.dates import DateLike
-from cohortkit.operators.ranking import order_statistics, rank_first, with_ranges
+from cohortkit.operators.ranking import (
+    RANGE,
+    locate_positions,
+    order_statistics,
+    pick_positions,
+    rank_first,
+    with_ranges,
+)
 from cohortkit.operators.rfm import MEASURES, PANEL_KEY, measure_panel, rfm_spans
-from cohortkit.operators.snapshots import Calendar, Snapshots, each_slot
+from cohortkit.operators.skew import spread_by
+from cohortkit.operators.snapshots import Calendar, Snapshots, count_per_slot, each_slot
 from cohortkit.sources.scratch import materialize
 
 SCORES = ("r_score", "f_score", "m_score")
@@ -56,27 +64,38 @@ def _last_positions(total: Column) -> list[Column]:
 
 
 def quintile_borders(spans: DataFrame) -> DataFrame:
-    """One row per slot, with the four border customers of each measure.
+    """One row per slot, with the value and id of the four border customers of each measure.
 
-    The spans are read several times and should be materialized.
+    The search works on the spans themselves, which are read three times and should be
+    materialized. Only the spans near a border are ever expanded to snapshots.
     """
-    order = ["value", "customer_id"]
+    keys, order = ["slot", "measure"], ["value", "customer_id"]
+    length = F.col("stop_slot") - F.col("first_slot")
+    span_count, mean_length = spans.agg(F.count("*"), F.avg(length)).first()
     stacked = spans.select(
         "customer_id",
         "first_slot",
         "stop_slot",
         F.posexplode(F.array(*_sort_values())).alias("measure", "value"),
     )
-    ranged = with_ranges(stacked, ["measure", *order], spans.count())
-    borders = order_statistics(each_slot(ranged), ["slot", "measure"], order, _last_positions)
-    return borders.groupBy("slot").agg(
-        *[
-            F.collect_list(F.when(F.col("measure") == number, F.struct(*order))).alias(
-                f"{measure}_borders"
-            )
-            for number, measure in enumerate(MEASURES)
-        ]
-    )
+    ranged = with_ranges(stacked, ["measure", *order], span_count, length / mean_length)
+    if RANGE in ranged.columns:
+        located = locate_positions(count_per_slot(ranged, ["measure", RANGE]), keys, _last_positions)
+        # At most twelve ranges per snapshot hold a border.
+        nearby = ranged.join(F.broadcast(located), ["measure", RANGE])
+        candidates = nearby.where("slot >= first_slot AND slot < stop_slot")
+        borders = pick_positions(candidates, keys, order, _last_positions)
+    else:
+        borders = order_statistics(each_slot(ranged), keys, order, _last_positions)
+
+    in_order = F.sort_array(F.collect_list(F.struct("measure", "position_no", *order)))
+    names = [f"{measure}_{number}" for measure in MEASURES for number in range(1, _QUINTILES)]
+    columns = [
+        f"borders[{index}].{field} AS {name}_{field}"
+        for index, name in enumerate(names)
+        for field in order
+    ]
+    return borders.groupBy("slot").agg(in_order.alias("borders")).selectExpr("slot", *columns)
 
 
 def _scores(quintiles: list[Column]) -> dict[str, Column]:
@@ -86,31 +105,35 @@ def _scores(quintiles: list[Column]) -> dict[str, Column]:
 
 
 def _quintile_by_borders(measure: str) -> Column:
-    passed = [
-        f"int({measure}_key > get({measure}_borders, {number}))" for number in range(_QUINTILES - 1)
-    ]
-    return F.expr(" + ".join(["1", *passed]))
+    value, branches = f"{measure}_value", []
+    for number in range(1, _QUINTILES):
+        border = f"{measure}_{number}"
+        tied = f"{value} = {border}_value AND customer_id <= {border}_customer_id"
+        branches.append(f"WHEN {value} < {border}_value OR ({tied}) THEN {number}")
+    return F.expr(f"CASE {' '.join(branches)} ELSE {_QUINTILES} END")
 
 
 def apply_borders(panel: DataFrame, borders: DataFrame) -> DataFrame:
     """Add the three scores and their sum, `rfm_score_int`, to a `measure_panel`."""
-    keys = {
-        f"{measure}_key": F.struct(value.alias("value"), "customer_id")
-        for measure, value in zip(MEASURES, _sort_values())
-    }
+    values = {f"{measure}_value": value for measure, value in zip(MEASURES, _sort_values())}
     # The borders have one row per snapshot, whatever the number of customers.
     scored = (
         panel.join(F.broadcast(borders), "slot")
-        .withColumns(keys)
+        .withColumns(values)
         .withColumns(_scores([_quintile_by_borders(measure) for measure in MEASURES]))
     )
     return scored.select(*panel.columns, *SCORES, F.expr(" + ".join(SCORES)).alias("rfm_score_int"))
 
 
 def scored_panel(spans: DataFrame, calendar: Calendar) -> DataFrame:
-    """Expand `rfm_spans` to a panel with measures and exact scores, keeping other columns."""
+    """Expand `rfm_spans` to a panel with measures and exact scores, keeping other columns.
+
+    A panel of several snapshots comes partitioned by customer, so following a customer through
+    time needs no shuffle of it.
+    """
     spans = materialize(spans)
-    return apply_borders(measure_panel(spans, calendar), quintile_borders(spans))
+    spread = spans if len(calendar) == 1 else spread_by(spans, "customer_id")
+    return apply_borders(measure_panel(spread, calendar), quintile_borders(spans))
 
 
 def name_segments(
@@ -122,14 +145,15 @@ def name_segments(
     so the rules are resolved once here and not for every row.
     """
     codes = ["".join(digits) for digits in product("12345", repeat=len(SCORES))]
-    names = [
-        next((name for pattern, name in rules.items() if re.match(pattern, code)), default)
-        for code in codes
-    ]
-    index = F.expr("25 * (r_score - 1) + 5 * (f_score - 1) + (m_score - 1)")
-    digits = F.expr("string(100 * r_score + 10 * f_score + m_score)")
-    segment = F.get(array_literal(names, "string"), index)
-    return scored.withColumns({"rfm_score": digits, "segment": segment})
+    segment = F.lit(default)
+    for pattern, name in reversed(rules.items()):
+        if matching := [code for code in codes if re.match(pattern, code)]:
+            segment = F.when(F.expr(f"_code IN ({', '.join(matching)})"), name).otherwise(segment)
+    return (
+        scored.withColumn("_code", F.expr("100 * r_score + 10 * f_score + m_score"))
+        .withColumns({"rfm_score": F.col("_code").cast("string"), "segment": segment})
+        .drop("_code")
+    )
 
 
 def rfm_segments(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import type_of
 from cohortkit.session import group_row_limit, shuffle_partitions
 
 MAX_HOT_KEYS = 1_000
@@ -37,7 +38,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     limit = group_row_limit(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*[F.col(key).try_cast(type_of(rows, key)) for key in keys])
     sampled = dict(
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)

@@ -167,15 +167,18 @@ def _changes(rows: DataFrame, calendar: Calendar, tallies: Sequence[Tally]) -> D
 
 
 def running_spans(
-    changes: DataFrame, calendar: Calendar, running: Mapping[str, Column]
+    changes: DataFrame,
+    slots: int,
+    running: Mapping[str, Column],
+    keys: Sequence[str] = ("customer_id",),
 ) -> DataFrame:
-    """Turn per-customer changes at `first_slot` into spans holding `running` aggregates."""
-    timeline = Window.partitionBy("customer_id").orderBy("first_slot")
+    """Turn changes at `first_slot` into spans of `running` aggregates, ending at `slots`."""
+    timeline = Window.partitionBy(*keys).orderBy("first_slot")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = changes.select(
-        "customer_id",
+        *keys,
         "first_slot",
-        F.lead("first_slot", default=len(calendar)).over(timeline).alias("stop_slot"),
+        F.lead("first_slot", default=slots).over(timeline).alias("stop_slot"),
         *[aggregate.over(so_far).alias(name) for name, aggregate in running.items()],
     )
     return spans.where(F.col("first_slot") < F.col("stop_slot"))
@@ -195,7 +198,7 @@ def customer_spans(transactions: DataFrame, calendar: Calendar, *tallies: Tally)
     else:
         running = {name: F.sum(name) for name in sums}
         running |= {name: F.max(name) for tally in tallies for name in tally.latest}
-        spans = running_spans(_changes(rows, calendar, tallies), calendar, running)
+        spans = running_spans(_changes(rows, calendar, tallies), len(calendar), running)
     return spans.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
 
 
@@ -205,6 +208,14 @@ def each_slot(spans: DataFrame) -> DataFrame:
     return spans.withColumn("slot", slots).drop("first_slot", "stop_slot")
 
 
+def count_per_slot(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many spans cover each `slot`, as `size`, counted from their ends without expanding."""
+    ends = "inline(array((first_slot, 1 AS step), (stop_slot AS first_slot, -1 AS step)))"
+    steps = spans.selectExpr(*keys, ends).groupBy(*keys, "first_slot").agg(F.sum("step").alias("step"))
+    counts = running_spans(steps, 0, {"size": F.sum("step")}, keys)
+    return each_slot(counts.where(F.col("size") > 0))
+
+
 def to_panel(spans: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per span and snapshot that it covers, with its `slot` and `snapshot_date`."""
     return each_slot(spans).withColumn("snapshot_date", calendar.date_at(F.col("slot")))

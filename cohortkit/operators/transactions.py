@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.columns import finite, require_columns
+from cohortkit.functions.columns import finite, require_columns, type_of
 from cohortkit.functions.dates import TimeLike, as_datetime, moment
 from cohortkit.functions.parsing import parse_time
 
@@ -42,19 +42,21 @@ class Roles:
 def _validate_roles(source: DataFrame, roles: Roles) -> None:
     columns = roles.columns()
     require_columns(source, list(columns.values()), "A transaction source")
-    if len(set(columns.values())) < len(columns):
+    chosen = {name.lower() for name in columns.values()}
+    if len(chosen) < len(columns):
         raise ValueError(f"Each role needs a column of its own, got {columns}")
+    others = {name.lower() for name in source.columns} - chosen
     for role, name in columns.items():
-        data_type = source.schema[name].dataType
+        data_type = type_of(source, name)
         if not isinstance(data_type, _ROLE_TYPES[role]):
             raise TypeError(f"Column '{name}' is {data_type.simpleString()}, unfit for {role}")
-        if role in source.columns and role not in columns.values():
+        if role in others:
             raise ValueError(f"Cannot rename '{name}' to '{role}': that column already exists")
 
 
 def _wall_clock(source: DataFrame, date_format: str) -> Column:
     value = F.col("transaction_date")
-    data_type = source.schema["transaction_date"].dataType
+    data_type = type_of(source, "transaction_date")
     if isinstance(data_type, T.StringType):
         complaint = F.concat(F.lit(f"Transaction date does not match {date_format}: "), value)
         parsed = F.coalesce(parse_time(value, date_format), F.raise_error(complaint))
@@ -68,8 +70,8 @@ def bind_roles(source: DataFrame, roles: Roles = Roles()) -> DataFrame:
     Text dates are parsed strictly and a bad one fails the job. A non-finite amount becomes null.
     """
     _validate_roles(source, roles)
-    role_of = {name: role for role, name in roles.columns().items()}
-    renamed = source.toDF(*[role_of.get(name, name) for name in source.columns])
+    role_of = {name.lower(): role for role, name in roles.columns().items()}
+    renamed = source.toDF(*[role_of.get(name.lower(), name) for name in source.columns])
     return renamed.withColumns(
         {
             "transaction_date": _wall_clock(renamed, roles.date_format),

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import whole_quotient
 from cohortkit.functions.dates import TimeLike, ceil_day, elapsed_weeks, floor_day, moment
 from cohortkit.functions.money import crowd_total, customer_total, mean_amount, to_amount, to_units
-from cohortkit.operators.skew import salted_join, spread_by
+from cohortkit.operators.skew import salted_join
+from cohortkit.operators.snapshots import Calendar, Snapshots
 from cohortkit.operators.transactions import in_lookahead, in_lookback, is_usable
 from cohortkit.sources.scratch import materialize
 
@@ -113,34 +115,33 @@ def pivot_curves(curves: DataFrame, segments: Sequence[str]) -> DataFrame:
     return curves.groupBy("week_no").pivot("segment", list(segments)).max("cum_spend")
 
 
-def rolling_vintages(transactions: DataFrame, history: DataFrame, weeks: int = 56) -> DataFrame:
-    """A spend curve of fixed length for every segment at every snapshot of `history`.
+def rolling_vintages(
+    transactions: DataFrame, history: DataFrame, snapshots: Snapshots, weeks: int = 56
+) -> DataFrame:
+    """A spend curve of fixed length for every segment at each of the snapshots.
 
-    `history` has one `segment` per customer and `snapshot_date`. It is folded to one row per
-    customer and joined to daily totals, so neither side is shuffled once per snapshot.
+    `history` has one `segment` per customer and `snapshot_date`. It meets daily totals on the
+    customer alone, so a purchase is shuffled once however many snapshots it counts for, and both
+    sides are bounded by the calendar for any one customer.
     """
-    cohort = ["snapshot_date", "segment"]
-    folded = materialize(
-        history.groupBy("customer_id").agg(F.collect_list(F.struct(*cohort)).alias("cohorts"))
-    )
-    # Rows at midnight are kept apart from the rest of their day: they may lie on a snapshot.
-    day_bounds = [floor_day("transaction_date").alias("day"), ceil_day("transaction_date").alias("end")]
-    days = (
-        transactions.where(is_usable())
-        .groupBy("customer_id", *day_bounds)
+    calendar, cohort, days = Calendar(snapshots), ["snapshot_date", "segment"], 7 * weeks
+    history = history.where(F.col("customer_id").isNotNull())
+    # Rows at midnight are kept apart from the rest of their day, since they may lie on a snapshot.
+    day, day_end = floor_day("transaction_date"), ceil_day("transaction_date")
+    daily = (
+        transactions.where(is_usable() & in_lookahead(calendar.dates[0], calendar.span_days + days))
+        .groupBy("customer_id", day.alias("day"), day_end.alias("day_end"))
         .agg(customer_total(to_units("amount")).alias("units"))
     )
+    elapsed = F.datediff("day", "snapshot_date")
     totals = (
-        spread_by(days, "customer_id")
-        .join(folded, "customer_id")
-        .select("day", "end", "units", F.inline("cohorts"))
-        .where(F.expr(f"end > snapshot_date AND datediff(day, snapshot_date) < {7 * weeks}"))
-        .groupBy(*cohort, elapsed_weeks("snapshot_date", "day").alias("week_no"))
+        history.join(daily, "customer_id")
+        .where((F.col("day_end") > F.col("snapshot_date")) & (elapsed < days))
+        .groupBy(*cohort, whole_quotient(elapsed, 7).cast("int").alias("week_no"))
         .agg(crowd_total("units").alias("spend_units"))
     )
     grid = (
-        folded.select(F.inline("cohorts"))
-        .groupBy(*cohort)
+        history.groupBy(*cohort)
         .agg(F.count("*").alias("customers"))
         .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     )

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkit.functions.parsing import parse_time
 from cohortkit.operators.attributes import ATTRIBUTES, latest_attributes
-from cohortkit.operators.transactions import Roles
+from cohortkit.operators.transactions import Roles, bind_roles
 from cohortkit.sources.deliveries import TILL_ROLES, parse_files, purchase_schema, read_lines
 from cohortkit.sources.stored import StoredTable
 
@@ -24,6 +25,13 @@ class LoadedPurchases:
         self.table = StoredTable(spark, path, keys=["file_name"], partition_by="status")
         self._schema = purchase_schema(roles)
 
+    def ensure(self) -> "LoadedPurchases":
+        """Create the table without rows unless it exists."""
+        fields = ", ".join(f"{field.name} {field.data_type}" for field in self._schema)
+        columns = f"file_name string, {fields}, raw_line string, reason string, status string"
+        self.table.ensure(StructType.fromDDL(columns))
+        return self
+
     def sort_lines(self, lines: DataFrame) -> DataFrame:
         """Parse lines into rows for `table`. Only a rejected line keeps its raw text."""
         rejected = F.col("reason").isNotNull()
@@ -37,6 +45,10 @@ class LoadedPurchases:
     def accepted(self) -> DataFrame:
         return self.table.read("accepted").drop("raw_line", "reason", "status")
 
+    def transactions(self) -> DataFrame:
+        """The accepted purchases with their roles bound, ready for any operator."""
+        return bind_roles(self.accepted(), Roles(transaction_date="purchase_date"))
+
     def quarantined(self) -> DataFrame:
         return self.table.read("quarantined").select("file_name", "raw_line", "reason")
 

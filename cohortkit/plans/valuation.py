@@ -28,11 +28,13 @@ log = logging.getLogger(__name__)
 
 
 def band_vintages(
-    transactions: DataFrame, scores: DataFrame, model: PropensityModel, snapshot: DateLike
-) -> DataFrame:
-    """The `vintage_curves` of scored customers, with one `segment` for each of the model's bands."""
-    members = scores.select("customer_id", F.col("band").alias("segment"))
-    return vintage_curves(transactions, members, snapshot, model.bands.names)
+    transactions: DataFrame, model: PropensityModel, snapshot: DateLike, gap_fill: str = "carry"
+) -> tuple[DataFrame, DataFrame]:
+    """Each customer's score and band at the snapshot, and the `vintage_curves` of the bands."""
+    scored = score_customers(transactions, model, [snapshot])
+    scores = materialize(scored.select("customer_id", "score", "band"))
+    members = scores.withColumnRenamed("band", "segment")
+    return scores, vintage_curves(transactions, members, snapshot, model.bands.names, gap_fill)
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,7 @@ def value_segments(
     The stored tables `parameters` and `curves` (actual and fitted values) are written at `path`.
     """
     spark = transactions.sparkSession
-    scored = score_customers(transactions, model, [snapshot])
-    scores = materialize(scored.select("customer_id", "score", "band"))
-    vintages = band_vintages(transactions, scores, model, snapshot)
+    scores, vintages = band_vintages(transactions, model, snapshot)
     actual = materialize(vintages.withColumnRenamed("segment", "band"))
 
     fits = fit_curves(actual, ["band"])

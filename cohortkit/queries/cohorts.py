@@ -67,7 +67,7 @@ def rolling_rfm_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 56-week spend curve for every RFM segment at every training snapshot."""
     transactions = purchases(spark, data_dir)
     history = segments.rfm_segments(transactions, TRAINING_FORTNIGHTS)
-    return vintages.rolling_vintages(transactions, history, FORECAST_WEEKS)
+    return vintages.rolling_vintages(transactions, history, TRAINING_FORTNIGHTS, FORECAST_WEEKS)
 
 
 ROLLING_RFM_VINTAGES_SQL = f"""

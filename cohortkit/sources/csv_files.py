@@ -5,7 +5,7 @@ For files whose headers differ or whose lines may be broken, see `deliveries`.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from cohortkit.operators.transactions import Roles, bind_roles
 from cohortkit.sources.files import Location
@@ -32,7 +32,15 @@ def read_csv(
 def load_transactions(
     spark: SparkSession, path: str, roles: Roles, schema: StructType | str | None = None, **options
 ) -> DataFrame:
-    """Read CSV files and bind their role columns, ready for any operator."""
+    """Read CSV files and bind their role columns, ready for any operator.
+
+    Without a `schema` the types are inferred in an extra pass. The date is then kept as text and
+    parsed strictly, since inference would accept other formats and apply the session's zone.
+    """
+    if schema is None:
+        date = StructField(roles.transaction_date, StringType())
+        inferred = read_csv(spark, path, **options).schema
+        schema = StructType([date if field.name == date.name else field for field in inferred])
     return bind_roles(read_csv(spark, path, schema, **options), roles)
 
 

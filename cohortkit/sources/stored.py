@@ -92,6 +92,13 @@ class StoredTable:
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self._log.latest().get("batch_id", -1)
 
+    def ensure(self, schema: StructType) -> "StoredTable":
+        """Create the table without rows unless it exists, so that it can be read at once."""
+        state = self._log.latest()
+        if not state["version"]:
+            self._log.commit(state, schema=schema.toNullable().jsonValue(), layers=[])
+        return self
+
     def replace(self, rows: DataFrame) -> "StoredTable":
         self._write({**self._log.latest(), "layers": []}, rows)
         return self

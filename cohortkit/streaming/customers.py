@@ -11,7 +11,7 @@ from cohortkit.operators.attributes import ATTRIBUTES, latest_attributes
 from cohortkit.operators.churn import daily_activity, gap_statistics, with_gaps
 from cohortkit.operators.transactions import is_usable
 from cohortkit.sources.stored import StoredTable
-from cohortkit.streaming.runner import LiveTable, no_rows_like, open_table, start, upsert_changes
+from cohortkit.streaming.runner import LiveTable, start, upsert_changes
 
 
 def track_rfm(transactions: DataFrame, path: str, interval: str | None = None) -> LiveTable:
@@ -68,9 +68,9 @@ def track_purchase_gaps(
     A late purchase splits a gap, so totals are not enough. Each batch appends a summary of its
     customer-days to a side table, and only its customers are recomputed from their days.
     """
-    days = StoredTable(transactions.sparkSession, f"{path}/days")
-    no_customers = _gap_summary(daily_activity(no_rows_like(transactions)))
-    gaps = open_table(no_customers, path, ["customer_id"])
+    spark, schema = transactions.sparkSession, _gap_summary(daily_activity(transactions)).schema
+    days = StoredTable(spark, f"{path}/days")
+    gaps = StoredTable(spark, path, ["customer_id"]).ensure(schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if not days.has_batch(batch_id):

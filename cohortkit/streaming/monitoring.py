@@ -14,7 +14,8 @@ from cohortkit.operators.labels import (
 from cohortkit.operators.snapshots import to_panel
 from cohortkit.operators.vintages import memberships, weekly_spend, weekly_totals
 from cohortkit.sources.scratch import materialize
-from cohortkit.streaming.runner import LiveTable, no_rows_like, open_table, start
+from cohortkit.sources.stored import StoredTable
+from cohortkit.streaming.runner import LiveTable, start
 
 
 def track_weekly_spend(
@@ -30,8 +31,8 @@ def track_weekly_spend(
     not do, and its weeks are then added to the stored ones.
     """
     members = materialize(memberships(members))
-    week = ["segment", "week_no"]
-    table = open_table(weekly_totals(no_rows_like(transactions), members, snapshot), path, week)
+    week, schema = ["segment", "week_no"], weekly_totals(transactions, members, snapshot).schema
+    table = StoredTable(transactions.sparkSession, path, week).ensure(schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         new, old = weekly_totals(batch, members, snapshot), table.read()
@@ -58,8 +59,9 @@ def track_score_outcomes(
     """
     scores = materialize(score_log.distinct())
     calendar, key = calendar_of(scores), ["customer_id", "snapshot_date"]
-    unresolved = scores.withColumns({"target": F.lit(0), "subsequent_purchases": F.lit(0.0)})
-    table = open_table(unresolved, path, key)
+    table = StoredTable(transactions.sparkSession, path, key)
+    if not table.exists():
+        table.replace(scores.withColumns({"target": F.lit(0), "subsequent_purchases": F.lit(0.0)}))
 
     tally = outcome_tally(calendar, horizon_days)
     reaches = (

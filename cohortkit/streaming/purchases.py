@@ -23,8 +23,8 @@ def ingest_purchase_files(
 
     Bad files and lines never stop the stream; see `LoadedPurchases.quarantined`.
     """
-    loaded = LoadedPurchases(spark, table_path, roles)
     lines = read_lines(spark, landing_path, stream=True, **batch_options(files_per_batch))
+    loaded = LoadedPurchases(spark, table_path, roles).ensure()
 
     def load(batch: DataFrame, batch_id: int) -> None:
         loaded.table.append(loaded.sort_lines(batch), batch_id)

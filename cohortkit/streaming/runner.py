@@ -69,22 +69,11 @@ def start(
     )
 
 
-def no_rows_like(stream: DataFrame) -> DataFrame:
-    """An empty batch DataFrame with a stream's columns."""
-    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
-
-
-def open_table(initial: DataFrame, path: str, keys: list[str]) -> StoredTable:
-    """The table at `path`, created from `initial` the first time so that it can always be read."""
-    table = StoredTable(initial.sparkSession, path, keys)
-    return table if table.exists() else table.replace(initial)
-
-
 def upsert_changes(
     aggregate: DataFrame, path: str, keys: list[str], interval: str | None = None
 ) -> LiveTable:
     """Mirror a streaming aggregate in a stored table, writing only the keys that changed."""
-    table = open_table(no_rows_like(aggregate), path, keys)
+    table = StoredTable(aggregate.sparkSession, path, keys).ensure(aggregate.schema)
     query = start(
         aggregate, table, lambda batch, batch_id: table.upsert(batch, batch_id=batch_id), interval
     )

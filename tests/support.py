@@ -1,7 +1,10 @@
 """Helpers shared by the tests."""
 
 import os
-from contextlib import contextmanager
+from collections import Counter
+from contextlib import contextmanager, redirect_stdout
+from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -10,10 +13,17 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from cohortkit.functions.dates import as_datetime
 from cohortkit.session import GROUP_ROW_LIMIT
 from cohortkit.sources.retail import SCHEMAS
 
+TRANSACTION_SCHEMA = (
+    "customer_id string, transaction_id bigint, transaction_date timestamp_ntz, amount double"
+)
+
 
 def data_dir(name: str) -> str:
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
@@ -22,6 +32,19 @@ def data_dir(name: str) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table that lives in the JVM, so that scanning it needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def transactions_of(spark: SparkSession, rows, more_columns: str = "") -> DataFrame:
+    """Rows of customer, id, time (which may be ISO text), amount and any further columns."""
+    parsed = [(who, key, when and as_datetime(when), *rest) for who, key, when, *rest in rows]
+    return frame(spark, parsed, ", ".join(filter(None, [TRANSACTION_SCHEMA, more_columns])))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -70,6 +93,21 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return result
 
 
+def rows_of(rows: DataFrame) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, rows.collect()))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def exact_total(amounts) -> float:
+    return float(sum(Decimal(str(amount)) for amount in amounts if amount is not None))
+
+
 def pairwise_auc(targets, scores) -> float:
     """The share of positive-negative pairs in the right order, ties counting half."""
     targets, scores = np.asarray(targets), np.asarray(scores)
@@ -94,3 +132,23 @@ def session_setting(spark: SparkSession, name: str, value):
 def small_groups(spark: SparkSession, limit: int = 20):
     """Make small data take the routes that are meant for hot keys and large groups."""
     return session_setting(spark, GROUP_ROW_LIMIT, limit)
+
+
+def curve_error(weeks, spend, a, b) -> float:
+    return float(np.mean((a * -np.expm1(-b * np.asarray(weeks, float)) - np.asarray(spend)) ** 2))
+
+
+def scanned_curve(weeks, spend, a_range=(1e-6, np.inf), lowest_rate=1e-6):
+    """The best `(a, b, mse)` among 20,001 rates, found by trying them all."""
+    spend, rates = np.asarray(spend, float), np.geomspace(lowest_rate, 1, 20_001)
+    shapes = -np.expm1(-np.outer(rates, weeks))
+    ceilings = np.clip(shapes @ spend / np.maximum((shapes**2).sum(axis=1), 1e-300), *a_range)
+    errors = ((ceilings[:, None] * shapes - spend) ** 2).mean(axis=1)
+    best = errors.argmin()
+    return ceilings[best], rates[best], errors[best]
+
+
+def assert_best_curve(weeks, spend, a, b) -> None:
+    best_a, best_b, least = scanned_curve(weeks, spend)
+    assert curve_error(weeks, spend, a, b) <= least * (1 + 1e-9) + 1e-12
+    assert (a, b) == pytest.approx((best_a, best_b), rel=1e-3)
