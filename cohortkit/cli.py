@@ -75,8 +75,9 @@ def churn_features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def training_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store features and repurchase outcomes per customer and snapshot."""
+    transactions = _transactions(spark, args)
     training.build_training_table(
-        _transactions(spark, args), args.output, _calendar(args), args.training_end, args.horizon_days
+        transactions, args.output, _calendar(args), args.training_end, args.horizon_days
     )
 
 

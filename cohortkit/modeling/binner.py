@@ -47,8 +47,9 @@ class QuantileBinner:
         if self.edges is None:
             raise ValueError("The binner has no edges yet: call fit() or load() first")
         require_columns(rows, self.measures, "The binner")
-        numbers = {f"{measure}_bin": as_number(rows, measure) for measure in self.measures}
-        bins = {name: self._bin(measure, F.col(name)) for measure, name in zip(self.measures, numbers)}
+        sources = {f"{measure}_bin": measure for measure in self.measures}
+        numbers = {name: as_number(rows, measure) for name, measure in sources.items()}
+        bins = {name: self._bin(measure, F.col(name)) for name, measure in sources.items()}
         return rows.withColumns(numbers).withColumns(bins)
 
     def _bin(self, measure: str, value: Column) -> Column:

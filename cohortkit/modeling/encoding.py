@@ -107,9 +107,9 @@ class CategoryEncoding:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each encoded column by its number. Categories must match exactly."""
         require_columns(rows, self.features, "The encoding")
-        encoded = rows
+        encoded, all_seen = rows, self.levels.where(F.col("level_kind") == "seen")
         for feature, level_count, missing, unseen in self._features:
-            seen = self.levels.where((F.col("feature") == feature) & (F.col("level_kind") == "seen"))
+            seen = all_seen.where(F.col("feature") == feature)
             lookup = seen.select(F.col("category").alias(feature), F.col("encoded").alias("_seen"))
             if_null = F.when(F.col(feature).isNull(), F.lit(missing))
             encoded = (

@@ -214,11 +214,11 @@ def _hot_spend(
 
 def _spend(rows: DataFrame, cutoffs: Sequence[datetime], also: Sequence[Column] = ()) -> DataFrame:
     amounts = _amounts(rows)
-    hot = find_hot_keys(amounts, ["customer_id"])
-    if not hot:
-        return _ordinary_spend(amounts, cutoffs, also)
-    ordinary = _ordinary_spend(amounts.where(~hot.matches), cutoffs, also)
-    return ordinary.unionByName(_hot_spend(amounts.where(hot.matches), cutoffs, also))
+    return find_hot_keys(amounts, ["customer_id"]).route(
+        amounts,
+        ordinary=lambda part: _ordinary_spend(part, cutoffs, also),
+        hot=lambda part: _hot_spend(part, cutoffs, also),
+    )
 
 
 def _with_flags(features: DataFrame) -> DataFrame:

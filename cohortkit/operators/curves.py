@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import ColumnOrName, array_literal, as_column, finite
 from cohortkit.operators.curve_search import ZOOM_OFFSETS, SearchSpace, SeriesBatch, best_curves
-from cohortkit.operators.skew import find_hot_keys, spread_by
+from cohortkit.operators.skew import HotKeys, find_hot_keys, salted_join, spread_by
 from cohortkit.session import group_row_limit
 from cohortkit.sources.scratch import materialize
 
@@ -27,9 +27,12 @@ STARTING_RATE = 0.1
 
 _FIT_TRIALS = 200
 _BOUND_TOLERANCE = 0.001
+_WEEKS_PER_BLOCK = 4_096
 
 
-def curve_value(a: ColumnOrName = "a", b: ColumnOrName = "b", week: ColumnOrName = "week_no") -> Column:
+def curve_value(
+    a: ColumnOrName = "a", b: ColumnOrName = "b", week: ColumnOrName = "week_no"
+) -> Column:
     return as_column(a) * (0.0 - F.expm1(-as_column(b) * as_column(week)))
 
 
@@ -46,6 +49,16 @@ def _points(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _reported(series, keys).distinct()
 
 
+def _long_series(series: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """A series has one point a week at most, so only very late weeks can make it too long."""
+    very_late = F.col("week_no") >= group_row_limit(series.sparkSession)
+    return find_hot_keys(series.where(very_late), keys)
+
+
+def _with_points(series: DataFrame, per_series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return salted_join(_points(series, keys), per_series, keys, hot=_long_series(series, keys))
+
+
 def starting_guess(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A rough curve for each series: its largest figure as `a`, and a fixed `b`."""
     return (
@@ -58,8 +71,7 @@ def starting_guess(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 def curve_errors(series: DataFrame, parameters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mean squared error of each series against the curve given by its `a` and `b`."""
     return (
-        _points(series, keys)
-        .join(parameters.select(*keys, "a", "b"), list(keys))
+        _with_points(series, parameters.select(*keys, "a", "b"), keys)
         .groupBy(*keys, "a", "b")
         .agg(F.count("*").alias("points"), F.avg(_squared_error()).alias("mse"))
         .select(*keys, "points", "a", "b", "mse")
@@ -76,6 +88,8 @@ def _solve_in_tasks(series: DataFrame, keys: Sequence[str], space: SearchSpace)
         )
         return pa.StructArray.from_arrays(best_curves(batch, space), names=["a", "b", "mse"])
 
+    # The fit is deterministic; marking it otherwise keeps a later filter from running it twice.
+    solve_once = solve.asNondeterministic()
     timeline = F.sort_array(F.collect_set(F.struct("week_no", "cum_spend")))
     gathered = series.groupBy(*keys).agg(timeline.alias("timeline"))
     return (
@@ -83,7 +97,7 @@ def _solve_in_tasks(series: DataFrame, keys: Sequence[str], space: SearchSpace)
         .select(
             *keys,
             F.size("timeline").cast("long").alias("points"),
-            solve("timeline.week_no", "timeline.cum_spend").alias("best"),
+            solve_once("timeline.week_no", "timeline.cum_spend").alias("best"),
             F.expr("timeline[0].week_no").alias("first_week"),
         )
         .select(*keys, "points", "best.*", "first_week")
@@ -94,12 +108,12 @@ def _try_positions(
     points: DataFrame, keys: Sequence[str], positions: Column, space: SearchSpace
 ) -> DataFrame:
     """Per key and position: the best `a`, its `b`, and the squared error less a constant."""
-    shape = curve_value(F.lit(1.0))
+    shape, spend = curve_value(F.lit(1.0)), F.col("cum_spend")
     sums = (
         points.withColumn("position", F.explode(positions))
         .withColumn("b", space.rate_at(F.col("position")))
         .groupBy(*keys, "position", "b")
-        .agg(F.sum(shape * shape).alias("energy"), F.sum(shape * F.col("cum_spend")).alias("overlap"))
+        .agg(F.sum(shape * shape).alias("energy"), F.sum(shape * spend).alias("overlap"))
     )
     lowest, highest = map(F.lit, space.a_range)
     a = F.least(F.greatest(F.try_divide("overlap", "energy"), lowest), highest)
@@ -138,14 +152,11 @@ def _solve_by_aggregation(series: DataFrame, keys: Sequence[str], space: SearchS
 
 
 def _solve(series: DataFrame, keys: Sequence[str], space: SearchSpace) -> DataFrame:
-    """A series has at most one point a week, so only very late weeks can make it too long."""
-    reported = _reported(series, keys)
-    very_late = F.col("week_no") >= group_row_limit(series.sparkSession)
-    hot = find_hot_keys(reported.where(very_late), keys)
-    if not hot:
-        return _solve_in_tasks(reported, keys, space)
-    ordinary = _solve_in_tasks(reported.where(~hot.matches), keys, space)
-    return ordinary.unionByName(_solve_by_aggregation(reported.where(hot.matches), keys, space))
+    return _long_series(series, keys).route(
+        _reported(series, keys),
+        ordinary=lambda part: _solve_in_tasks(part, keys, space),
+        hot=lambda part: _solve_by_aggregation(part, keys, space),
+    )
 
 
 def search_curves(
@@ -191,10 +202,13 @@ def fitted_values(
     series: DataFrame, fits: DataFrame, keys: Sequence[str], horizon_weeks: int = 0
 ) -> DataFrame:
     """`actual` and `fitted` spend for every week from 0 to `horizon_weeks` past a series' end."""
-    weeks = F.explode(F.sequence(F.lit(0), F.col("last_week") + horizon_weeks))
     curves = fits.select(*keys, "a", "b").dropna().join(_last_weeks(series, keys), list(keys))
+    start, end = F.col("block_start"), F.col("last_week") + horizon_weeks
+    starts = F.explode(F.sequence(F.lit(0), end, F.lit(_WEEKS_PER_BLOCK)))
+    weeks = F.explode(F.sequence(start, F.least(start + (_WEEKS_PER_BLOCK - 1), end)))
     return (
-        curves.withColumn("week_no", weeks)
+        spread_by(curves.withColumn("block_start", starts), *keys, "block_start")
+        .withColumn("week_no", weeks)
         .join(_points(series, keys), [*keys, "week_no"], "left")
         .select(
             *keys,
@@ -208,19 +222,19 @@ def fitted_values(
 
 def backtest_curves(series: DataFrame, keys: Sequence[str], test_weeks: int = 8) -> DataFrame:
     """Fit each series without its last `test_weeks` weeks and measure the error on them."""
-    points = _points(series, keys).join(_last_weeks(series, keys), list(keys))
+    points = materialize(_with_points(series, _last_weeks(series, keys), keys))
     is_test = F.col("week_no") > F.col("last_week") - test_weeks
-    points = materialize(points.withColumn("is_test", is_test))
-    fits = fit_curves(points.where(~F.col("is_test")), keys).select(*keys, "a", "b").dropna()
+    fits = fit_curves(points.where(~is_test), keys).select(*keys, "a", "b").dropna()
     return (
-        points.join(fits, list(keys))
-        .groupBy(*keys, "a", "b", "last_week")
+        salted_join(points, fits, keys, hot=_long_series(points, keys))
+        .groupBy(*keys)
         .agg(
-            F.count_if(~F.col("is_test")).alias("train_points"),
-            F.count_if("is_test").alias("test_points"),
+            F.count_if(~is_test).alias("train_points"),
+            F.count_if(is_test).alias("test_points"),
+            F.max("a").alias("a"),
+            F.max("b").alias("b"),
             F.max_by("cum_spend", "week_no").alias("actual_last"),
-            curve_value(week="last_week").alias("predicted_last"),
-            F.avg(F.when(F.col("is_test"), _squared_error())).alias("test_mse"),
+            F.max_by(curve_value(), "week_no").alias("predicted_last"),
+            F.avg(F.when(is_test, _squared_error())).alias("test_mse"),
         )
-        .select(*keys, "train_points", "test_points", "a", "b", "actual_last", "predicted_last", "test_mse")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import require_columns
 from cohortkit.functions.dates import DateLike, moment
-from cohortkit.operators.skew import spread_by
+from cohortkit.operators.skew import Route, find_hot_keys, spread_by
 from cohortkit.operators.snapshots import Calendar, Snapshots, history, running_spans, to_panel
 
 # The name of each habit, and the transaction column that it is taken from.
@@ -19,44 +19,57 @@ DESCRIPTORS = {
 }
 
 
-def _value_counts(
+def _known_values(
     transactions: DataFrame, calendar: Calendar, descriptors: Mapping[str, str]
 ) -> DataFrame:
+    """Each transaction's descriptor `values`, and the first slot at which it is known."""
+    require_columns(transactions, list(descriptors.values()), "Finding buying habits")
+    reach = history(calendar)
+    values = F.array(*[F.col(source).cast("string") for source in descriptors.values()])
+    return transactions.where(F.col("customer_id").isNotNull() & reach.condition).select(
+        "customer_id", reach.first.alias("first_slot"), values.alias("values")
+    )
+
+
+def _count_uses(known: DataFrame) -> DataFrame:
     """New `uses` per customer, descriptor number, value and slot.
 
     A null value is kept with no uses: it never wins, yet its customer is not lost.
     """
-    require_columns(transactions, list(descriptors.values()), "Finding buying habits")
-    reach = history(calendar)
-    values = F.array(*[F.col(source).cast("string") for source in descriptors.values()])
     return (
-        transactions.where(F.col("customer_id").isNotNull() & reach.condition)
-        .withColumn("first_slot", reach.first)
-        .select("customer_id", "first_slot", F.posexplode(values).alias("descriptor", "value"))
+        known.select("*", F.posexplode("values").alias("descriptor", "value"))
         .groupBy("customer_id", "descriptor", "value", "first_slot")
         .agg(F.count("value").alias("uses"))
     )
 
 
-def _of_descriptor(number: int, value: Column) -> Column:
-    return F.when(F.col("descriptor") == number, value)
+def _per_customer(known: DataFrame, summarise: Route) -> DataFrame:
+    """Ordinary customers need one shuffle for all steps; hot ones are combined step by step."""
+    return find_hot_keys(known, ["customer_id"]).route(
+        known, ordinary=lambda part: summarise(spread_by(part, "customer_id")), hot=summarise
+    )
+
+
+def _of_descriptor(number: int, column: str) -> Column:
+    return F.when(F.col("descriptor") == number, F.col(column))
 
 
 def tied_modes(
     transactions: DataFrame, snapshot: DateLike, descriptors: Mapping[str, str] = DESCRIPTORS
 ) -> DataFrame:
     """Per customer and descriptor, the sorted list of all values used most before the snapshot."""
-    counts = _value_counts(transactions, Calendar([snapshot]), descriptors)
-    # Spark applies a filter on the top rank before the shuffle as well as after it.
-    by_uses = Window.partitionBy("customer_id", "descriptor").orderBy(F.desc("uses"))
-    modes = counts.withColumn("place", F.rank().over(by_uses)).where(F.col("place") == 1)
-    return modes.groupBy("customer_id").agg(
-        moment(snapshot).alias("snapshot_date"),
-        *[
-            F.sort_array(F.collect_list(_of_descriptor(number, F.col("value")))).alias(name)
-            for number, name in enumerate(descriptors)
-        ],
-    )
+    place = F.rank().over(Window.partitionBy("customer_id", "descriptor").orderBy(F.desc("uses")))
+    lists = [
+        F.sort_array(F.collect_list(_of_descriptor(number, "value"))).alias(name)
+        for number, name in enumerate(descriptors)
+    ]
+
+    def summarise(known: DataFrame) -> DataFrame:
+        # Spark applies a filter on the top rank before a shuffle as well as after it.
+        modes = _count_uses(known).withColumn("place", place).where(F.col("place") == 1)
+        return modes.groupBy("customer_id").agg(moment(snapshot).alias("snapshot_date"), *lists)
+
+    return _per_customer(_known_values(transactions, Calendar([snapshot]), descriptors), summarise)
 
 
 def modal_descriptors(
@@ -72,17 +85,18 @@ def modal_descriptors(
     if len(calendar) > 1:
         timeline = Window.partitionBy("customer_id", "descriptor", "value").orderBy("first_slot")
         uses = F.sum(uses).over(timeline)
-    claims = _value_counts(transactions, calendar, descriptors).withColumn(
-        "claim", F.struct((-uses).alias("negated_uses"), "value")
-    )
-    best_claims = claims.groupBy("customer_id", "first_slot").agg(
-        *[
-            F.min(_of_descriptor(number, F.col("claim"))).alias(name)
-            for number, name in enumerate(descriptors)
-        ]
-    )
-    best_so_far = {name: F.min(name) for name in descriptors}
-    spans = running_spans(spread_by(best_claims, "customer_id"), len(calendar), best_so_far)
+    claim = F.struct((-uses).alias("negated_uses"), "value")
+    best_claims = [
+        F.min(_of_descriptor(number, "claim")).alias(name)
+        for number, name in enumerate(descriptors)
+    ]
+
+    def summarise(known: DataFrame) -> DataFrame:
+        claims = _count_uses(known).withColumn("claim", claim)
+        changes = claims.groupBy("customer_id", "first_slot").agg(*best_claims)
+        return running_spans(changes, len(calendar), {name: F.min(name) for name in descriptors})
+
+    spans = _per_customer(_known_values(transactions, calendar, descriptors), summarise)
     return to_panel(spans, calendar).select(
         "customer_id", "snapshot_date", *[F.col(name)["value"].alias(name) for name in descriptors]
     )

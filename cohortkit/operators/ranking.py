@@ -60,7 +60,8 @@ def sum_before(value: Column | str, keys: Sequence[str], order: Sequence[str]) -
 def _group_total(value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
     """Window: the sum over the whole group, ordered so that it shares a pass with `sum_before`."""
     group = Window.partitionBy(*keys).orderBy(*order)
-    return F.sum(value).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(value).over(whole)
 
 
 def _range_extents(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:

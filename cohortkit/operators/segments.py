@@ -80,7 +80,8 @@ def quintile_borders(spans: DataFrame) -> DataFrame:
     )
     ranged = with_ranges(stacked, ["measure", *order], span_count, length / mean_length)
     if RANGE in ranged.columns:
-        located = locate_positions(count_per_slot(ranged, ["measure", RANGE]), keys, _last_positions)
+        sizes = count_per_slot(ranged, ["measure", RANGE])
+        located = locate_positions(sizes, keys, _last_positions)
         # At most twelve ranges per snapshot hold a border.
         nearby = ranged.join(F.broadcast(located), ["measure", RANGE])
         candidates = nearby.where("slot >= first_slot AND slot < stop_slot")
@@ -201,6 +202,7 @@ def approx_rfm_scores(
     """
     calendar = Calendar([snapshot])
     spans = materialize(rfm_spans(transactions, calendar, lookback_days))
-    sample = spans.where(uniform_hash(["customer_id"]) * spans.count() < sample_size)
+    share = sample_size / max(spans.count(), 1)
+    sample = materialize(spans.where(uniform_hash(["customer_id"]) < share)) if share < 1 else spans
     scored = apply_borders(measure_panel(spans, calendar), quintile_borders(sample))
     return scored.select(*PANEL_KEY, *MEASURES, *SCORES, "rfm_score_int")

@@ -1,7 +1,7 @@
 """Handling of hot keys, such as a shared guest account that holds a third of all purchases."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import type_of
 from cohortkit.session import group_row_limit, shuffle_partitions
 
+Route = Callable[[DataFrame], DataFrame]
+
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 200_000
 _SAMPLED_ROWS_AT_LIMIT = 100
@@ -29,6 +31,12 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.largest_group > 0
 
+    def route(self, rows: DataFrame, ordinary: Route, hot: Route) -> DataFrame:
+        """Send each key's rows down one of two routes to the same result, and reunite them."""
+        if not self:
+            return ordinary(rows)
+        return ordinary(rows.where(~self.matches)).unionByName(hot(rows.where(self.matches)))
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Spot the keys above the group row limit from a sample of the key columns.
@@ -53,7 +61,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join a skewed table to a lookup table of any size, spreading hot keys over many tasks.
 
@@ -62,7 +74,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as '{how}' would")
-    hot = find_hot_keys(facts, keys)
+    if hot is None:
+        hot = find_hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
 

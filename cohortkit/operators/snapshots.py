@@ -7,6 +7,7 @@ snapshot is known by its *slot*, its index in the calendar, and a span covers th
 customer-by-snapshot panel is only generated from them at the end.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -17,11 +18,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import count_below, whole_quotient
+from cohortkit.functions.columns import array_literal, count_below, whole_quotient
 from cohortkit.functions.dates import DateLike, as_date, ceil_day, floor_day, moment
 from cohortkit.operators.skew import spread_by
 from cohortkit.operators.transactions import in_lookahead, in_lookback, is_usable
 
+_MAX_COMPARED_DATES = 15
+
 
 class Calendar:
     """Distinct snapshot dates in ascending order. Each stands for its midnight."""
@@ -62,17 +65,25 @@ class Calendar:
     def slots_before(self, day: Column) -> Column:
         """The number of snapshots strictly before a date: the first slot at or after it."""
         step = self._even_step
-        if step is None:
+        if step is None and len(self) <= _MAX_COMPARED_DATES:
             return count_below(day, [moment(snapshot) for snapshot in self])
         offset = F.greatest(F.datediff(day, moment(self.dates[0])), F.lit(0))
-        return F.least(whole_quotient(offset + (step - 1), step).cast("int"), F.lit(len(self)))
+        if step is not None:
+            return F.least(whole_quotient(offset + (step - 1), step).cast("int"), F.lit(len(self)))
+        offsets = self._offsets()
+        slot_by_offset = [bisect_left(offsets, days) for days in range(self.span_days + 1)]
+        return F.coalesce(F.get(array_literal(slot_by_offset, "int"), offset), F.lit(len(self)))
 
     def date_at(self, slot: Column) -> Column:
+        start = moment(self.dates[0])
         if len(self) == 1:
-            return moment(self.dates[0])
+            return start
         if self._even_step is None:
-            return F.get(F.array(*map(moment, self)), slot)
-        return F.date_add(moment(self.dates[0]), slot * self._even_step)
+            return F.date_add(start, F.get(array_literal(self._offsets(), "int"), slot))
+        return F.date_add(start, slot * self._even_step)
+
+    def _offsets(self) -> list[int]:
+        return [(day - self.dates[0]).days for day in self]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per snapshot, with its `slot` and `snapshot_date`."""
@@ -202,6 +213,15 @@ def customer_spans(transactions: DataFrame, calendar: Calendar, *tallies: Tally)
     return spans.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
 
 
+def clip_spans(spans: DataFrame, first: int, stop: int) -> DataFrame:
+    """The parts of the spans that lie in the slots from `first` to before `stop`."""
+    ends = {
+        "first_slot": F.greatest("first_slot", F.lit(first)),
+        "stop_slot": F.least("stop_slot", F.lit(stop)),
+    }
+    return spans.where(f"first_slot < {stop} AND stop_slot > {first}").withColumns(ends)
+
+
 def each_slot(spans: DataFrame) -> DataFrame:
     """One row per span and `slot` that it covers."""
     slots = F.explode(F.sequence("first_slot", F.col("stop_slot") - 1))
@@ -211,8 +231,9 @@ def each_slot(spans: DataFrame) -> DataFrame:
 def count_per_slot(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many spans cover each `slot`, as `size`, counted from their ends without expanding."""
     ends = "inline(array((first_slot, 1 AS step), (stop_slot AS first_slot, -1 AS step)))"
-    steps = spans.selectExpr(*keys, ends).groupBy(*keys, "first_slot").agg(F.sum("step").alias("step"))
-    counts = running_spans(steps, 0, {"size": F.sum("step")}, keys)
+    net = F.sum("step")
+    steps = spans.selectExpr(*keys, ends).groupBy(*keys, "first_slot").agg(net.alias("step"))
+    counts = running_spans(steps, 0, {"size": net}, keys)
     return each_slot(counts.where(F.col("size") > 0))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import DateLike, as_date, moment
 from cohortkit.modeling.classifier import Classifier, Settings, TrainingSet
-from cohortkit.operators.churn import churn_features, feature_names
+from cohortkit.operators.churn import KEY, churn_features, feature_names
 from cohortkit.operators.labels import HORIZON_DAYS, repurchase_labels
 from cohortkit.sources.scratch import materialize
 
@@ -29,10 +29,10 @@ def train_churn_model(
     if cutoffs[0] + timedelta(horizon_days) > cutoffs[1]:
         raise ValueError("The training outcomes must be complete by the scoring cutoff")
 
-    outcomes = repurchase_labels(transactions, cutoffs, horizon_days).select(
-        "customer_id", F.col("snapshot_date").alias("cutoff"), (1 - F.col("target")).alias("churned")
+    outcomes = repurchase_labels(transactions, cutoffs, horizon_days).selectExpr(
+        "customer_id", "snapshot_date AS cutoff", "1 - target AS churned"
     )
-    rows = materialize(churn_features(transactions, cutoffs).join(outcomes, ["customer_id", "cutoff"]))
+    rows = materialize(churn_features(transactions, cutoffs).join(outcomes, list(KEY)))
     earlier, later = (rows.where(F.col("cutoff") == moment(cutoff)) for cutoff in cutoffs)
     classifier = TrainingSet(earlier, feature_names(), "churned").fit(settings, rounds)
     return classifier, classifier.score(later).withColumnRenamed("score", "churn_score")

@@ -12,7 +12,9 @@ from cohortkit.sources.scratch import materialize
 from cohortkit.sources.stored import StoredTable
 
 
-def open_purchase_table(purchases: DataFrame, path: str, key: str = "transaction_id") -> StoredTable:
+def open_purchase_table(
+    purchases: DataFrame, path: str, key: str = "transaction_id"
+) -> StoredTable:
     """The stored purchase table at `path`, filled from `purchases` only the first time."""
     table = StoredTable(purchases.sparkSession, path, keys=[key])
     return table if table.exists() else table.replace(purchases)

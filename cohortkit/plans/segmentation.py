@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import DateLike
 from cohortkit.operators.rfm import PANEL_KEY, measure_panel, rfm_spans
@@ -13,7 +12,7 @@ from cohortkit.operators.segments import (
     quintile_borders,
     rfm_segments,
 )
-from cohortkit.operators.snapshots import Calendar, Snapshots
+from cohortkit.operators.snapshots import Calendar, Snapshots, clip_spans
 from cohortkit.operators.transactions import Roles, bind_roles
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.stored import SnapshotTable
@@ -50,13 +49,8 @@ def backfill_segments(
     borders = materialize(quintile_borders(spans))
     for first in range(0, len(calendar), snapshots_per_commit):
         stop = first + snapshots_per_commit
-        clipped = spans.where((F.col("first_slot") < stop) & (F.col("stop_slot") > first)).withColumns(
-            {
-                "first_slot": F.greatest("first_slot", F.lit(first)),
-                "stop_slot": F.least("stop_slot", F.lit(stop)),
-            }
-        )
-        named = name_segments(apply_borders(measure_panel(clipped, calendar), borders))
+        panel = measure_panel(clip_spans(spans, first, stop), calendar)
+        named = name_segments(apply_borders(panel, borders))
         dates = calendar.dates[first:stop]
         table.write(named.select(*PANEL_KEY, "rfm_score", "rfm_score_int", "segment"), dates)
         log.info("Stored segments from %s to %s", dates[0], dates[-1])

@@ -61,7 +61,8 @@ class Valuation:
                 (next_weeks / size).alias(f"next_{horizon_weeks}_weeks"),
             )
         )
-        return self.scores.join(F.broadcast(per_band), "band").select("customer_id", *per_band.columns)
+        valued = self.scores.join(F.broadcast(per_band), "band")
+        return valued.select("customer_id", *per_band.columns)
 
 
 def value_segments(
@@ -80,7 +81,8 @@ def value_segments(
     fitted = actual.join(parameters, "band").select(
         "band", "week_no", "cum_spend", curve_value().alias("fitted"), "a", "b"
     )
-    return Valuation(scores, parameters, StoredTable(spark, f"{path}/curves").replace(fitted).read())
+    curves = StoredTable(spark, f"{path}/curves").replace(fitted).read()
+    return Valuation(scores, parameters, curves)
 
 
 def retrain_and_value(

@@ -208,7 +208,7 @@ def refresh_rfm_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     ).read()
 
 
-_CORRECTED = plain_sql.PURCHASES.replace("FROM purchases", f"FROM ({MERGE_PURCHASE_CORRECTIONS_SQL})")
+_CORRECTED = plain_sql.dated_purchases(f"({MERGE_PURCHASE_CORRECTIONS_SQL})")
 
 REFRESH_RFM_PANEL_SQL = f"""
     SELECT * REPLACE (monetary::DOUBLE AS monetary)

@@ -6,9 +6,14 @@ the operators. Each function returns a parenthesised subquery.
 
 from cohortkit.operators.snapshots import Calendar, Snapshots
 
-PURCHASES = """(
+
+def dated_purchases(table: str) -> str:
+    return f"""(
     SELECT *, purchase_date::TIMESTAMP AS ts, total_amount::DECIMAL(38, 4) AS amount
-    FROM purchases WHERE customer_id IS NOT NULL)"""
+    FROM {table} WHERE customer_id IS NOT NULL)"""
+
+
+PURCHASES = dated_purchases("purchases")
 
 PAYMENTS = """(
     SELECT *, transaction_date AS ts, transaction_amount::DECIMAL(38, 4) AS amount

@@ -1,15 +1,23 @@
-"""Spark session setup and the session settings that the library reads."""
+"""Spark session setup, the settings that the library reads, and small session helpers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 GROUP_ROW_LIMIT = "spark.cohortkit.groupRowLimit"
 DEFAULT_GROUP_ROW_LIMIT = 50_000
 
+_CONCURRENT_JOBS = 10
 _DEFAULTS = {
     # Recording a Python call site for every column costs more than planning wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same stages, so generated classes are kept along with their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -33,3 +41,17 @@ def group_row_limit(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed as Arrow, they can be scanned without a Python worker."""
+    struct = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)
+
+
+def run_concurrently(spark: SparkSession, job: Callable, inputs: Iterable) -> list:
+    """Map `job` over `inputs` in threads, so that their many short Spark jobs overlap."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
+        return [future.result() for future in started]

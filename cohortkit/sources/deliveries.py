@@ -25,6 +25,8 @@ FAULTS = ("bad_header", "bad_shape", "bad_date", "bad_number")
 # The header names that tills normally use for the four roles.
 TILL_ROLES = Roles("CustomerID", "TransactionID", "PurchaseDate", "TotalAmount")
 
+_REPEATS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -151,6 +153,17 @@ def _parse(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
     return typed.select("file_name", *texts, "raw_line", reason.alias("reason"))
 
 
+def _repeated_headers(headers: DataFrame) -> DataFrame:
+    """One line per repeat of a header, made in batches so that no array grows large."""
+    batches = f"explode(sequence(0L, repeats - 1, {_REPEATS_PER_BATCH}L))"
+    copies = f"explode(array_repeat(header, int(least(repeats - done, {_REPEATS_PER_BATCH}))))"
+    return (
+        headers.where("header IS NOT NULL AND repeats > 0")
+        .selectExpr("*", f"{batches} AS done")
+        .selectExpr(*headers.columns, f"{copies} AS raw_line")
+    )
+
+
 def parse_files(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
     """One row per non-empty data line from `read_lines`, with a null `reason` if it is sound.
 
@@ -161,13 +174,7 @@ def parse_files(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
     joined = lookup_join(filled, headers, ["file_name"], "inner", headers.count())
     # Lines have no numbers, so every copy of the header is dropped and all but one are put back.
     data = joined.where(~F.col("raw_line").eqNullSafe(F.col("header")))
-    repeats = (
-        headers.where(F.col("header").isNotNull() & (F.col("repeats") > 0))
-        .withColumn("batch", F.expr("explode(sequence(0L, repeats - 1, 10000L))"))
-        .withColumn("raw_line", F.expr("explode(array_repeat(header, int(least(repeats - batch, 10000))))"))
-        .drop("batch")
-    )
-    return _parse(data.unionByName(repeats), schema)
+    return _parse(data.unionByName(_repeated_headers(headers)), schema)
 
 
 def audit_lines(numbered_lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
@@ -176,7 +183,7 @@ def audit_lines(numbered_lines: DataFrame, schema: Sequence[Field]) -> DataFrame
     The input is a landing table of `file_name`, `line_no` (1 for the header) and `raw_line`.
     """
     first_lines = numbered_lines.where(F.col("line_no") == 1)
-    headers = _with_layout(first_lines.select("file_name", F.col("raw_line").alias("header")), schema)
+    headers = _with_layout(first_lines.selectExpr("file_name", "raw_line AS header"), schema)
     data = numbered_lines.where((F.col("line_no") > 1) & (F.col("raw_line") != ""))
     parsed = _parse(lookup_join(data, headers, ["file_name"], "inner", headers.count()), schema)
     counts = parsed.groupBy("file_name", "reason").count().groupBy("file_name")

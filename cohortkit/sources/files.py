@@ -60,9 +60,15 @@ class Location:
         if self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
-    def temporary_folder(self, label: str) -> "Location":
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
-        self._fs.mkdirs(folder._hadoop_path)
-        self._fs.deleteOnExit(folder._hadoop_path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/cohortkit-{uuid4().hex}")
+        self._fs.mkdirs(self._hadoop_path)
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
+        self._fs.delete(self._hadoop_path, True)

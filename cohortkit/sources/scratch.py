@@ -2,13 +2,18 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.sources.files import Location
+from cohortkit.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -23,8 +28,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the session ends."""
-    return (Location(spark, shared_folder(spark)).temporary_folder("cohortkit") / label).path
+    """An unused path in the shared folder, kept until the session or the `scratch_scope` ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (in_scope := _scope.get()) is not None:
+        in_scope.append(folder)
+    return f"{folder.path}/{label}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch space taken inside the block, whose results must be stored by then."""
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from cohortkit.operators.snapshots import Calendar, Snapshots
 from cohortkit.sources.files import Location
 
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_LAYERS = 32
 _LAYERS_BEFORE_COMPACTION = 8
 
 
@@ -71,8 +72,8 @@ class StoredTable:
     """A table that takes appends and, if it has non-null `keys`, upserts and deletes.
 
     An upsert writes only the changed rows, as a layer that hides older rows with the same keys.
-    Layers are merged once they outweigh the rest of the table. A write that carries a streaming
-    `batch_id` records it in the same commit, so that a replayed batch can be recognised.
+    The table is rewritten once such layers outweigh the rest of it. A write that carries a
+    streaming `batch_id` records it in the same commit, so that a replayed batch can be recognised.
     """
 
     def __init__(
@@ -163,22 +164,31 @@ class StoredTable:
             rows, delete = rows.where(~delete), None
         schema = StructType.fromJson(state["schema"]) if layers else rows.schema.toNullable()
         stamped = rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in schema],
+            *[F.col(f"`{field.name}`").cast(field.dataType) for field in schema],
             F.lit(state["version"] + 1).cast("long").alias("_version"),
             (F.lit(False) if delete is None else delete).alias("_deleted"),
         )
+        added = self._write_layer(state, stamped, hides=delete is not None)
+        layers = [*self._merge_small_layers(state, layers, added["hides"]), added]
+        progress = {} if batch_id is None else {"batch_id": batch_id}
+        return self._log.commit(state, schema=schema.jsonValue(), layers=layers, **progress)
+
+    def _write_layer(self, state: dict, stamped: DataFrame, hides: bool) -> dict:
         writer = stamped.write
         if self.partition_by:
             writer = stamped.withColumn("part", F.col(self.partition_by)).write.partitionBy("part")
-
         name = self._log.new_folder(state)
-        folder = self._log.folder(name)
-        writer.parquet(folder.path)
-        layer = {"folder": name, "hides": delete is not None, "bytes": folder.size_in_bytes()}
-        progress = {} if batch_id is None else {"batch_id": batch_id}
-        return self._log.commit(
-            state, schema=schema.jsonValue(), layers=[*layers, layer], **progress
-        )
+        writer.parquet(self._log.folder(name).path)
+        return {"folder": name, "hides": hides, "bytes": self._log.folder(name).size_in_bytes()}
+
+    def _merge_small_layers(self, state: dict, layers: list[dict], hides: bool) -> list[dict]:
+        """Keep a long-running stream's folders few. Rows carry their version, so any may merge."""
+        alike = [layer for layer in layers if layer["hides"] == hides]
+        if len(alike) < MAX_LAYERS:
+            return layers
+        smallest = sorted(alike, key=lambda layer: layer["bytes"])[: MAX_LAYERS // 2]
+        merged = self._write_layer(state, self._scan(state, smallest), hides)
+        return [layer for layer in layers if layer not in smallest] + [merged]
 
 
 class SnapshotTable:

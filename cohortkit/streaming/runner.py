@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohortkit.sources.files import Location
+from cohortkit.sources.scratch import scratch_scope
 from cohortkit.sources.stored import StoredTable
 
 
@@ -56,7 +57,8 @@ def start(
         if table.has_batch(batch_id):
             # Spark saves a batch's aggregation state only while the batch is being read.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             apply_batch(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -13,6 +13,7 @@ from tests.support import by_key, exact_total, frame, rows_of, transactions_of
 CALENDARS = {
     "even": Calendar.every(14, "2024-01-10", "2024-07-01"),
     "uneven": Calendar(["2023-12-01", "2024-03-10", "2024-03-11", "2024-05-02"]),
+    "many uneven": Calendar(date(2024, 1, 9) + timedelta(n * n // 3) for n in range(20)),
     "single": Calendar("2024-03-11"),
 }
 over_calendars = pytest.mark.parametrize("calendar", CALENDARS.values(), ids=CALENDARS)

@@ -9,6 +9,7 @@ from cohortkit.operators import skew
 from cohortkit.operators.transactions import Roles
 from cohortkit.plans import ingestion
 from cohortkit.sources import csv_files, deliveries, scratch
+from cohortkit.sources.files import Location
 from cohortkit.sources.stored import StoredTable
 from tests.support import by_key, frame, rows_of, session_setting, small_groups
 
@@ -153,6 +154,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_releases_only_the_scratch_space_taken_inside_it(spark):
+    kept = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope():
+        (released, *_) = scratch.materialize(spark.range(1)).inputFiles()
+    assert kept.count() == 1 and not Location(spark, released).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

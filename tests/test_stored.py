@@ -63,6 +63,16 @@ def test_layers_are_merged_and_batches_remembered(spark, tmp_path):
     assert table.compact().has_batch(9) and not table.has_batch(10)
 
 
+def test_small_layers_are_merged_without_losing_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LAYERS", 4)
+    table = StoredTable(spark, str(tmp_path), ["key"])
+    for key in range(6):
+        table.append(frame(spark, [(key, "appended")], ROWS))
+        table.upsert(frame(spark, [(key - 1, "hidden"), (9, str(key))], ROWS), F.col("key") < 9)
+    assert by_key(table.read(), "key", "value") == {5: "appended", 9: "5"}
+    assert len(CommitLog(spark, str(tmp_path)).latest()["layers"]) == 8
+
+
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["key"]).replace(frame(spark, [(1, "old")], ROWS))
     failing = spark.range(8).selectExpr("id AS key", "if(id < 7, 'new', raise_error('x')) AS value")
