@@ -16,6 +16,7 @@ from cohortkit.operators.labels import HORIZON_DAYS
 from cohortkit.operators.reports import format_report
 from cohortkit.operators.snapshots import Calendar
 from cohortkit.operators.transactions import Roles, bind_roles, profile
+from cohortkit.operators.vintages import GAP_FILLS
 from cohortkit.plans import ingestion, scoring, segmentation, training, valuation
 from cohortkit.session import build_session
 from cohortkit.sources.csv_files import load_transactions
@@ -107,7 +108,9 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 def value(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit each band's spend curve, and store the curves and every customer's projected value."""
     transactions, model = _transactions(spark, args), _model(spark, args)
-    result = valuation.value_segments(transactions, model, args.snapshot, args.output)
+    result = valuation.value_segments(
+        transactions, model, args.snapshot, args.output, args.gap_fill
+    )
     values = result.customer_values(args.horizon_weeks)
     StoredTable(spark, f"{args.output}/customers").replace(values)
     result.parameters.show(truncate=False)
@@ -185,6 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     job = add_job(value, _add_source, _add_model, _add_output)
     job.add_argument("--snapshot", required=True, help="the date at which to score, as yyyy-mm-dd")
     job.add_argument("--horizon-weeks", type=int, default=56)
+    job.add_argument("--gap-fill", choices=GAP_FILLS, default="carry", help="for silent weeks")
     return parser
 
 

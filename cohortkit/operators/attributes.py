@@ -24,8 +24,8 @@ def _record(time: str, tie_breaker: str, attributes: Sequence[str]) -> Column:
     return F.struct(F.col(time).isNull().alias("_undated"), *fields)
 
 
-def _unpack(attributes: Sequence[str]) -> list[Column]:
-    return [F.col("record")[name].alias(name) for name in attributes]
+def unpack_attributes(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.col("record")[name] for name in attributes}).drop("record")
 
 
 def latest_attributes(
@@ -40,12 +40,18 @@ def latest_attributes(
     never depends on row order.
     """
     require_columns(rows, [time, tie_breaker, *attributes], "Choosing the latest attributes")
-    return (
+    records = (
         rows.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.max(_record(time, tie_breaker, attributes)).alias("record"))
-        .select("customer_id", *_unpack(attributes))
     )
+    return unpack_attributes(records, attributes)
+
+
+def attribute_tally(calendar: Calendar, attributes: Sequence[str] = ATTRIBUTES) -> Tally:
+    """The last `record` before each snapshot, to be opened by `unpack_attributes`."""
+    record = _record("transaction_date", "transaction_id", attributes)
+    return Tally(history(calendar), latest={"record": record})
 
 
 def attributes_as_of(
@@ -54,7 +60,6 @@ def attributes_as_of(
     """Each customer's attributes as known before each snapshot, so no later value leaks in."""
     require_columns(transactions, attributes, "Choosing the latest attributes")
     calendar = Calendar(snapshots)
-    record = _record("transaction_date", "transaction_id", attributes)
-    known = Tally(history(calendar), latest={"record": record})
-    panel = to_panel(customer_spans(transactions, calendar, known), calendar)
-    return panel.select("customer_id", "snapshot_date", *_unpack(attributes))
+    spans = customer_spans(transactions, calendar, attribute_tally(calendar, attributes))
+    panel = to_panel(unpack_attributes(spans, attributes), calendar)
+    return panel.select("customer_id", "snapshot_date", *attributes)

@@ -5,34 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortkit.functions.dates import DateLike
-from cohortkit.operators.attributes import ATTRIBUTES, latest_attributes
+from cohortkit.operators.attributes import (
+    ATTRIBUTES,
+    attribute_tally,
+    latest_attributes,
+    unpack_attributes,
+)
 from cohortkit.operators.descriptors import DESCRIPTORS, modal_descriptors
 from cohortkit.operators.labels import HORIZON_DAYS, OUTCOMES, outcome_tally, with_outcomes
 from cohortkit.operators.rfm import MEASURES, PANEL_KEY, measure_panel, rfm_spans
 from cohortkit.operators.segments import name_segments, scored_panel
-from cohortkit.operators.snapshots import Calendar, Snapshots
+from cohortkit.operators.snapshots import Calendar, Snapshots, Tally
 
 MODEL_FEATURES = (*MEASURES, *ATTRIBUTES, "rfm_score_int")
 
 
-def _with_attributes(
-    spans: DataFrame, transactions: DataFrame, attributes: Sequence[str]
+def _feature_spans(
+    transactions: DataFrame,
+    calendar: Calendar,
+    attributes: Sequence[str],
+    point_in_time: bool = False,
+    also: Sequence[Tally] = (),
 ) -> DataFrame:
-    """Both sides are already partitioned by customer, so this join needs no shuffle."""
+    if attributes and point_in_time:
+        tallies = [*also, attribute_tally(calendar, attributes)]
+        return unpack_attributes(rfm_spans(transactions, calendar, also=tallies), attributes)
+    spans = rfm_spans(transactions, calendar, also=also)
     if not attributes:
         return spans
+    # Both sides are already partitioned by customer, so this join needs no shuffle.
     return spans.join(latest_attributes(transactions, attributes), "customer_id", "left")
 
 
 def scoring_features(
-    transactions: DataFrame, snapshots: Snapshots, attributes: Sequence[str] = ATTRIBUTES
+    transactions: DataFrame,
+    snapshots: Snapshots,
+    attributes: Sequence[str] = ATTRIBUTES,
+    point_in_time: bool = False,
 ) -> DataFrame:
     """The model's inputs for every customer with history at each snapshot.
 
-    Attributes come from the customer's last row in the whole table, as they do in training.
+    Attributes come from the customer's last row in the whole table, even a later one. With
+    `point_in_time` they come from the last row before the snapshot instead.
     """
     calendar = Calendar(snapshots)
-    spans = _with_attributes(rfm_spans(transactions, calendar), transactions, attributes)
+    spans = _feature_spans(transactions, calendar, attributes, point_in_time)
     return scored_panel(spans, calendar).select(*PANEL_KEY, *MEASURES, *attributes, "rfm_score_int")
 
 
@@ -41,6 +58,7 @@ def training_table(
     snapshots: Snapshots,
     horizon_days: int = HORIZON_DAYS,
     attributes: Sequence[str] = ATTRIBUTES,
+    point_in_time: bool = False,
     min_spend: float | None = None,
     scores: bool = True,
 ) -> DataFrame:
@@ -50,8 +68,8 @@ def training_table(
     `rfm_score_int` and saves the ranking behind it.
     """
     calendar = Calendar(snapshots)
-    spans = rfm_spans(transactions, calendar, None, outcome_tally(calendar, horizon_days))
-    spans = _with_attributes(spans, transactions, attributes)
+    outcomes = outcome_tally(calendar, horizon_days)
+    spans = _feature_spans(transactions, calendar, attributes, point_in_time, [outcomes])
     panel = scored_panel(spans, calendar) if scores else measure_panel(spans, calendar)
     features = [*MEASURES, *attributes, *(["rfm_score_int"] if scores else [])]
     return with_outcomes(panel, min_spend).select(*PANEL_KEY, *features, *OUTCOMES)
@@ -63,8 +81,7 @@ def customer_records(
     """Measures, segment, demographics and buying habits side by side, one row per customer."""
     calendar = Calendar([snapshot])
     habits = modal_descriptors(transactions, calendar).drop("snapshot_date")
-    spans = _with_attributes(rfm_spans(transactions, calendar), transactions, attributes)
-    scored = scored_panel(spans.join(habits, "customer_id", "left"), calendar)
-    return name_segments(scored).select(
+    spans = _feature_spans(transactions, calendar, attributes).join(habits, "customer_id", "left")
+    return name_segments(scored_panel(spans, calendar)).select(
         *PANEL_KEY, *MEASURES, "rfm_score", "segment", *attributes, *DESCRIPTORS
     )

@@ -1,5 +1,7 @@
 """Recency, frequency and monetary value (RFM) per customer, at one snapshot or many."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,10 @@ def history_tally(calendar: Calendar, lookback_days: int | None = None) -> Tally
 
 
 def rfm_spans(
-    transactions: DataFrame, calendar: Calendar, lookback_days: int | None = None, *also: Tally
+    transactions: DataFrame,
+    calendar: Calendar,
+    lookback_days: int | None = None,
+    also: Sequence[Tally] = (),
 ) -> DataFrame:
     """Spans over which a customer has history; further tallies ride along in the same pass."""
     spans = customer_spans(transactions, calendar, history_tally(calendar, lookback_days), *also)

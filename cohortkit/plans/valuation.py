@@ -6,6 +6,7 @@ ceiling is shared among the band's customers.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from cohortkit.functions.money import crowd_total, customer_total, to_amount, to
 from cohortkit.modeling.propensity import ModelStore, PropensityModel
 from cohortkit.operators.curves import curve_value, fit_curves
 from cohortkit.operators.features import training_table
+from cohortkit.operators.segments import DEFAULT_SEGMENT, SEGMENT_RULES, rfm_segments
 from cohortkit.operators.snapshots import Snapshots
 from cohortkit.operators.transactions import in_lookahead
 from cohortkit.operators.vintages import first_repurchases, memberships, vintage_curves
@@ -27,21 +29,29 @@ from cohortkit.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 
-def band_vintages(
-    transactions: DataFrame, model: PropensityModel, snapshot: DateLike, gap_fill: str = "carry"
-) -> tuple[DataFrame, DataFrame]:
-    """Each customer's score and band at the snapshot, and the `vintage_curves` of the bands."""
+def band_members(transactions: DataFrame, model: PropensityModel, snapshot: DateLike) -> DataFrame:
+    """Each customer's `score` and `band` at the snapshot, computed once for the steps after it."""
     scored = score_customers(transactions, model, [snapshot])
-    scores = materialize(scored.select("customer_id", "score", "band"))
-    members = scores.withColumnRenamed("band", "segment")
-    return scores, vintage_curves(transactions, members, snapshot, model.bands.names, gap_fill)
+    return materialize(scored.select("customer_id", "score", "band"))
+
+
+def band_vintages(
+    transactions: DataFrame,
+    members: DataFrame,
+    bands: Sequence[str],
+    snapshot: DateLike,
+    gap_fill: str = "carry",
+) -> DataFrame:
+    """The `vintage_curves` of customers who each have one of `bands`."""
+    cohorts = members.select("customer_id", F.col("band").alias("segment"))
+    return vintage_curves(transactions, cohorts, snapshot, bands, gap_fill)
 
 
 @dataclass(frozen=True)
 class Valuation:
-    """`scores` per customer, fitted `parameters` per band, and `curves` per band and week."""
+    """The `members` of the bands, fitted `parameters` per band, and `curves` per band and week."""
 
-    scores: DataFrame
+    members: DataFrame
     parameters: DataFrame
     curves: DataFrame
 
@@ -51,7 +61,7 @@ class Valuation:
         still_to_come = F.col("a") * F.exp(-F.col("b") * last_week)
         next_weeks = curve_value(still_to_come, week=F.lit(horizon_weeks))
         per_band = (
-            self.scores.groupBy("band")
+            self.members.groupBy("band")
             .agg(F.count("*").alias("band_customers"))
             .join(self.parameters, "band", "left")
             .select(
@@ -61,19 +71,24 @@ class Valuation:
                 (next_weeks / size).alias(f"next_{horizon_weeks}_weeks"),
             )
         )
-        valued = self.scores.join(F.broadcast(per_band), "band")
+        valued = self.members.join(F.broadcast(per_band), "band")
         return valued.select("customer_id", *per_band.columns)
 
 
-def value_segments(
-    transactions: DataFrame, model: PropensityModel, snapshot: DateLike, path: str
+def value_bands(
+    transactions: DataFrame,
+    members: DataFrame,
+    bands: Sequence[str],
+    snapshot: DateLike,
+    path: str,
+    gap_fill: str = "carry",
 ) -> Valuation:
-    """Score customers at the snapshot, then build and fit each band's spend curve.
+    """Build and fit the spend curve of each band, however customers were given their `band`.
 
     The stored tables `parameters` and `curves` (actual and fitted values) are written at `path`.
     """
     spark = transactions.sparkSession
-    scores, vintages = band_vintages(transactions, model, snapshot)
+    vintages = band_vintages(transactions, members, bands, snapshot, gap_fill)
     actual = materialize(vintages.withColumnRenamed("segment", "band"))
 
     fits = fit_curves(actual, ["band"])
@@ -82,7 +97,27 @@ def value_segments(
         "band", "week_no", "cum_spend", curve_value().alias("fitted"), "a", "b"
     )
     curves = StoredTable(spark, f"{path}/curves").replace(fitted).read()
-    return Valuation(scores, parameters, curves)
+    return Valuation(members, parameters, curves)
+
+
+def value_segments(
+    transactions: DataFrame,
+    model: PropensityModel,
+    snapshot: DateLike,
+    path: str,
+    gap_fill: str = "carry",
+) -> Valuation:
+    """Score customers at the snapshot and value the model's bands."""
+    members = band_members(transactions, model, snapshot)
+    return value_bands(transactions, members, model.bands.names, snapshot, path, gap_fill)
+
+
+def value_rfm_segments(transactions: DataFrame, snapshot: DateLike, path: str) -> Valuation:
+    """The same without a model: the bands are the RFM segments at the snapshot."""
+    segments = rfm_segments(transactions, [snapshot])
+    members = materialize(segments.select("customer_id", F.col("segment").alias("band")))
+    names = [*SEGMENT_RULES.values(), DEFAULT_SEGMENT]
+    return value_bands(transactions, members, names, snapshot, path)
 
 
 def retrain_and_value(
@@ -106,7 +141,7 @@ def retrain_and_value(
         .agg(to_amount(customer_total(to_units("amount"))).alias("later_spend"))
     )
     return (
-        valuation.scores.join(later, "customer_id", "left")
+        valuation.members.join(later, "customer_id", "left")
         .join(F.broadcast(valuation.parameters), "band", "left")
         .fillna(0.0, ["later_spend"])
         .select("customer_id", "score", "band", "later_spend", "a", "b")

@@ -10,6 +10,7 @@ from cohortkit.operators.attributes import ATTRIBUTES
 from cohortkit.operators.rfm import PANEL_KEY
 from cohortkit.plans import training
 from cohortkit.queries import plain_sql, settings
+from cohortkit.queries.customers import ATTRIBUTES_AS_OF_PANEL_SQL
 from cohortkit.queries.plain_sql import PAYMENTS, PURCHASES, outcomes
 from cohortkit.queries.settings import FORTNIGHTS, LATEST_SNAPSHOT, TRAINING_FORTNIGHTS
 from cohortkit.sources.retail import card_payments, purchases
@@ -61,6 +62,17 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_TRAINING_TABLE_SQL = f"SELECT * FROM {_TRAINING_ROWS}"
 
 
+def point_in_time_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows with demographics as known at each snapshot, so none comes from later."""
+    return _training_rows(spark, data_dir, point_in_time=True)
+
+
+POINT_IN_TIME_TRAINING_TABLE_SQL = f"""
+    SELECT t.* REPLACE (known.gender AS gender, known.age AS age, known.province AS province)
+    FROM {_TRAINING_ROWS} AS t
+    JOIN ({ATTRIBUTES_AS_OF_PANEL_SQL}) AS known USING (customer_id, snapshot_date)"""
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of the training rows repurchase."""
     return labels.class_balance(_training_rows(spark, data_dir, attributes=(), scores=False))

@@ -16,16 +16,17 @@ TIED = [(1, 10, 1, 100), (2, 20, 1, 200), (3, 10, 2, 100)]
 @pytest.mark.parametrize(
     ("rows", "bins", "recency_edges", "expected"),
     [
-        (FIVE, 5, [10, 26, 42, 90, 160, 200], [(5, 3, 3), (2, 1, 1), (4, 4, 4), (1, 2, 2), (3, 5, 5)]),
-        (FIVE, 3, [10, 36.66666667, 116.66666667, 200], [(3, 2, 2), (1, 1, 1), (3, 3, 3), (1, 1, 1), (2, 3, 3)]),
-        (TIED, 5, [10, 12, 16, 20], [(5, 1, 1), (3, 1, 3), (5, 3, 1)]),
+        (FIVE, 5, [10, 26, 42, 90, 160, 200], ["533", "211", "444", "122", "355"]),
+        (FIVE, 3, [10, 36.66666667, 116.66666667, 200], ["322", "111", "333", "111", "233"]),
+        (TIED, 5, [10, 12, 16, 20], ["511", "313", "531"]),
     ],
 )
 def test_worked_examples(spark, rows, bins, recency_edges, expected):
     customers = frame(spark, rows, SCHEMA)
     binner = QuantileBinner(bins).fit(customers)
     assert binner.edges["recency"] == recency_edges
-    assert [row[4:] for row in sorted(binner.transform(customers).collect())] == expected
+    binned = sorted(binner.transform(customers).collect())
+    assert ["".join(map(str, row[4:])) for row in binned] == expected
 
 
 def test_saved_edges_apply_to_other_rows(spark, tmp_path):
@@ -64,7 +65,8 @@ def test_quantiles_of_a_large_measure_with_many_ties(spark):
 
 
 def test_a_score_on_an_edge_takes_the_lower_band(spark):
-    scores = frame(spark, enumerate([0.0, 0.11, 0.1100001, 0.12, 1.0, None, math.nan]), "n int, score double")
+    values = [0.0, 0.11, 0.1100001, 0.12, 1.0, None, math.nan]
+    scores = frame(spark, enumerate(values), "n int, score double")
     found = [row[2:] for row in sorted(ScoreBands().assign(scores).collect())]
     assert found == [(1, "Low")] * 2 + [(2, "Medium")] * 2 + [(3, "High")] + [(None, None)] * 2
 

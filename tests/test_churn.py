@@ -103,10 +103,10 @@ def test_approximate_medians_stay_near_the_middle(spark):
         "DATE '2024-01-01' AS transaction_date",
         "double(pmod(xxhash64(id), 100000)) AS amount",
     )
-    amounts = by_key(rows.groupBy("customer_id").agg(F.collect_list("amount").alias("all")), "customer_id", "all")
-    estimates = by_key(churn.approx_median_spend(rows), "customer_id", "amount_count", "median_spend")
-    assert estimates.keys() == amounts.keys()
-    for customer, (count, median) in estimates.items():
+    amounts = dict(rows.groupBy("customer_id").agg(F.collect_list("amount")).collect())
+    estimates = churn.approx_median_spend(rows).collect()
+    assert len(estimates) == len(amounts)
+    for customer, count, median in estimates:
         ordered = sorted(amounts[customer])
         assert count == len(ordered)
         assert ordered[math.ceil(0.49 * count) - 1] <= median <= ordered[math.floor(0.51 * count)]
@@ -114,7 +114,8 @@ def test_approximate_medians_stay_near_the_middle(spark):
 
 def test_uplift_goes_to_every_row_of_a_repeat_customer(spark):
     rows = [("a", 1, None, 1.0), ("a", 1, None, -2.0), ("a", None, None, 3.0)]
-    rows += [("b", 2, None, 4.0), ("b", None, None, 5.0), (None, 3, None, 6.0), (None, 4, None, 7.0)]
+    rows += [("b", 2, None, 4.0), ("b", None, None, 5.0)]
+    rows += [(None, 3, None, 6.0), (None, 4, None, 7.0)]
     with small_groups(spark, 1):
         uplifted = loyalty.repeat_uplift(transactions_of(spark, rows))
     expected = {1: 3, -2: -6, 3: 9, 4: 4, 5: 5, 6: 6, 7: 7}

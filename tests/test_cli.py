@@ -30,7 +30,8 @@ def test_ingest_describe_segment_and_churn(spark, csv_source, tmp_path, capsys):
     main(["ingest", csv_source[0], "--output", f"{tmp_path}/loaded"])
     loaded = [f"{tmp_path}/loaded", "--format", "ingested"]
     main(["describe", *loaded])
-    assert str(read_table(spark, data_dir("sf0.001"), "purchases").count()) in capsys.readouterr().out
+    row_count = read_table(spark, data_dir("sf0.001"), "purchases").count()
+    assert str(row_count) in capsys.readouterr().out
 
     main(["segment", *loaded, "--snapshot", "2023-07-31", "--output", f"{tmp_path}/segments"])
     expected = f"SELECT * EXCLUDE (recency, frequency, monetary) FROM ({segments.RFM_SEGMENTS_SQL})"
@@ -44,21 +45,23 @@ def test_ingest_describe_segment_and_churn(spark, csv_source, tmp_path, capsys):
 def test_train_and_value(spark, csv_source, tmp_path, capsys):
     table, model, values = (f"{tmp_path}/{name}" for name in ("table", "model", "values"))
     calendar = ["--snapshot", "2023-01-01", "--until", "2025-01-01", "--step-days", "100"]
-    main(["training-table", *csv_source, *calendar, "--training-end", "2023-07-20", "--output", table])
+    calendar += ["--training-end", "2023-07-20"]
+    main(["training-table", *csv_source, *calendar, "--output", table])
     assert SnapshotTable(spark, table).snapshots() == [date(2023, 1, 1), date(2023, 4, 11)]
 
     main(["train", table, "--trials", "1", "--max-rounds", "2", "--output", model])
     assert "weighted avg" in capsys.readouterr().out
 
-    bands = ["--band-edges", "0.5", "--band-names", "Cold", "Warm"]
-    main(["value", *csv_source, "--model", model, *bands, "--snapshot", "2024-01-01", "--output", values])
+    rebanded = ["--model", model, "--band-edges", "0.5", "--band-names", "Cold", "Warm"]
+    main(["value", *csv_source, *rebanded, "--snapshot", "2024-01-01", "--output", values])
     assert set(StoredTable(spark, f"{values}/customers").read().toPandas().band) == {"Cold", "Warm"}
 
 
 def test_import_a_model_and_score(spark, csv_source, tmp_path):
     tables, model, scores = data_dir("sf0.001"), f"{tmp_path}/model", f"{tmp_path}/scores"
-    parts = ["--nodes", f"{tables}/model_nodes.parquet", "--levels", f"{tables}/encoder_levels.parquet"]
-    main(["import-model", *parts, "--output", model])
+    nodes, levels = f"{tables}/model_nodes.parquet", f"{tables}/encoder_levels.parquet"
+    main(["import-model", "--nodes", nodes, "--levels", levels, "--output", model])
     main(["score", *csv_source, "--model", model, "--snapshot", "2022-01-01", "--output", scores])
-    expected = f"SELECT customer_id, snapshot_date, score, band FROM ({scoring.SCORE_CUSTOMERS_SQL})"
+    expected = f"""
+        SELECT customer_id, snapshot_date, score, band FROM ({scoring.SCORE_CUSTOMERS_SQL})"""
     assert_matches_sql(SnapshotTable(spark, scores).read(), expected, tables)

@@ -90,6 +90,21 @@ def test_band_curves_are_the_best_fits_of_the_band_vintages(spark, tables):
         assert members.next_56_weeks.sum() == pytest.approx(ahead)
 
 
+def test_rfm_segments_are_valued_like_bands(spark, tables):
+    snapshot = settings.SCORING_SNAPSHOT
+    later_spend = f"""
+        SELECT segment, sum(subsequent_purchases)::DOUBLE AS spend
+        FROM {plain_sql.scores(plain_sql.PURCHASES, snapshot)}
+        JOIN {plain_sql.outcomes(plain_sql.PURCHASES, snapshot, 99_999)} USING (customer_id)
+        GROUP BY segment"""
+    expected = run_sql(later_spend, tables).to_pandas().set_index("segment").spend
+    curves = scoring.rfm_segment_value_curves(spark, tables).toPandas().sort_values("week_no")
+    assert curves.segment.nunique() == 7
+    for segment, curve in curves.groupby("segment"):
+        assert curve.cum_spend.iloc[-1] == pytest.approx(expected.get(segment, 0))
+        assert_best_curve(curve.week_no, curve.cum_spend, curve.a.iloc[0], curve.b.iloc[0])
+
+
 def test_a_restarted_run_scores_from_the_saved_model(spark, tables, tmp_path, monkeypatch):
     snapshot = settings.SCORING_SNAPSHOT
     run = (purchases(spark, tables), settings.TRAINING_FORTNIGHTS, snapshot, str(tmp_path))

@@ -14,13 +14,7 @@ from cohortkit.modeling.trees import TreeEnsemble
 from cohortkit.operators import skew
 from cohortkit.plans import training
 from cohortkit.sources.retail import SCHEMAS
-from tests.support import (
-    assert_same_rows,
-    by_key,
-    frame,
-    pairwise_auc,
-    small_groups,
-)
+from tests.support import assert_same_rows, by_key, frame, pairwise_auc, small_groups
 
 NUMBERS = ["recency", "age"]
 
@@ -46,7 +40,7 @@ def planted(spark):
 
 def test_the_split_has_its_shares_and_ignores_layout(planted):
     split = planted.withColumn("side", split_name())
-    shares = by_key(split.groupBy("side").agg((F.count("*") / 6_000).alias("share")), "side", "share")
+    shares = split.toPandas().side.value_counts(normalize=True).to_dict()
     assert shares == pytest.approx({"test": 0.2, "validation": 0.16, "train": 0.64}, abs=0.02)
     assert_same_rows(planted.repartition(5).withColumn("side", split_name()), split)
     assert not split.where(F.col("side") != split_name(seed=1)).isEmpty()
@@ -224,12 +218,13 @@ def test_the_tuned_model_finds_the_planted_signal(published):
 
 def test_the_published_reports_cover_the_holdout(published):
     _, store, scored = published
-    trials = store.report("trials").toPandas()
+    trials = store.report("trials").orderBy("trial_no").toPandas()
     assert trials.is_best.tolist() == (trials.index == trials.validation_auc.idxmax()).tolist()
     holdout_rows = scored.where("is_holdout").count()
     for title in ("bands", "rfm_scores"):
         assert store.report(title).toPandas().row_count.sum() == holdout_rows
-    assert by_key(store.report("classification"), "row_label", "support")["accuracy"] == holdout_rows
+    support = by_key(store.report("classification"), "row_label", "support")
+    assert support["accuracy"] == holdout_rows
 
 
 def test_a_reloaded_model_gives_the_same_scores_and_never_saw_the_holdout(published):

@@ -76,7 +76,8 @@ def test_active_customers(messy, messy_rows, calendar):
 
 def test_active_customers_are_estimated_closely_when_there_are_many(spark):
     many = spark.range(300_000).selectExpr(
-        "id % 100000 AS customer_id", "date_add(DATE '2024-01-01', int(id % 90)) AS transaction_date"
+        "id % 100000 AS customer_id",
+        "date_add(DATE '2024-01-01', int(id % 90)) AS transaction_date",
     )
     active = rfm.approx_active_customers(many, ["2024-02-01", "2024-06-01"], 365)
     estimate = by_key(active, "snapshot_date", "active_customers")[date(2024, 6, 1)]

@@ -9,7 +9,10 @@ import pytest
 from cohortkit import queries
 from tests.support import assert_matches_sql, data_dir, plan_of, small_groups
 
-MODULES = [import_module(info.name) for info in pkgutil.iter_modules(queries.__path__, "cohortkit.queries.")]
+MODULES = [
+    import_module(f"{queries.__name__}.{module.name}")
+    for module in pkgutil.iter_modules(queries.__path__)
+]
 STATED_IN_SQL = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))
     for module in MODULES
@@ -61,7 +64,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, name, pushed, unread):
     assert pushed in plan and unread not in plan
 
 
-@pytest.mark.parametrize("name", ["rfm_panel", "rfm_rolling_panel", "label_panel", "descriptor_panel"])
+@pytest.mark.parametrize(
+    "name", ["rfm_panel", "rfm_rolling_panel", "label_panel", "descriptor_panel"]
+)
 def test_a_panel_is_generated_after_the_last_shuffle(spark, name):
     plan = plan_of(STATED_IN_SQL[name][0](spark, data_dir("sf0.001")))
     assert plan.index("Generate") < plan.index("Exchange")

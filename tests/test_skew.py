@@ -64,10 +64,8 @@ def test_rank_first_within_groups(spark):
     rows = spark.range(900).selectExpr("id", "id % 3 AS part", "id % 7 AS x", "-id AS y")
     with small_groups(spark):
         ranked = ranking.rank_first(rows, ["x", "y"], "id", within=["part"])
-    expected = {
-        f"{name}_rank": F.row_number().over(Window.partitionBy("part").orderBy(name, "id")).cast("long")
-        for name in "xy"
-    }
+    part, rank = Window.partitionBy("part"), F.row_number()
+    expected = {f"{name}_rank": rank.over(part.orderBy(name, "id")).cast("long") for name in "xy"}
     assert_same_rows(ranked, rows.withColumns(expected).select(*ranked.columns))
 
 
@@ -76,7 +74,9 @@ def test_weighted_order_statistics(spark, limit):
     rows = spark.range(500).selectExpr("id % 2 AS part", "id AS value", "1 + id % 5 AS weight")
     with small_groups(spark, limit):
         ranged = ranking.with_ranges(rows, ["part", "value"], 500)
-    found = ranking.order_statistics(ranged, ["part"], ["value"], ranking.middle_positions, "weight")
+    found = ranking.order_statistics(
+        ranged, ["part"], ["value"], ranking.middle_positions, "weight"
+    )
     expected = set()
     for part in (0, 1):
         values = [value for value in range(part, 500, 2) for _ in range(1 + value % 5)]

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -90,7 +91,8 @@ def test_a_split_file_with_its_own_role_names_and_too_many_headers_to_broadcast(
         loaded = ingestion.ingest_purchase_files(
             spark, f"{tmp_path}/big.csv", f"{tmp_path}/table", Roles("Card", "No", "Day", "Paid")
         )
-    assert by_key(loaded.accepted(), "transaction_id", "file_name") == dict.fromkeys(range(600), "big.csv")
+    accepted = by_key(loaded.accepted(), "transaction_id", "file_name")
+    assert accepted == dict.fromkeys(range(600), "big.csv")
     assert rows_of(loaded.quarantined()) == {("big.csv", lines[0], "bad_date"): 2}
 
 
@@ -103,21 +105,21 @@ def test_a_missing_path_is_named(spark, tmp_path):
 
 def test_well_formed_csv_loads_with_inferred_types(spark, tmp_path):
     path = land(tmp_path, {"t.csv": [f"{HEADER},Age", '1,"a ""b""",03-10-2024 02:30:00,2.5,40']})
-    roles = Roles("CustomerID", "TransactionID", "PurchaseDate", "TotalAmount", "MM-dd-yyyy HH:mm:ss")
+    roles = replace(deliveries.TILL_ROLES, date_format="MM-dd-yyyy HH:mm:ss")
     (row,) = csv_files.load_transactions(spark, path, roles).collect()
     assert tuple(row) == (1, 'a "b"', datetime(2024, 3, 10, 2, 30), 2.5, 40)
 
 
 def test_inference_does_not_move_times_into_the_session_zone(spark, tmp_path):
     path = land(tmp_path, {"t.csv": [HEADER, "1,007,2024-03-10 02:30:00,2.5"]})
-    roles = Roles("CustomerID", "TransactionID", "PurchaseDate", "TotalAmount", "yyyy-MM-dd HH:mm:ss")
+    roles = replace(deliveries.TILL_ROLES, date_format="yyyy-MM-dd HH:mm:ss")
     (row,) = csv_files.load_transactions(spark, path, roles).collect()
     assert row.transaction_date == datetime(2024, 3, 10, 2, 30)
 
 
 def test_an_export_loses_nothing_but_empty_text(spark, tmp_path):
-    texts = [" a ", 'q"q', '"', '""', "a,b", "x\ny", "x\r\ny", "x\ry", "\r", "\n", "b\\", '\\"', "#c"]
-    texts += ["\x00z", "\ufeffb", "\t", " ", "NULL", "\U0001f6d2", "é" * 70_000, None]
+    texts = [" a ", 'q"q', '"', '""', "a,b", "x\ny", "x\r\ny", "x\ry", "\r", "\n", "b\\", '\\"']
+    texts += ["#c", "\x00z", "\ufeffb", "\t", " ", "NULL", "\U0001f6d2", "é" * 70_000, None]
     times = [datetime(2024, 3, 10, 2, 30), datetime(1, 1, 1, microsecond=120), None]
     rows = [(text, times[n % 3], 1e7 + n / 10_000, text) for n, text in enumerate(texts)]
     schema, path = "a string, at timestamp_ntz, amount double, z string", str(tmp_path / "export")

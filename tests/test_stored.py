@@ -112,7 +112,8 @@ def test_corrections_are_merged_once(boundary, corrections, tmp_path):
 def test_a_refresh_equals_a_rebuild_and_writes_only_affected_customers(
     spark, boundary, corrections, tmp_path
 ):
-    purchases, months = boundary.drop("province", "channel"), Calendar([JAN, FEB, MAR, "2024-04-01"])
+    purchases = boundary.drop("province", "channel")
+    months = Calendar([JAN, FEB, MAR, "2024-04-01"])
     rebuilt = rfm(apply_changes(purchases, winning_changes(corrections)), months)
     for _ in range(2):
         panel = maintenance.open_rfm_panel(purchases, str(tmp_path), months)

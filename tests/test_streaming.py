@@ -85,7 +85,8 @@ def test_score_outcomes(spark, run_interrupted, halves, messy):
         for month in (1, 2, 5)
         for model, score in (("first", 0.5), ("second", None))
     ]
-    log = frame(spark, rows * 2, "customer_id string, snapshot_date date, model string, score double")
+    schema = "customer_id string, snapshot_date date, model string, score double"
+    log = frame(spark, rows * 2, schema)
     outcomes = run_interrupted(
         *halves, lambda stream, path: monitoring.track_score_outcomes(stream, log, path, 45)
     )
@@ -96,10 +97,13 @@ def test_an_overtaken_correction_has_no_effect(spark, run_interrupted):
     original = transactions_of(spark, [("a", key, None, 1.0) for key in (1, 2, 3, 3)])
     first = [("a", 1, None, None, 20, True), ("a", 2, None, None, 21, True)]
     second = [("a", 1, None, 5.0, 10, False), ("a", 2, None, 6.0, 30, False), first[1]]
-    table = run_interrupted(
-        *[transactions_of(spark, rows, "change_id int, is_void boolean") for rows in (first, second)],
-        lambda stream, path: purchases.apply_corrections(stream, open_purchase_table(original, path)),
-    )
+    columns = "change_id int, is_void boolean"
+
+    def start_job(stream, path):
+        return purchases.apply_corrections(stream, open_purchase_table(original, path))
+
+    batches = [transactions_of(spark, rows, columns) for rows in (first, second)]
+    table = run_interrupted(*batches, start_job)
     found = rows_of(table.select("transaction_id", "amount"))
     assert found == Counter([(2, 6.0), (3, 1.0), (3, 1.0)])
 

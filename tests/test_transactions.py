@@ -17,8 +17,8 @@ def ids(rows):
 
 
 def test_roles_are_renamed_and_other_columns_kept(spark):
-    source = frame(spark, [("a", 1, "2024-03-10", math.nan, "x"), (None, 2, None, 2.5, "y")], SCHEMA)
-    bound = bind_roles(source, ROLES)
+    rows = [("a", 1, "2024-03-10", math.nan, "x"), (None, 2, None, 2.5, "y")]
+    bound = bind_roles(frame(spark, rows, SCHEMA), ROLES)
     assert bound.columns == ["customer_id", "transaction_id", "transaction_date", "amount", "Note"]
     assert by_key(bound, "transaction_id", "transaction_date", "amount") == {
         1: (datetime(2024, 3, 10), None),
@@ -53,7 +53,7 @@ def test_a_role_may_not_shadow_another_column(spark):
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Pacific/Kiritimati"])
 def test_unified_times_do_not_depend_on_the_zone(spark, zone):
     with session_setting(spark, "spark.sql.session.timeZone", zone):
-        source = frame(spark, [(7, 8, date(2017, 10, 15), 1.0)], "c int, t bigint, d date, x double")
+        source = frame(spark, [(7, 8, date(2017, 10, 15), 1.0)], "c int, t long, d date, x double")
         unified = transactions.unify_sources({"till": (source, Roles("c", "t", "d", "x"))})
         assert tuple(unified.first()) == ("till", "7", "8", datetime(2017, 10, 15), 1.0)
 
