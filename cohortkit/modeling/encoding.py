@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.columns import require_columns, type_of
+from cohortkit.functions.columns import array_literal, require_columns, type_of
 from cohortkit.operators.skew import lookup_join
 from cohortkit.sources.files import Location
 from cohortkit.sources.scratch import materialize
@@ -74,11 +74,14 @@ class CategoryEncoding:
         self.levels = levels
 
     @classmethod
-    def from_statistics(cls, statistics: DataFrame) -> "CategoryEncoding":
+    def from_statistics(cls, statistics: DataFrame, features: Sequence[str]) -> "CategoryEncoding":
+        """The levels of `target_statistics`. Without any, `features` are all encoded as null."""
         kind = F.when(F.col("category").isNull(), "missing").otherwise("seen")
         known = statistics.select("feature", kind.alias("level_kind"), "category", "encoded")
-        unseen = statistics.groupBy("feature").agg(
-            F.lit("unseen").alias("level_kind"), F.max("prior").alias("encoded")
+        unseen = statistics.agg(F.max("prior").alias("encoded")).select(
+            F.explode(array_literal(features, "string")).alias("feature"),
+            F.lit("unseen").alias("level_kind"),
+            "encoded",
         )
         levels = known.unionByName(unseen, allowMissingColumns=True).fillna("", ["category"])
         return cls(materialize(levels))
@@ -88,7 +91,8 @@ class CategoryEncoding:
         cls, rows: DataFrame, features: Sequence[str], label: str = "target"
     ) -> "CategoryEncoding":
         """Encode the text columns among `features`; numeric ones are left to pass through."""
-        return cls.from_statistics(target_statistics(rows, features, label))
+        categorical = categorical_features(rows, features)
+        return cls.from_statistics(target_statistics(rows, categorical, label), categorical)
 
     @cached_property
     def _features(self) -> list[Row]:

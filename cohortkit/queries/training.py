@@ -6,7 +6,6 @@ from cohortkit.modeling.encoding import CategoryEncoding, target_statistics
 from cohortkit.modeling.propensity import ModelStore
 from cohortkit.modeling.splits import split_name
 from cohortkit.operators import features, labels
-from cohortkit.operators.attributes import ATTRIBUTES
 from cohortkit.operators.rfm import PANEL_KEY
 from cohortkit.plans import training
 from cohortkit.queries import plain_sql, settings
@@ -90,8 +89,9 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_save_encoding(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    statistics = target_statistics(_training_rows(spark, data_dir, scores=False), ATTRIBUTES)
-    CategoryEncoding.from_statistics(statistics).save(path)
+    categories = list(ENCODED_NAMES)
+    statistics = target_statistics(_training_rows(spark, data_dir, scores=False), categories)
+    CategoryEncoding.from_statistics(statistics, categories).save(path)
     return statistics
 
 

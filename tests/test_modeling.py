@@ -76,6 +76,12 @@ def test_a_reloaded_encoding_handles_null_empty_and_unseen(
     assert sorted(map(tuple, encoded.collect())) == expected
 
 
+def test_an_encoding_fitted_on_nothing_gives_nulls(planted):
+    encoded = CategoryEncoding.fit(planted.limit(0), ["province"]).transform(planted)
+    assert ("province", "double") in encoded.dtypes
+    assert encoded.where("province IS NOT NULL").isEmpty()
+
+
 def test_list_valued_features_are_flagged(planted):
     with pytest.raises(TypeError, match="stores"):
         CategoryEncoding.fit(planted.withColumn("stores", F.array("province")), ["age", "stores"])

@@ -66,6 +66,15 @@ def test_lines_are_accepted_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_p
     )
 
 
+def test_a_file_without_a_header_is_set_aside_whole(spark, tmp_path):
+    lines = ["1,ann,2024-01-05,10.50", "2,bob,2024-01-06,11.50"]
+    files = {"bare.csv": lines, "marked.csv": [f"\ufeff{HEADER}", lines[0]]}
+    landing = land(tmp_path / "landing", files)
+    loaded = ingestion.ingest_purchase_files(spark, landing, f"{tmp_path}/table")
+    assert by_key(loaded.quarantined(), "raw_line", "reason") == dict.fromkeys(lines, "bad_header")
+    assert by_key(loaded.accepted(), "file_name", "transaction_id") == {"marked.csv": 1}
+
+
 def test_audit_counts_each_line_under_its_first_fault(spark):
     rows = [(name, *line) for name, lines in FILES.items() for line in enumerate(lines, 1)]
     rows += [("blank_first.csv", 1, ""), ("blank_first.csv", 2, HEADER)]
