@@ -9,13 +9,14 @@ One customer's total may reach 9e14, and a total over many customers 9e18.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import ColumnOrName, as_column, whole_quotient
+from cohortkit.functions.columns import ColumnOrName, as_column, finite, whole_quotient
 
 UNITS_PER_AMOUNT = 10_000.0
 
 
 def to_units(amount: ColumnOrName) -> Column:
-    return F.rint(as_column(amount) * UNITS_PER_AMOUNT).cast("long")
+    """Whole ten-thousandths. An amount that is not finite counts as missing."""
+    return F.rint(finite(as_column(amount)) * UNITS_PER_AMOUNT).cast("long")
 
 
 def to_amount(units: ColumnOrName) -> Column:

@@ -29,9 +29,13 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str = "transaction_i
 
 
 def affected_customers(
-    rows: DataFrame, changes: DataFrame, key: str = "transaction_id", customer: str = "customer_id"
+    rows: DataFrame,
+    corrections: DataFrame,
+    key: str = "transaction_id",
+    customer: str = "customer_id",
 ) -> DataFrame:
-    """The customers who owned a changed transaction before the change, or own it after."""
-    before = salted_join(rows.select(key, customer), changes.select(key), [key], "left_semi")
-    after = changes.where(~F.col("is_void"))
+    """The customers who owned a corrected transaction before or after any of its changes."""
+    corrected = corrections.select(key).distinct()
+    before = salted_join(rows.select(key, customer), corrected, [key], "left_semi")
+    after = corrections.where(~F.col("is_void"))
     return before.select(customer).union(after.select(customer)).dropna().distinct()

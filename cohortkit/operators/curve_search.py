@@ -76,6 +76,10 @@ class SeriesBatch:
         points = np.repeat(chosen, self.lengths)
         return SeriesBatch(self.lengths[chosen], self.weeks[points], self.spend[points])
 
+    def without_week_zero(self) -> "SeriesBatch":
+        """Every curve misses week 0 by the same amount, which would only drown out the rest."""
+        return SeriesBatch(self.lengths, self.weeks, np.where(self.weeks > 0, self.spend, 0.0))
+
     def evaluate(self, space: SearchSpace, position) -> tuple[np.ndarray, np.ndarray]:
         """Each series' best ceiling and its mean squared error at one position, or one each."""
         rate = space.rate_at(position)
@@ -98,8 +102,7 @@ def _narrow(batch: SeriesBatch, space: SearchSpace, position: np.ndarray, error:
     return position, error
 
 
-def best_curves(batch: SeriesBatch, space: SearchSpace) -> tuple[np.ndarray, ...]:
-    """The best `a` and `b` found for each series, and their mean squared error."""
+def _best_positions(batch: SeriesBatch, space: SearchSpace) -> np.ndarray:
     grid = space.grid
     errors = np.array([batch.evaluate(space, position)[1] for position in grid])
     walls = np.pad(errors, ((1, 1), (0, 0)), constant_values=np.inf)
@@ -118,5 +121,11 @@ def best_curves(batch: SeriesBatch, space: SearchSpace) -> tuple[np.ndarray, ...
     # Where the error is flat to within rounding all the way to a bound, the bound is the answer.
     for end in (-1, 0):
         best = np.where(errors[end] <= least * (1 + _ROUNDING_NOISE), grid[end], best)
+    return best
+
+
+def best_curves(batch: SeriesBatch, space: SearchSpace) -> tuple[np.ndarray, ...]:
+    """The best `a` and `b` found for each series, and their mean squared error."""
+    best = _best_positions(batch.without_week_zero(), space)
     ceiling, error = batch.evaluate(space, best)
     return ceiling, np.clip(space.rate_at(best), *space.rate_range), error

@@ -19,26 +19,33 @@ Positions = Callable[[Column], Sequence[Column]]
 
 RANGE = "_range"
 MAX_RANGES = 1 << 16
+_USUAL_RANGES = 256
 _ROWS_PER_RANGE = 1_000_000
 
 
 def with_ranges(
-    rows: DataFrame, order: Sequence[str], group_rows: int, weight: Column | float = 1.0
+    rows: DataFrame,
+    order: Sequence[str],
+    row_count: int,
+    measures: int = 1,
+    weight: Column | float = 1.0,
 ) -> DataFrame:
     """Add the `RANGE` column if groups may be large: a lower range sorts earlier in `order`.
 
-    `group_rows` is an upper bound on the size of a group; up to the group row limit the rows are
-    returned as they are. Split points come from a hash sample of `rows`, in proportion to a
-    `weight` that averages 1. They affect balance only, never a result. The rows should be cheap
+    `rows` hold `row_count` rows for each of `measures`; up to the group row limit they are
+    returned as they are. Split points come from a hash sample of them, in proportion to a
+    `weight` that averages 1, and affect balance only, never a result. The rows should be cheap
     to read again and mostly distinct in `order`.
     """
-    if group_rows <= group_row_limit(rows.sparkSession):
+    if row_count <= group_row_limit(rows.sparkSession):
         return rows
-    ranges = min(max(group_rows // _ROWS_PER_RANGE, min(math.isqrt(group_rows), 256)), MAX_RANGES)
-    steps = (4 * ranges - 1).bit_length()
-    sample = rows.where(uniform_hash(order) < weight * (ranges / group_rows))
+    at_least = min(math.isqrt(row_count), _USUAL_RANGES)
+    ranges = min(max(row_count // _ROWS_PER_RANGE, at_least), MAX_RANGES)
+    sample = rows.where(uniform_hash(order) < weight * (ranges / row_count))
     splits = sample.agg(F.sort_array(F.collect_set(F.struct(*order)))).scalar()
 
+    # A binary search, unrolled so that it stays in generated code, with room for a larger sample.
+    steps = (ranges * measures * 5 // 4).bit_length()
     ranged = rows.withColumns({"_splits": splits, "_sort_key": F.struct(*order), RANGE: F.lit(0)})
     for stride in (1 << step for step in reversed(range(steps))):
         is_beyond = f"get(_splits, {RANGE} + {stride - 1}) < _sort_key"
@@ -149,7 +156,7 @@ def rank_first(
     stacked = rows.select(
         *within, tie_breaker, F.posexplode(F.array(*measures)).alias("_measure", "_value")
     )
-    ranged = with_ranges(stacked, [*keys, *order], row_count)
+    ranged = with_ranges(stacked, [*keys, *order], row_count, len(measures))
     rank = F.row_number().over(Window.partitionBy(*range_keys(ranged, keys)).orderBy(*order))
     ranked = ranged.withColumn("_rank", rank.cast("long"))
     if RANGE in ranged.columns:

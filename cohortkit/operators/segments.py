@@ -78,7 +78,9 @@ def quintile_borders(spans: DataFrame) -> DataFrame:
         "stop_slot",
         F.posexplode(F.array(*_sort_values())).alias("measure", "value"),
     )
-    ranged = with_ranges(stacked, ["measure", *order], span_count, length / mean_length)
+    ranged = with_ranges(
+        stacked, ["measure", *order], span_count, len(MEASURES), weight=length / mean_length
+    )
     if RANGE in ranged.columns:
         sizes = count_per_slot(ranged, ["measure", RANGE])
         located = locate_positions(sizes, keys, _last_positions)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.columns import finite, require_columns, type_of
+from cohortkit.functions.columns import require_columns, type_of
 from cohortkit.functions.dates import TimeLike, as_datetime, moment
 from cohortkit.functions.parsing import parse_time
 
@@ -67,7 +67,7 @@ def _wall_clock(source: DataFrame, date_format: str) -> Column:
 def bind_roles(source: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """Check and rename the four role columns, keeping every row and all other columns.
 
-    Text dates are parsed strictly and a bad one fails the job. A non-finite amount becomes null.
+    Text dates are parsed strictly and a bad one fails the job. A NaN amount becomes null.
     """
     _validate_roles(source, roles)
     role_of = {name.lower(): role for role, name in roles.columns().items()}
@@ -75,7 +75,7 @@ def bind_roles(source: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return renamed.withColumns(
         {
             "transaction_date": _wall_clock(renamed, roles.date_format),
-            "amount": finite(F.col("amount").cast("double")),
+            "amount": F.nanvl(F.col("amount").cast("double"), F.lit(None)),
         }
     )
 

@@ -21,7 +21,10 @@ def open_purchase_table(
 
 
 def merge_corrections(table: StoredTable, corrections: DataFrame) -> StoredTable:
-    """Insert, restate and void purchases in one commit. Doing it twice changes nothing."""
+    """Insert, restate and void purchases in one commit. Doing it twice changes nothing.
+
+    Separate runs must come in the order of their changes; the streaming job has no such need.
+    """
     (key,) = table.keys
     return table.upsert(winning_changes(corrections, key), delete=F.col("is_void"))
 
@@ -41,12 +44,13 @@ def refresh_rfm_panel(
 ) -> StoredTable:
     """Rebuild only the customers that the corrections touch, and swap their rows in one commit.
 
-    `purchases` are the rows that the panel was built from. A customer's new rows do not depend on
-    the old ones, so the refresh can be repeated after a stop.
+    `purchases` are the rows that the panel was built from, and `corrections` all changes since. A
+    customer's new rows do not depend on the old ones, so the refresh can be repeated, whether
+    after a stop or with a longer list of corrections.
     """
     key, customer = roles.transaction_id, roles.customer_id
     changes = materialize(winning_changes(corrections, key))
-    affected = materialize(affected_customers(purchases, changes, key, customer))
+    affected = materialize(affected_customers(purchases, corrections, key, customer))
     theirs = salted_join(apply_changes(purchases, changes, key), affected, [customer], "left_semi")
 
     rebuilt = rfm(bind_roles(theirs, roles), snapshots)

@@ -1,22 +1,35 @@
 """Scoring customers with a saved model, at one snapshot or as a stored history."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from cohortkit.functions.columns import require_columns
+from cohortkit.modeling.bands import ScoreBands
 from cohortkit.modeling.propensity import PropensityModel
+from cohortkit.operators.attributes import ATTRIBUTES
 from cohortkit.operators.features import scoring_features
-from cohortkit.operators.rfm import PANEL_KEY
+from cohortkit.operators.rfm import MEASURES, PANEL_KEY
 from cohortkit.operators.snapshots import Calendar, Snapshots
 from cohortkit.sources.stored import SnapshotTable
 
 
 def score_customers(
-    transactions: DataFrame, model: PropensityModel, snapshots: Snapshots
+    transactions: DataFrame,
+    model: PropensityModel,
+    snapshots: Snapshots,
+    bands: ScoreBands | None = None,
 ) -> DataFrame:
     """Encoded features, `score` and `band` of every customer with history at each snapshot.
 
-    The band edges are those of `model.bands`. Nothing is refitted.
+    Nothing is refitted. Inputs other than the RFM measures are taken from the customer's latest
+    transaction. `bands` replaces the edges that were saved with the model.
     """
-    return model.score(scoring_features(transactions, snapshots))
+    usual = [name for name in ATTRIBUTES if name in transactions.columns]
+    further = [name for name in model.inputs if name not in (*MEASURES, *usual, "rfm_score_int")]
+    require_columns(transactions, further, "The saved model")
+    features = scoring_features(transactions, snapshots, [*usual, *further])
+    return replace(model, bands=bands or model.bands).score(features)
 
 
 def backfill_scores(

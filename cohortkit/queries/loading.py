@@ -96,7 +96,7 @@ def unify_transaction_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNIFY_TRANSACTION_SOURCES_SQL = """
-    SELECT * REPLACE (if(isfinite(amount), amount, NULL) AS amount) FROM (
+    SELECT * REPLACE (if(isnan(amount), NULL, amount) AS amount) FROM (
         SELECT 'purchases' AS source_name, customer_id, transaction_id::VARCHAR AS transaction_id,
             purchase_date::TIMESTAMP AS transaction_date, total_amount AS amount FROM purchases
         UNION ALL SELECT 'channel_transactions', customer_id, transaction_id, transaction_date,

@@ -69,7 +69,10 @@ def purchase_schema(roles: Roles = TILL_ROLES) -> tuple[Field, ...]:
 def read_lines(
     spark: SparkSession, path: str, stream: bool = False, **options: str | int
 ) -> DataFrame:
-    """The lines of a file or of all files below a folder, named by their path within it."""
+    """The lines of a file or of all files below a folder, named by their path within it.
+
+    As everywhere in Spark, a name that starts with '.' or '_' marks a file as not ready.
+    """
     source = Location(spark, path).require("Delivery path")
     root = source.absolute_path()
     if source.is_file():

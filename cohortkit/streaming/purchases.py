@@ -8,7 +8,7 @@ from cohortkit.operators.transactions import Roles
 from cohortkit.plans.ingestion import LoadedPurchases
 from cohortkit.sources.deliveries import TILL_ROLES, read_lines
 from cohortkit.sources.stored import StoredTable
-from cohortkit.streaming.runner import LiveTable, batch_options, start
+from cohortkit.streaming.runner import LiveTable, start, watch_options
 
 
 def ingest_purchase_files(
@@ -23,7 +23,7 @@ def ingest_purchase_files(
 
     Bad files and lines never stop the stream; see `LoadedPurchases.quarantined`.
     """
-    lines = read_lines(spark, landing_path, stream=True, **batch_options(files_per_batch))
+    lines = read_lines(spark, landing_path, stream=True, **watch_options(files_per_batch))
     loaded = LoadedPurchases(spark, table_path, roles).ensure()
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -28,8 +28,10 @@ class LiveTable:
         return self.read()
 
 
-def batch_options(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def watch_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """By default Spark skips a file that lands with a modification time over a week old."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"maxFileAge": "36500d", **limit}
 
 
 def watch_parquet(
@@ -37,7 +39,7 @@ def watch_parquet(
 ) -> DataFrame:
     """The Parquet files that land below a folder, as a stream with a declared schema."""
     Location(spark, path).require("Stream folder")
-    reader = spark.readStream.schema(schema).options(**batch_options(files_per_batch))
+    reader = spark.readStream.schema(schema).options(**watch_options(files_per_batch))
     return reader.parquet(path, recursiveFileLookup=True)
 
 

@@ -26,10 +26,12 @@ TRANSACTION_SCHEMA = (
 
 
 def data_dir(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("the optional tables with extra nulls and repeats are absent")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+def dirty_data_dir() -> str:
+    """The optional copy of the tables with extra nulls and repeats, or else a larger plain one."""
+    return data_dir("odd") if Path(data_dir("odd")).exists() else data_dir("sf0.01")
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:

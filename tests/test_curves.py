@@ -13,7 +13,7 @@ from tests.support import (
     assert_best_curve,
     by_key,
     curve_error,
-    data_dir,
+    dirty_data_dir,
     frame,
     scanned_curve,
     small_groups,
@@ -24,6 +24,7 @@ WEEKS = range(50)
 SHAPES = {
     "known": {week: 49 * -math.expm1(-0.1 * week) for week in WEEKS},
     "gappy": {week: 5e6 * -math.expm1(-0.004 * week) + week % 7 for week in range(3, 500, 11)},
+    "huge start": {0: 1e9} | {week: -math.expm1(-0.2 * week) for week in range(1, 9)},
     "straight": {week: 3.0 * week for week in WEEKS},
     "jump": {week: 80.0 for week in WEEKS},
     "late jump": {100: 80.0, 101: 80.0},
@@ -48,6 +49,7 @@ def test_fits_of_known_shapes(spark):
     found = by_key(fits, "name", "points", "a", "b", "at_bound")
     assert found["known"] == pytest.approx((50, 49, 0.1, False), rel=1e-7)
     assert found["gappy"] == pytest.approx((46, 5e6, 0.004, False), rel=1e-4)
+    assert found["huge start"] == pytest.approx((9, 1, 0.2, False), rel=1e-7)
     assert found["straight"][2:] == (1e-6, True)
     assert found["jump"][2:] == found["late jump"][2:] == (1.0, True)
     assert found["zeros"] == (3, 1e-6, 1e-6, True)
@@ -93,11 +95,11 @@ def test_a_search_keeps_to_its_ranges(spark):
     assert found.a.between(10, 60).all() and found.b.between(0.05, 0.5).all()
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_franchise_fits_and_searches_match_an_exhaustive_scan(spark, tables):
-    series = franchise_series(spark, data_dir(tables))
-    fits = by_key(cohorts.curve_fit(spark, data_dir(tables)), "series_id", "a", "b")
-    searches = by_key(cohorts.curve_search(spark, data_dir(tables)), "series_id", "a", "b", "mse")
+def test_franchise_fits_and_searches_match_an_exhaustive_scan(spark):
+    tables = dirty_data_dir()
+    series = franchise_series(spark, tables)
+    fits = by_key(cohorts.curve_fit(spark, tables), "series_id", "a", "b")
+    searches = by_key(cohorts.curve_search(spark, tables), "series_id", "a", "b", "mse")
     assert fits.keys() == searches.keys() == series.keys()
     for name, points in series.items():
         weeks, spend = points.week_no.to_numpy(), points.cum_spend.to_numpy()

@@ -81,7 +81,7 @@ def test_broken_quoting_is_refused_and_long_fields_are_not(spark):
 
 
 def test_money_adds_up_as_decimals(spark):
-    rows = frame(spark, [(0.1,), (0.2,), (-0.3,), (None,), (1e11,), (1e-4,), (-1e11,)], "x double")
+    rows = frame(spark, zip([0.1, 0.2, -0.3, None, math.inf, 1e11, 1e-4, -1e11]), "x double")
     totals = [to_amount(total(to_units("x"))) for total in (customer_total, crowd_total)]
     assert tuple(rows.agg(*totals).first()) == (0.0001, 0.0001)
     assert tuple(rows.where("false").agg(*totals).first()) == (0.0, 0.0)

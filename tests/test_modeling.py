@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.modeling import trees, tuning
+from cohortkit.modeling.bands import ScoreBands
 from cohortkit.modeling.classifier import Settings, TrainingSet, best_round
 from cohortkit.modeling.encoding import CategoryEncoding, target_statistics
 from cohortkit.modeling.propensity import ModelStore, PropensityModel
@@ -13,6 +14,7 @@ from cohortkit.modeling.splits import split_name
 from cohortkit.modeling.trees import TreeEnsemble
 from cohortkit.operators import skew
 from cohortkit.plans import training
+from cohortkit.plans.scoring import score_customers
 from cohortkit.sources.retail import SCHEMAS
 from tests.support import assert_same_rows, by_key, frame, pairwise_auc, small_groups
 
@@ -140,6 +142,19 @@ def test_a_model_names_the_feature_that_it_lacks(spark):
         model.score(frame(spark, [], "x double"))
 
 
+def test_customers_are_scored_on_whatever_attributes_the_model_reads(spark, boundary):
+    nodes = [(0, 0, True, False, "channel", 0.5, 1, 2, 2, 0.0)]
+    nodes += [(leaf, 0, False, True, "", 0.0, leaf, leaf, leaf, leaf - 1.5) for leaf in (1, 2)]
+    levels = [("channel", "seen", "App", 1.0), ("channel", "unseen", "", 0.0)]
+    model = PropensityModel.from_tables(
+        frame(spark, nodes, SCHEMAS["model_nodes"]), frame(spark, levels, SCHEMAS["encoder_levels"])
+    )
+    scored = score_customers(boundary, model, "2024-03-01", ScoreBands((0.5,), ("Cold", "Warm")))
+    assert by_key(scored, "customer_id", "band") == {"a": "Warm", "b": "Warm", "d": "Cold"}
+    with pytest.raises(ValueError, match=r"saved model needs the columns \['channel'\]"):
+        score_customers(boundary.drop("channel"), model, "2024-03-01")
+
+
 @pytest.mark.parametrize(("child", "message"), [(0, "never reaches a leaf"), (9, "lacks")])
 def test_broken_node_tables_are_refused(spark, child, message):
     root = (0, 0, True, False, "x", 1.0, child, child, child, 0.0)

@@ -7,7 +7,7 @@ from importlib import import_module
 import pytest
 
 from cohortkit import queries
-from tests.support import assert_matches_sql, data_dir, plan_of, small_groups
+from tests.support import assert_matches_sql, data_dir, dirty_data_dir, plan_of, small_groups
 
 MODULES = [
     import_module(f"{queries.__name__}.{module.name}")
@@ -47,7 +47,7 @@ def test_query_matches_its_sql(spark, name):
 def test_query_matches_its_sql_on_dirty_tables_with_large_groups(spark, name):
     query, sql = STATED_IN_SQL[name]
     with small_groups(spark, 100):
-        assert_matches_sql(query(spark, data_dir("odd")), sql, data_dir("odd"))
+        assert_matches_sql(query(spark, dirty_data_dir()), sql, dirty_data_dir())
 
 
 @pytest.mark.parametrize(

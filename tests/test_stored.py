@@ -121,3 +121,13 @@ def test_a_refresh_equals_a_rebuild_and_writes_only_affected_customers(
         assert_same_rows(panel.read(), rebuilt)
     last_layer = spark.read.parquet(str(max((tmp_path / "data").iterdir())))
     assert {row.customer_id for row in last_layer.collect()} == {"a", "b", "d", "e"}
+
+
+def test_a_purchase_that_moves_again_leaves_its_interim_owner(spark, tmp_path):
+    purchases = transactions_of(spark, [("a", 1, "2023-06-01", 5.0)])
+    moves = [(who, 1, "2023-06-01", 5.0, number, False) for number, who in enumerate("bc")]
+    panel = maintenance.open_rfm_panel(purchases, str(tmp_path), JAN)
+    for known in (moves[:1], moves):
+        corrections = transactions_of(spark, known, "change_id int, is_void boolean")
+        maintenance.refresh_rfm_panel(panel, purchases, corrections, Roles(), JAN)
+    assert by_key(panel.read(), "customer_id", "monetary") == {"c": 5}

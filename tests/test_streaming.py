@@ -1,5 +1,6 @@
 """Every stream is run in two sittings, and the last batch of the first is replayed."""
 
+import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -108,13 +109,14 @@ def test_an_overtaken_correction_has_no_effect(spark, run_interrupted):
     assert found == Counter([(2, 6.0), (3, 1.0), (3, 1.0)])
 
 
-def test_files_are_loaded_exactly_once(spark, tmp_path):
+def test_files_are_loaded_exactly_once_however_old_they_look(spark, tmp_path):
     landing, table = tmp_path / "landing", tmp_path / "table"
     names = list(FILES)
     land(landing, {name: FILES[name] for name in names[::2]})
     purchases.ingest_purchase_files(spark, str(landing), str(table), files_per_batch=2).result()
     forget_last_batch(table)
     land(landing, {name: FILES[name] for name in names[1::2]})
+    os.utime(landing / names[1], (1e9, 1e9))
     loaded = purchases.ingest_purchase_files(spark, str(landing), str(table)).result()
     assert rows_of(loaded) == ACCEPTED
     assert LoadedPurchases(spark, str(table)).quarantined().count() == 7
