@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.modeling.bands import ScoreBands
-from cohortkit.modeling.classifier import MAX_ROUNDS
+from cohortkit.modeling.classifier import MAX_ROUNDS, TOLERANCE
 from cohortkit.modeling.propensity import ModelStore, PropensityModel
 from cohortkit.modeling.tuning import TRIALS
 from cohortkit.operators import churn
@@ -86,7 +86,9 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune a repurchase model on a stored training table, publish it and print its reports."""
     store = ModelStore(spark, args.output)
     rows = SnapshotTable(spark, args.input).read()
-    training.train_propensity_model(rows, store, trials=args.trials, max_rounds=args.max_rounds)
+    training.train_propensity_model(
+        rows, store, trials=args.trials, max_rounds=args.max_rounds, tolerance=args.tolerance
+    )
     for title in ("roc_auc", "classification", "importances"):
         store.report(title).show(truncate=False)
     for title, order in (("bands", "purchase_rate"), ("rfm_scores", "rfm_score_int")):
@@ -178,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("input", help="output folder of the training-table job")
     job.add_argument("--trials", type=int, default=TRIALS)
     job.add_argument("--max-rounds", type=int, default=MAX_ROUNDS)
+    job.add_argument("--tolerance", type=float, default=TOLERANCE, help="least gain per tree")
 
     job = add_job(import_model, _add_output)
     job.add_argument("--nodes", required=True)

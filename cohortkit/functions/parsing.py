@@ -54,9 +54,8 @@ def parse_time(text: Column, time_format: str) -> Column:
 def split_csv_record(line: Column) -> Column:
     """The fields of one RFC 4180 record, still quoted; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_CSV_RECORD), quoted_fields
-    )
+    has_no_quotes, is_well_quoted = ~line.contains('"'), line.rlike(_CSV_RECORD)
+    return F.when(has_no_quotes, F.split(line, ",")).when(is_well_quoted, quoted_fields)
 
 
 def unquote_csv_field(field: Column) -> Column:

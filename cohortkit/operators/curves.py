@@ -91,9 +91,9 @@ def _solve_in_tasks(series: DataFrame, keys: Sequence[str], space: SearchSpace)
     # The fit is deterministic; marking it otherwise keeps a later filter from running it twice.
     solve_once = solve.asNondeterministic()
     timeline = F.sort_array(F.collect_set(F.struct("week_no", "cum_spend")))
-    gathered = series.groupBy(*keys).agg(timeline.alias("timeline"))
     return (
-        spread_by(gathered, *keys)
+        series.groupBy(*keys)
+        .agg(timeline.alias("timeline"))
         .select(
             *keys,
             F.size("timeline").cast("long").alias("points"),

@@ -50,7 +50,9 @@ def with_ranges(
     for stride in (1 << step for step in reversed(range(steps))):
         is_beyond = f"get(_splits, {RANGE} + {stride - 1}) < _sort_key"
         ranged = ranged.withColumn(RANGE, F.expr(f"{RANGE} + if({is_beyond}, {stride}, 0)"))
-    return ranged.drop("_splits", "_sort_key")
+    # The optimizer would inline these steps into a later join, doubling the expression with each.
+    # It does not look through a generator, so the result is passed through one.
+    return ranged.drop("_splits", "_sort_key").withColumn(RANGE, F.explode(F.array(RANGE)))
 
 
 def range_keys(ranged: DataFrame, keys: Sequence[str]) -> list[str]:

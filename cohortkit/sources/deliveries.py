@@ -69,47 +69,52 @@ def purchase_schema(roles: Roles = TILL_ROLES) -> tuple[Field, ...]:
 def read_lines(
     spark: SparkSession, path: str, stream: bool = False, **options: str | int
 ) -> DataFrame:
-    """The lines of a file or of all files below a folder, named by their path within it.
+    """The lines of a file or of all files below a folder, for `parse_files`.
 
     As everywhere in Spark, a name that starts with '.' or '_' marks a file as not ready.
     """
     source = Location(spark, path).require("Delivery path")
-    root = source.absolute_path()
+    folder = source.absolute_path()
     if source.is_file():
-        root = root.rpartition("/")[0]
-    uri_path = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
-    plain_path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
-
+        folder = folder.rpartition("/")[0]
     reader = spark.readStream if stream else spark.read
     return (
         reader.options(recursiveFileLookup=True, **options)
         .text(path)
         .select(
-            F.substr(plain_path, F.lit(len(root.rstrip("/")) + 2)).alias("file_name"),
+            F.lit(f"{folder.rstrip('/')}/").alias("folder"),
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("raw_line"),
         )
     )
 
 
+def _file_name() -> Column:
+    """A file's path within the delivery folder."""
+    encoded_path = F.regexp_replace("uri", r"^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.length("folder") + 1).alias("file_name")
+
+
 def _find_headers(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
-    """Each file's `header`, and how many times it `repeats` further down.
+    """Each file's name and `header`, and how many times the header `repeats` further down.
 
     Only lines that name a known column are kept through the shuffle. A first line that names none
     is not a header, so it is set aside with the rest of its file.
     """
-    line = F.col("raw_line")
+    line, file = F.col("raw_line"), ["folder", "uri"]
     names_a_column = reduce(or_, (line.contains(field.header) for field in schema))
     candidates = (
         lines.withColumn("row", F.monotonically_increasing_id())
-        .groupBy("file_name", "block_start", F.when(names_a_column, line).alias("header"))
+        .groupBy(*file, "block_start", F.when(names_a_column, line).alias("header"))
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-        .repartition("file_name")
-        .groupBy("file_name", "header")
+        .repartition("uri")
+        .groupBy(*file, "header")
         .agg(F.min(F.struct("block_start", "row")).alias("place"), F.sum("copies").alias("copies"))
     )
     first = F.min_by(F.struct("header", (F.col("copies") - 1).alias("repeats")), "place")
-    return candidates.groupBy("file_name").agg(first.alias("first")).select("file_name", "first.*")
+    return candidates.groupBy(*file).agg(first.alias("top")).select("uri", _file_name(), "top.*")
 
 
 def _with_layout(headers: DataFrame, schema: Sequence[Field]) -> DataFrame:
@@ -173,8 +178,8 @@ def parse_files(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
     One scan finds the headers and a second parses the lines where they lie, without a shuffle.
     """
     headers = _with_layout(_find_headers(lines, schema), schema)
-    filled = lines.where(F.col("raw_line") != "").drop("block_start")
-    joined = lookup_join(filled, headers, ["file_name"], "inner", headers.count())
+    filled = lines.where(F.col("raw_line") != "").select("uri", "raw_line")
+    joined = lookup_join(filled, headers, ["uri"], "inner", headers.count())
     # Lines have no numbers, so every copy of the header is dropped and all but one are put back.
     data = joined.where(~F.col("raw_line").eqNullSafe(F.col("header")))
     return _parse(data.unionByName(_repeated_headers(headers)), schema)

@@ -60,6 +60,11 @@ def test_ranges_are_ordered_and_divide_a_run_of_ties(spark):
     assert ranged[ranking.RANGE].value_counts().max() < 2_000
 
 
+def test_the_range_search_is_not_inlined_into_later_steps(spark):
+    ranged = ranking.with_ranges(spark.range(10), ["id"], row_count=10**12)
+    assert len(plan_of(ranged.where(F.col(ranking.RANGE) > 0))) < 20_000
+
+
 def test_rank_first_within_groups(spark):
     rows = spark.range(900).selectExpr("id", "id % 3 AS part", "id % 7 AS x", "-id AS y")
     with small_groups(spark):
