@@ -66,7 +66,8 @@ def track_purchase_gaps(
     """Every customer's gaps between purchases, however far out of order they arrive.
 
     A late purchase splits a gap, so totals are not enough. Each batch appends a summary of its
-    customer-days to a side table, and only its customers are recomputed from their days.
+    customer-days to a side table, and only its customers are recomputed from their days. Finding
+    those days scans the side table, so this job suits hourly batches better than ones of seconds.
     """
     spark, schema = transactions.sparkSession, _gap_summary(daily_activity(transactions)).schema
     days = StoredTable(spark, f"{path}/days")

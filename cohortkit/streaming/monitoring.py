@@ -11,11 +11,12 @@ from cohortkit.operators.labels import (
     outcome_tally,
     with_outcomes,
 )
+from cohortkit.operators.rfm import PANEL_KEY
 from cohortkit.operators.snapshots import to_panel
 from cohortkit.operators.vintages import memberships, weekly_spend, weekly_totals
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.stored import StoredTable
-from cohortkit.streaming.runner import LiveTable, start
+from cohortkit.streaming.runner import LiveTable, start, upsert_changes
 
 
 def track_weekly_spend(
@@ -54,15 +55,10 @@ def track_score_outcomes(
 ) -> LiveTable:
     """The outcome so far of every row of a static `score_log`, starting from no purchase.
 
-    State is kept per customer and snapshot, and only the outcomes that a batch changed are joined
-    to the log.
+    Outcomes are kept and upserted per customer and snapshot, however many models scored them, and
+    meet the log when the result is read. A batch therefore costs only what it changes.
     """
-    scores = materialize(score_log.distinct())
-    calendar, key = calendar_of(scores), ["customer_id", "snapshot_date"]
-    table = StoredTable(transactions.sparkSession, path, key)
-    if not table.exists():
-        table.replace(scores.withColumns({"target": F.lit(0), "subsequent_purchases": F.lit(0.0)}))
-
+    calendar, key = calendar_of(score_log), list(PANEL_KEY)
     tally = outcome_tally(calendar, horizon_days)
     reaches = (
         transactions.where(F.col("customer_id").isNotNull() & tally.reach.condition)
@@ -70,10 +66,10 @@ def track_score_outcomes(
         .where(F.col("first_slot") < F.col("stop_slot"))
     )
     totals = to_panel(reaches, calendar).groupBy(*key).agg(*tally.aggregates())
+    outcomes = upsert_changes(with_outcomes(totals).select(*key, *OUTCOMES), path, key, interval)
 
-    def resolve(changed: DataFrame, batch_id: int) -> None:
-        # Written out first, so that the state is saved even if the join finds nothing to read.
-        outcomes = materialize(with_outcomes(changed.fillna(0)).select(*key, *OUTCOMES))
-        table.upsert(scores.join(outcomes, key), batch_id=batch_id)
+    def with_scores() -> DataFrame:
+        matched = score_log.distinct().join(outcomes.read(), key, "left")
+        return matched.fillna(0, list(OUTCOMES))
 
-    return LiveTable(start(totals, table, resolve, interval), table.read)
+    return LiveTable(outcomes.query, with_scores)
