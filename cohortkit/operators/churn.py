@@ -110,6 +110,15 @@ def gap_statistics() -> list[Column]:
     ]
 
 
+def _lifetime(first: Column, last: Column, row_count: Column) -> list[Column]:
+    return [
+        elapsed_days(first, last).alias("tenure_days"),
+        elapsed_days(last, "cutoff").alias("recency_days"),
+        elapsed_days(first, "cutoff").alias("known_days"),
+        row_count.alias("total_txn"),
+    ]
+
+
 def _timing(rows: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     # A cutoff may fall within a day, so a day's rows on either side of it are kept apart.
     period = count_below(F.col("transaction_date"), [moment(cutoff) for cutoff in cutoffs[:-1]])
@@ -120,11 +129,8 @@ def _timing(rows: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
         _at_cutoffs(days, cutoffs, "last")
         .groupBy(*KEY)
         .agg(
-            elapsed_days(F.min("first"), F.max("last")).alias("tenure_days"),
-            elapsed_days(F.max("last"), "cutoff").alias("recency_days"),
-            elapsed_days(F.min("first"), "cutoff").alias("known_days"),
+            *_lifetime(F.min("first"), F.max("last"), F.sum("rows")),
             *gap_statistics(),
-            F.sum("rows").alias("total_txn"),
             F.array(*weekday_rows).alias("by_weekday"),
         )
     )
@@ -258,9 +264,9 @@ def recent_activity(
 
 def flags(transactions: DataFrame, cutoffs: Cutoffs = None) -> DataFrame:
     """1 or 0 for new (first seen lately), loyal (long and frequent) and at risk (gone quiet)."""
-    lifetimes = _timing(*_known_rows(transactions, cutoffs)).select(
-        *KEY, "known_days", "tenure_days", "recency_days", "total_txn"
-    )
+    rows, times = _known_rows(transactions, cutoffs)
+    lifetime = _lifetime(F.min("transaction_date"), F.max("transaction_date"), F.count("*"))
+    lifetimes = _at_cutoffs(rows, times, "transaction_date").groupBy(*KEY).agg(*lifetime)
     return _with_flags(lifetimes).select(*KEY, *FLAGS)
 
 

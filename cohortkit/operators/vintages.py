@@ -15,6 +15,7 @@ from cohortkit.functions.money import crowd_total, customer_total, mean_amount,
 from cohortkit.operators.skew import salted_join
 from cohortkit.operators.snapshots import Calendar, Snapshots
 from cohortkit.operators.transactions import in_lookahead, in_lookback, is_usable
+from cohortkit.session import small_frame
 from cohortkit.sources.scratch import materialize
 
 GAP_FILLS = ("carry", "zero")
@@ -71,11 +72,10 @@ def dense_curves(totals: DataFrame, segments: DataFrame, gap_fill: str = "carry"
     """`spend` and `cum_spend` of every segment in every week up to the last week of any.
 
     With `gap_fill='carry'` the running total is carried through silent weeks. With 'zero' a week
-    in which no segment bought anything shows 0 instead, as some reporting tools expect.
+    in which no segment bought anything shows 0 instead. `totals` are read more than once.
     """
     if gap_fill not in GAP_FILLS:
         raise ValueError(f"gap_fill must be one of {GAP_FILLS}, got '{gap_fill}'")
-    totals = materialize(totals)
     last_week = totals.agg(F.max("week_no")).scalar()
     grid = segments.withColumn("last_week", last_week).select(
         "segment", F.explode(F.sequence(F.lit(0), "last_week")).alias("week_no")
@@ -105,9 +105,9 @@ def vintage_curves(
     if segments is None:
         names = members.select("segment").dropna().distinct()
     else:
-        one_row = transactions.sparkSession.range(0, 1, 1, 1)
-        names = one_row.select(F.explode(F.lit(list(segments))).alias("segment"))
-    return dense_curves(weekly_totals(transactions, members, snapshot), names, gap_fill)
+        names = small_frame(transactions.sparkSession, list(zip(segments)), "segment string")
+    totals = materialize(weekly_totals(transactions, members, snapshot))
+    return dense_curves(totals, names, gap_fill)
 
 
 def pivot_curves(curves: DataFrame, segments: Sequence[str]) -> DataFrame:
@@ -154,14 +154,14 @@ def rolling_vintages(
     )
 
 
-def first_repurchases(transactions: DataFrame, snapshot: TimeLike) -> DataFrame:
-    """Every customer with history at the snapshot, and their first transaction after it.
+def first_repurchases(transactions: DataFrame, members: DataFrame, snapshot: TimeLike) -> DataFrame:
+    """Per segment and week: the existing `customers` who first came back then, and what they paid.
 
-    The result is again a transaction table; all but the customer is null for those who never came
-    back. Equal times are decided by the lowest transaction id.
+    Those who never came back are counted under a null week. Of simultaneous transactions, the one
+    with the lowest id is the first.
     """
     order = F.struct("transaction_date", "transaction_id", "amount")
-    return (
+    comebacks = (
         transactions.where(is_usable())
         .groupBy("customer_id")
         .agg(
@@ -169,5 +169,11 @@ def first_repurchases(transactions: DataFrame, snapshot: TimeLike) -> DataFrame:
             F.min(F.when(in_lookahead(snapshot), order)).alias("comeback"),
         )
         .where("has_history")
-        .select("customer_id", "comeback.*")
+    )
+    week_no = elapsed_weeks(moment(snapshot), "comeback.transaction_date").alias("week_no")
+    spend_units = crowd_total(to_units("comeback.amount")).alias("spend_units")
+    return (
+        comebacks.join(memberships(members), "customer_id")
+        .groupBy("segment", week_no)
+        .agg(F.count("*").alias("customers"), spend_units)
     )

@@ -49,11 +49,12 @@ def refresh_rfm_panel(
     after a stop or with a longer list of corrections.
     """
     key, customer = roles.transaction_id, roles.customer_id
-    changes = materialize(winning_changes(corrections, key))
     affected = materialize(affected_customers(purchases, corrections, key, customer))
-    theirs = salted_join(apply_changes(purchases, changes, key), affected, [customer], "left_semi")
+    narrow = purchases.select(*roles.columns().values())
+    theirs = materialize(salted_join(narrow, affected, [customer], "left_semi"))
+    corrected = apply_changes(theirs, winning_changes(corrections, key), key)
 
-    rebuilt = rfm(bind_roles(theirs, roles), snapshots)
+    rebuilt = rfm(bind_roles(corrected, roles), snapshots)
     # A customer whose only purchase was voided has no new rows, but must lose the old ones.
     cleared = affected.toDF("customer_id")
     rows = rebuilt.unionByName(cleared, allowMissingColumns=True)

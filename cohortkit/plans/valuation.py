@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import DateLike, TimeLike
-from cohortkit.functions.money import crowd_total, customer_total, to_amount, to_units
+from cohortkit.functions.money import customer_total, to_amount, to_units
 from cohortkit.modeling.propensity import ModelStore, PropensityModel
 from cohortkit.operators.curves import curve_value, fit_curves
 from cohortkit.operators.features import training_table
 from cohortkit.operators.segments import DEFAULT_SEGMENT, SEGMENT_RULES, rfm_segments
 from cohortkit.operators.snapshots import Snapshots
 from cohortkit.operators.transactions import in_lookahead
-from cohortkit.operators.vintages import first_repurchases, memberships, vintage_curves
+from cohortkit.operators.vintages import dense_curves, first_repurchases, vintage_curves
 from cohortkit.plans.scoring import score_customers
 from cohortkit.plans.training import train_propensity_model
 from cohortkit.sources.scratch import materialize
@@ -132,7 +132,8 @@ def retrain_and_value(
     if store.has_model():
         log.info("Resuming with the model in %s", store.current_path())
     else:
-        train_propensity_model(training_table(transactions, training_snapshots), store, **tuning)
+        training_rows = materialize(training_table(transactions, training_snapshots))
+        train_propensity_model(training_rows, store, **tuning)
     valuation = value_segments(transactions, store.load(), snapshot, path)
 
     later = (
@@ -155,12 +156,11 @@ def fit_comeback_curves(
 
     Total spend often grows in a straight line; first orders must level off, so they fit well.
     """
-    comebacks = materialize(first_repurchases(transactions, snapshot))
-    cohorts = materialize(comebacks.join(memberships(members), "customer_id"))
-    sizes = cohorts.groupBy("segment").agg(
-        F.count("*").alias("customers"),
-        F.count("transaction_date").alias("repurchasers"),
-        to_amount(crowd_total(to_units("amount"))).alias("total_spend"),
+    weekly = materialize(first_repurchases(transactions, members, snapshot))
+    sizes = weekly.groupBy("segment").agg(
+        F.sum("customers").alias("customers"),
+        F.expr("sum(if(week_no IS NULL, 0, customers))").alias("repurchasers"),
+        to_amount(F.sum("spend_units")).alias("total_spend"),
     )
-    fits = fit_curves(materialize(vintage_curves(comebacks, cohorts, snapshot)), ["segment"])
+    fits = fit_curves(materialize(dense_curves(weekly, sizes.select("segment"))), ["segment"])
     return sizes.join(fits.select("segment", "a", "b"), "segment", "left")

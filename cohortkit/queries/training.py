@@ -13,7 +13,7 @@ from cohortkit.queries.customers import ATTRIBUTES_AS_OF_PANEL_SQL
 from cohortkit.queries.plain_sql import PAYMENTS, PURCHASES, outcomes
 from cohortkit.queries.settings import FORTNIGHTS, LATEST_SNAPSHOT, TRAINING_FORTNIGHTS
 from cohortkit.sources.retail import card_payments, purchases
-from cohortkit.sources.scratch import scratch_path
+from cohortkit.sources.scratch import materialize, scratch_path
 
 ENCODED_NAMES = {"gender": "gender_encoded", "province": "province_encoded"}
 
@@ -24,6 +24,10 @@ def _training_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return features.training_table(purchases(spark, data_dir), TRAINING_FORTNIGHTS, **options)
 
 
+def _rows_to_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_training_rows(spark, data_dir))
+
+
 def repurchase_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each card customer bought again in four weeks, with and without a minimum spend."""
     return labels.repurchase_labels(
@@ -130,7 +134,7 @@ TARGET_ENCODING_APPLY_SQL = f"""
 
 def train_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows scored by one boosted classifier that stops when validation stalls."""
-    model, scored = training.train_boosted_classifier(_training_rows(spark, data_dir))
+    model, scored = training.train_boosted_classifier(_rows_to_fit(spark, data_dir))
     return scored.selectExpr(
         *PANEL_KEY, "target", "is_validation", "score", f"{model.scorer.rounds} AS rounds"
     )
@@ -138,24 +142,24 @@ def train_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propensity_tuning_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings and validation ROC AUC of each of ten tuning trials."""
-    return training.tune_propensity_model(_training_rows(spark, data_dir)).trials
+    return training.tune_propensity_model(_rows_to_fit(spark, data_dir)).trials
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of what a freshly tuned model relies on, the largest first."""
-    tuned = training.tune_propensity_model(_training_rows(spark, data_dir))
+    tuned = training.tune_propensity_model(_rows_to_fit(spark, data_dir))
     return tuned.importances.orderBy("importance", ascending=False)
 
 
 def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with the score and band of a model tuned, judged and published on them."""
     store = ModelStore(spark, scratch_path(spark, "model"))
-    scored = training.train_propensity_model(_training_rows(spark, data_dir), store)
+    scored = training.train_propensity_model(_rows_to_fit(spark, data_dir), store)
     return scored.select(*PANEL_KEY, "target", "is_holdout", "score", "band")
 
 
 def propensity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three snapshots, each scored by a model that knew only the outcomes complete by then."""
-    rows = _training_rows(spark, data_dir)
+    rows = _rows_to_fit(spark, data_dir)
     backtest = training.backtest_propensity(rows, settings.BACKTEST_SNAPSHOTS)
     return backtest.predictions.select(*PANEL_KEY, "target", "train_rows", "score")

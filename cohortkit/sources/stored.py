@@ -74,6 +74,7 @@ class StoredTable:
     An upsert writes only the changed rows, as a layer that hides older rows with the same keys.
     The table is rewritten once such layers outweigh the rest of it. A write that carries a
     streaming `batch_id` records it in the same commit, so that a replayed batch can be recognised.
+    Keys and partitioning are stored with the table, and need not be given to open it again.
     """
 
     def __init__(
@@ -84,8 +85,12 @@ class StoredTable:
         partition_by: str | None = None,
     ):
         self.spark, self.path = spark, path
-        self.keys, self.partition_by = list(keys), partition_by
         self._log = CommitLog(spark, path)
+        stored = self._log.latest()
+        self.keys = stored.get("keys") or list(keys)
+        self.partition_by = stored.get("partition_by", partition_by)
+        if keys and list(keys) != self.keys:
+            raise ValueError(f"The table at {path} is keyed by {self.keys}, not {list(keys)}")
 
     def exists(self) -> bool:
         return self._log.latest()["version"] > 0
@@ -131,12 +136,12 @@ class StoredTable:
         rows = self._scan(state, state["layers"], partition)
         upserts = [layer for layer in state["layers"] if layer["hides"]]
         if upserts:
-            changed = self._scan(state, upserts).groupBy(*self.keys)
-            changed = changed.agg(F.max("_version").alias("_changed_in"))
+            keys, last_change = state["keys"], F.max("_version").alias("_changed_in")
+            changed = self._scan(state, upserts).groupBy(*keys).agg(last_change)
             if sum(layer["bytes"] for layer in upserts) <= MAX_BROADCAST_BYTES:
-                rows = rows.join(F.broadcast(changed), self.keys, "left")
+                rows = rows.join(F.broadcast(changed), keys, "left")
             else:
-                rows = salted_join(rows, changed, self.keys, "left")
+                rows = salted_join(rows, changed, keys, "left")
             rows = rows.where("NOT _deleted AND _version >= coalesce(_changed_in, 0)")
         return rows.select(*StructType.fromJson(state["schema"]).names)
 
@@ -170,8 +175,14 @@ class StoredTable:
         )
         added = self._write_layer(state, stamped, hides=delete is not None)
         layers = [*self._merge_small_layers(state, layers, added["hides"]), added]
-        progress = {} if batch_id is None else {"batch_id": batch_id}
-        return self._log.commit(state, schema=schema.jsonValue(), layers=layers, **progress)
+        return self._log.commit(
+            state,
+            schema=schema.jsonValue(),
+            keys=self.keys,
+            partition_by=self.partition_by,
+            layers=layers,
+            **({} if batch_id is None else {"batch_id": batch_id}),
+        )
 
     def _write_layer(self, state: dict, stamped: DataFrame, hides: bool) -> dict:
         writer = stamped.write

@@ -13,8 +13,10 @@ from tests.support import (
     assert_best_curve,
     by_key,
     curve_error,
+    data_dir,
     dirty_data_dir,
     frame,
+    run_sql,
     scanned_curve,
     small_groups,
 )
@@ -112,6 +114,42 @@ def test_franchise_fits_and_searches_match_an_exhaustive_scan(spark):
         assert mse <= scanned_curve(weeks, spend, (0, 100_000), 1e-10)[2] * 1.001 + 1e-6
 
 
+def test_franchise_forecasts_and_backtests(spark):
+    tables = data_dir("sf0.001")
+    series = franchise_series(spark, tables)
+    for name, weeks in cohorts.curve_forecast(spark, tables).toPandas().groupby("series_id"):
+        assert sorted(weeks.week_no) == list(range(series[name].week_no.max() + 57))
+        assert sorted(weeks.actual.dropna()) == sorted(series[name].cum_spend)
+    backtests = cohorts.curve_backtest(spark, tables).collect()
+    assert backtests
+    for row in backtests:
+        points = series[row.series_id]
+        is_test = points.week_no > points.week_no.max() - 8
+        known, held = points[~is_test], points[is_test]
+        assert_best_curve(known.week_no, known.cum_spend, row.a, row.b)
+        error = curve_error(held.week_no, held.cum_spend, row.a, row.b)
+        assert row.test_mse == pytest.approx(error)
+
+
+def test_market_segment_comebacks(spark):
+    first_orders = """
+        SELECT c_mktsegment AS segment,
+            (min(o_orderdate::DATE) FILTER (later) - DATE '1998-01-01') // 7 AS week,
+            first(o_totalprice ORDER BY o_orderdate, o_orderkey) FILTER (later) AS paid
+        FROM (SELECT *, o_orderdate > DATE '1998-01-01' AS later FROM orders)
+        JOIN customer ON o_custkey = c_custkey
+        GROUP BY c_custkey, c_mktsegment HAVING min(o_orderdate) < DATE '1998-01-01'"""
+    customers = run_sql(first_orders, dirty_data_dir()).to_pandas()
+    weeks = range(int(customers.week.max()) + 1)
+    found = cohorts.first_repurchase_curves(spark, dirty_data_dir()).collect()
+    assert len(found) == customers.segment.nunique()
+    for row in found:
+        cohort = customers[customers.segment == row.segment]
+        assert row[1:4] == pytest.approx((len(cohort), cohort.week.count(), cohort.paid.sum()))
+        spend = [cohort.paid[cohort.week <= week].sum() for week in weeks]
+        assert_best_curve(weeks, spend, row.a, row.b)
+
+
 def test_forecasts_cover_every_week(spark):
     series = series_of(spark, {"s": {1: 10.0, 2: None, 4: 25.0, 5: None}, "short": {1: 1.0}})
     forecast = curves.fitted_values(series, curves.fit_curves(series, KEY), KEY, horizon_weeks=2)

@@ -6,10 +6,13 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from cohortkit.operators.features import MODEL_FEATURES, training_table
 from cohortkit.plans import valuation
 from cohortkit.plans.churn_model import train_churn_model
+from cohortkit.plans.training import tune_propensity_model
 from cohortkit.queries import churn, plain_sql, scoring, settings, training
 from cohortkit.sources.retail import purchases
+from cohortkit.sources.scratch import materialize
 from tests.support import assert_best_curve, assert_same_rows, data_dir, pairwise_auc, run_sql
 
 KEY = ["customer_id", "snapshot_date", "target"]
@@ -44,6 +47,28 @@ def test_boosted_classifier(spark, tables, training_rows):
     assert loss(held.score) < loss(found.target[~found.is_validation].mean())
 
 
+def test_the_three_views_of_one_tuning_run(spark, tables, training_rows, monkeypatch):
+    rows = training_table(purchases(spark, tables), settings.TRAINING_FORTNIGHTS)
+    tuned = tune_propensity_model(materialize(rows))
+    monkeypatch.setattr("cohortkit.plans.training.tune_propensity_model", lambda _: tuned)
+
+    trials = training.propensity_tuning_trials(spark, tables).toPandas()
+    assert trials.trial_no.tolist() == list(range(10))
+    judged = tuned.rows.where("split_name = 'validation'").toPandas()
+    (best,) = trials.validation_auc[trials.is_best]
+    assert best > pairwise_auc(judged.target, -judged.recency)
+
+    importances = training.feature_importance(spark, tables).toPandas()
+    assert sorted(importances.feature) == sorted(MODEL_FEATURES)
+    assert importances.importance.is_monotonic_decreasing
+
+    found = training.train_propensity_model(spark, tables).toPandas().merge(training_rows, on=KEY)
+    assert len(found) == len(training_rows)
+    assert found.groupby(list(MODEL_FEATURES), dropna=False).score.nunique().max() == 1
+    held = found[found.is_holdout]
+    assert_no_worse_than(-held.recency, held.target, held.score)
+
+
 def test_backtest_trains_on_closed_outcomes_only(spark, tables, training_rows):
     found = training.propensity_backtest(spark, tables).toPandas().merge(training_rows, on=KEY)
     assert len(found) == training_rows.snapshot_date.isin(settings.BACKTEST_SNAPSHOTS).sum()

@@ -1,6 +1,6 @@
 from collections import Counter
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,43 +13,7 @@ from cohortkit.sources import csv_files, deliveries, scratch
 from cohortkit.sources.files import Location
 from cohortkit.sources.stored import StoredTable
 from tests.support import by_key, frame, rows_of, session_setting, small_groups
-
-HEADER = "TransactionID,CustomerID,PurchaseDate,TotalAmount"
-
-# Made up for the tests: every kind of fault that a till file can have.
-FILES = {
-    "plain.csv": [
-        f"{HEADER},ProductID,Age",
-        "1,ann,2024-01-05,10.50,00123,30",
-        "1,ann,2024-01-05,10.50,00123,30",
-        "",
-        ',"",,,,',
-        "2,bob,2024-01-05,10.50,00123",
-        '3,"bob,2024-01-05,10.50,00123,30',
-        "4,bob,2024-02-30,ten,00123,30",
-        f"{HEADER},ProductID,Age",
-        "5,bob,2024-01-05,10.50,00123,99999999999",
-    ],
-    "sub folder/a+b 100%.csv": [
-        '"TotalAmount","Remark","CustomerID","PurchaseDate","TransactionID"',
-        '"-3","Age, ""quoted"""," cy ","1500-01-06","6"',
-    ],
-    "no_amount.csv": ["TransactionID,CustomerID,PurchaseDate", "7,dee,2024-01-07"],
-    "twice.csv": [f"{HEADER},CustomerID", "8,eve,2024-01-08,1,eve"],
-    "header_only.csv": [HEADER],
-}
-ACCEPTED = Counter(
-    [("plain.csv", 1, "ann", "00123", date(2024, 1, 5), None, None, 30, None, None, 10.5)] * 2
-    + [("plain.csv", *[None] * 10)]
-    + [("sub folder/a+b 100%.csv", 6, " cy ", None, date(1500, 1, 6), *[None] * 5, -3.0)]
-)
-
-
-def land(folder: Path, files: dict[str, list[str]]) -> str:
-    for name, lines in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
-    return str(folder)
+from tests.till_files import ACCEPTED, FILES, HEADER, land
 
 
 def test_lines_are_accepted_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
@@ -136,7 +100,8 @@ def test_an_export_loses_nothing_but_empty_text(spark, tmp_path):
     csv_files.export_csv(frame(spark, rows, schema).repartition(5), path)
     csv_files.export_csv(frame(spark, [*rows, ("", None, None, "")], schema), path, replace=True)
     assert rows_of(csv_files.read_export(spark, path, schema)) == Counter([*rows, (None,) * 4])
-    written = "".join(part.read_text("utf-8") for part in Path(path).glob("*.csv"))
+    written = "".join(part.read_bytes().decode() for part in Path(path).glob("*.csv"))
+    assert all(field in written for field in ['"q""q"', '"a,b"', '"x\ry"', '"x\r\ny"'])
     assert written.startswith("a,at,amount,z\n") and ",2024-03-10 02:30:00," in written
 
 

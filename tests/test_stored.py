@@ -54,6 +54,14 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, monkeypatch, br
     assert len(table.unused_folders()) == 4
 
 
+def test_a_table_remembers_its_keys(spark, tmp_path):
+    for value in ("old", "new"):
+        StoredTable(spark, str(tmp_path), ["key"]).upsert(frame(spark, [(1, value)], ROWS))
+    assert by_key(StoredTable(spark, str(tmp_path)).read(), "key", "value") == {1: "new"}
+    with pytest.raises(ValueError, match="keyed by"):
+        StoredTable(spark, str(tmp_path), ["value"])
+
+
 def test_layers_are_merged_and_batches_remembered(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["key"])
     for batch_id in range(10):

@@ -16,7 +16,7 @@ from cohortkit.plans.maintenance import open_purchase_table
 from cohortkit.streaming import customers, monitoring, purchases
 from cohortkit.streaming.runner import watch_parquet
 from tests.support import assert_same_rows, by_key, frame, rows_of, transactions_of
-from tests.test_sources import ACCEPTED, FILES, land
+from tests.till_files import ACCEPTED, FILES, land
 
 
 def forget_last_batch(table_path: Path) -> None:
