@@ -91,6 +91,7 @@ def test_inference_does_not_move_times_into_the_session_zone(spark, tmp_path):
 
 
 def test_an_export_loses_nothing_but_empty_text(spark, tmp_path):
+    # Made up for the test: text that CSV writers and readers tend to damage.
     texts = [" a ", 'q"q', '"', '""', "a,b", "x\ny", "x\r\ny", "x\ry", "\r", "\n", "b\\", '\\"']
     texts += ["#c", "\x00z", "\ufeffb", "\t", " ", "NULL", "\U0001f6d2", "é" * 70_000, None]
     times = [datetime(2024, 3, 10, 2, 30), datetime(1, 1, 1, microsecond=120), None]
