@@ -1,13 +1,17 @@
 """Spark session setup, the settings that the library reads, and small session helpers."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import re
+import tempfile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROW_LIMIT = "spark.cohortkit.groupRowLimit"
 DEFAULT_GROUP_ROW_LIMIT = 50_000
 
@@ -34,6 +38,34 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a session that runs on a single machine may leave it unset.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value) -> Iterator[None]:
+    """Change one setting of the session for the duration of the block."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
+
+
 def group_row_limit(spark: SparkSession) -> int:
     """The size above which the rows of one key are divided among several tasks."""
     return int(spark.conf.get(GROUP_ROW_LIMIT, str(DEFAULT_GROUP_ROW_LIMIT)))

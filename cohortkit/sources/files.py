@@ -33,6 +33,10 @@ class Location:
         """The path from the file system's root, without scheme or host."""
         return self._fs.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names of this folder's entries that match a glob pattern."""
         matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
@@ -42,19 +46,25 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         stream = self._fs.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):

@@ -1,32 +1,17 @@
 """Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.session import shared_folder
 from cohortkit.sources.files import TemporaryFolder
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
-    return context.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, kept until the session or the `scratch_scope` ends."""
     folder = TemporaryFolder(spark, shared_folder(spark))
@@ -48,12 +33,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, for results that several passes will read.
 
     Parquet lets each pass read only its own columns, and makes counting the rows almost free.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortkit.functions.dates import as_datetime
-from cohortkit.session import GROUP_ROW_LIMIT
+from cohortkit.session import GROUP_ROW_LIMIT, session_setting
 from cohortkit.sources.retail import SCHEMAS
 
 TRANSACTION_SCHEMA = (
@@ -26,6 +26,8 @@ TRANSACTION_SCHEMA = (
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -118,19 +120,6 @@ def pairwise_auc(targets, scores) -> float:
     return (below + up_to).sum() / 2 / len(positives) / len(negatives)
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value):
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
-
-
 def small_groups(spark: SparkSession, limit: int = 20):
     """Make small data take the routes that are meant for hot keys and large groups."""
     return session_setting(spark, GROUP_ROW_LIMIT, limit)
