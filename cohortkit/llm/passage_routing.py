@@ -44,7 +44,7 @@ def find_routes(docs: DataFrame, window: int) -> DataFrame:
     route, and also inside that route's source stretch. A stretch spans the windows that start in
     one block of `BLOCK_WORDS`. `doc_id` must not be null.
 
-    Each task first matches its own windows and passes on a single one per hash, so a passage that
+    Each task first matches its own windows and passes on one document per hash, so a passage that
     a third of the corpus shares does not overload the bucket that it hashes to.
     """
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -53,13 +53,16 @@ def find_routes(docs: DataFrame, window: int) -> DataFrame:
 
     def match_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in sliced(batches, _TEXT_BYTES_AT_ONCE):
-            earliest, routes = _match(_windows_of(batch, window), window)
+            windows = _windows_of(batch, window)
+            earliest = _earliest(windows)
+            routes = _routes(windows, earliest, window)
             yield {**routes, "bucket": routes["doc_id"].to_numpy() % buckets}
-            yield _pack(earliest, buckets)
+            yield _pack(_unrouted(windows, earliest), buckets)
 
     def match_bucket(rows):
-        windows = (flatten(rows[name], kind)[0] for name, kind in _PACKED_AS._asdict().items())
-        _, routes = _match(_Windows(*windows), window)
+        arrays = (flatten(rows[name], kind)[0] for name, kind in _PACKED_AS._asdict().items())
+        windows = _Windows(*arrays)
+        routes = _routes(windows, _earliest(windows), window)
         return pa.concat_tables([conform(routes, schema), rows.select(schema.names).drop_null()])
 
     # A retried task must slice its rows as before, since some buckets may hold its first output.
@@ -89,16 +92,34 @@ def _pack(windows: _Windows, buckets: int) -> dict:
     return {"bucket": used, **packed}
 
 
-def _match(windows: _Windows, window: int) -> tuple[_Windows, dict]:
-    """One window per hash from the earliest document, and routes from later documents to it."""
+def _earliest(windows: _Windows) -> np.ndarray:
+    """For each window, the number of one with the same hash in the earliest document."""
     distinct, group = np.unique(windows.hashes, return_inverse=True)
     first_doc = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(first_doc, group, windows.doc_ids)
-    is_later = windows.doc_ids > first_doc[group]
+    in_first_doc = np.flatnonzero(windows.doc_ids == first_doc[group])
     earliest = np.full(len(distinct), len(group))
-    np.minimum.at(earliest, group[~is_later], np.flatnonzero(~is_later))
+    np.minimum.at(earliest, group[in_first_doc], in_first_doc)
+    return earliest[group]
 
-    later, source = windows.take(is_later), windows.take(earliest[group[is_later]])
+
+def _unrouted(windows: _Windows, earliest: np.ndarray) -> _Windows:
+    """The windows whose source, if they have one, lies in another task.
+
+    Where a document repeats a window, the outermost repeats in each block mark out its stretch.
+    """
+    kept = earliest == np.arange(len(earliest))
+    repeats = np.flatnonzero(~kept & (windows.doc_ids == windows.doc_ids[earliest]))
+    repeats = repeats[np.lexsort((windows.positions[repeats], earliest[repeats]))]
+    cell = (earliest[repeats] << 32) + windows.positions[repeats] // BLOCK_WORDS
+    kept[repeats[(np.diff(cell, prepend=-1) != 0) | (np.diff(cell, append=-1) != 0)]] = True
+    return windows.take(kept)
+
+
+def _routes(windows: _Windows, earliest: np.ndarray, window: int) -> dict:
+    """From the windows of later documents to their `earliest`, merged per pair of blocks."""
+    is_later = windows.doc_ids > windows.doc_ids[earliest]
+    later, source = windows.take(is_later), windows.take(earliest[is_later])
     keys = {
         "doc_id": later.doc_ids,
         "block": later.positions // BLOCK_WORDS,
@@ -116,5 +137,4 @@ def _match(windows: _Windows, window: int) -> tuple[_Windows, dict]:
         [(name, how) for name, (_, how) in extents.items()]
     )
     routes = {name: merged[f"{name}_{how}"] for name, (_, how) in extents.items()}
-    routes.update(doc_id=merged["doc_id"], source_id=merged["source_id"])
-    return windows.take(np.sort(earliest)), routes
+    return {"doc_id": merged["doc_id"], "source_id": merged["source_id"], **routes}
