@@ -29,12 +29,13 @@ from cohortkit.llm.words import ALPHANUMERIC, Words, hash_ranges
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 
-_GRAM_BYTES = 5
+_GRAM_BYTES = (3, 5, 7)
 _TABLE_BITS = 19
 _EMBEDDING, _HIDDEN = 4, 8
 _TABLES = ("words", "characters")
 _WINDOWS_AT_ONCE = 1024
 _LEARNING_RATE, _EMBEDDING_RATE = 0.02, 0.3
+_PRIOR_USES = 4
 _FIBONACCI = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,14 +138,17 @@ def _read_windows(weights: Weights, vectors: np.ndarray, windows: np.ndarray, tr
 
 
 def _character_grams(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of each word between its two spaces, as numbers. A short word has just one."""
-    spans = np.diff(offsets) + 1
-    counts = np.maximum(spans - _GRAM_BYTES + 1, 1)
+    """The byte n-grams of each word between its two spaces, as numbers, and their offsets by word.
+
+    Every word has at least one, as the shortest size is that of one letter and its spaces.
+    """
+    sizes = np.tile(_GRAM_BYTES, len(offsets) - 1)
+    counts = np.maximum(np.diff(offsets).repeat(len(_GRAM_BYTES)) + 2 - sizes, 0)
+    starts = expand_ranges(offsets[:-1].repeat(len(_GRAM_BYTES)), counts)
     padded = np.pad(content, (1, 8), constant_values=ord(" "))
     eight_bytes = sliding_window_view(padded, 8).view("<u8")[:, 0]
-    unwanted_bits = (64 - 8 * np.minimum(spans, _GRAM_BYTES)).astype(np.uint64)
-    grams = eight_bytes[expand_ranges(offsets[:-1], counts)] << unwanted_bits.repeat(counts)
-    return grams, offsets_of(counts)
+    grams = eight_bytes[starts] << (64 - 8 * sizes).astype(np.uint64).repeat(counts)
+    return grams, offsets_of(counts)[:: len(_GRAM_BYTES)]
 
 
 def _table_rows(values: np.ndarray) -> np.ndarray:
@@ -155,25 +159,26 @@ def _table_rows(values: np.ndarray) -> np.ndarray:
 def _initial_tables(texts: pa.Array, targets: np.ndarray) -> Weights:
     """Embeddings whose first value is how surely a feature is commoner in toxic texts.
 
-    That is the log ratio of its shares of the two classes, less two standard errors. This start
-    shows the network which few words of a long text carry its label.
+    That is the log ratio of its shares of the two classes, less two standard errors, with each word
+    counted once per text. This start shows the network which few words of a text carry its label.
     """
     size = 1 << _TABLE_BITS
-    texts_with = {table: np.zeros(2 * size) for table in _TABLES}
+    uses = {table: np.zeros(2 * size) for table in _TABLES}
     for part in text_slices(texts):
         batch = _Batch.of(texts[part])
-        present = batch.windows >= 0
-        owners = np.broadcast_to(row_numbers(batch.counts), present.shape)[present]
+        pairs = (row_numbers(batch.counts) << 32 | batch.windows)[batch.windows >= 0]
+        owners, words = np.divmod(np.unique_counts(pairs).values, 1 << 32)
         for table in _TABLES:
-            rows, sizes = batch.rows_of(table, batch.windows[present])
-            pairs, _ = np.unique(owners.repeat(sizes) * size + rows, return_counts=True)
-            cells = targets[part].astype(int)[pairs // size] * size + pairs % size
-            texts_with[table] += np.bincount(cells, minlength=2 * size)
+            rows, sizes = batch.rows_of(table, words)
+            cells = targets[part].astype(int)[owners].repeat(sizes) * size + rows
+            uses[table] += np.bincount(cells, minlength=2 * size)
 
-    tables, share = {}, targets.mean()
+    tables = {}
     for table in _TABLES:
-        clean, toxic = texts_with[table].reshape(2, size) + 4 * np.array([[1 - share], [share]])
-        log_ratio = np.log(toxic / share) - np.log(clean / (1 - share))
+        by_class = uses[table].reshape(2, size)
+        totals = by_class.sum(axis=1, keepdims=True) + 1
+        clean, toxic = by_class + _PRIOR_USES * totals / totals.sum()
+        log_ratio = np.log(toxic / totals[1]) - np.log(clean / totals[0])
         tables[table] = np.zeros((size, _EMBEDDING), np.float32)
         tables[table][:, 0] = np.maximum(log_ratio - 2 * np.sqrt(1 / toxic + 1 / clean), 0)
     return tables
