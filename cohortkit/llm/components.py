@@ -68,8 +68,9 @@ def _contract(links: DataFrame) -> DataFrame:
         return contract_stream((np.stack(batch.columns) for batch in batches), max_links)
 
     # The first contraction leaves one link per node and portion, so no node is hot in the shuffle.
-    thinned = map_batches(links.select("node", "parent"), contract, LINKS)
-    by_node = thinned.repartition("node").sortWithinPartitions("node")
+    # Its output depends on row order, so it is stored: a retry must not mix two versions of it.
+    thinned = settle(map_batches(links.select("node", "parent"), contract, LINKS))
+    by_node = thinned.repartition("node").sortWithinPartitions("node", "parent")
     return settle(map_batches(by_node, contract, LINKS).distinct())
 
 
