@@ -59,8 +59,7 @@ class SearchSpace:
     def zoom_steps(self) -> list[float]:
         return [float(self.grid[1]) / ZOOM_FACTOR ** (zoom + 1) for zoom in range(self.zooms)]
 
-    def rate_at(self, position):
-        """The rate at a position, given as an array or as a Spark column."""
+    def rate_at(self, position: np.ndarray | float) -> np.ndarray | float:
         slowest, fastest = self.rate_range
         return slowest ** (1 - position) * fastest**position
 

@@ -2,19 +2,19 @@
 
 `a` is all that a cohort will ever spend and `b` is how fast it gets there. A table of series has
 key columns, `week_no` and `cum_spend`. Null figures are skipped and repeated rows count once.
+That leaves one point a week at most, so the calendar bounds a series and no key is hot.
 """
 
 import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import ColumnOrName, array_literal, as_column, finite
-from cohortkit.operators.curve_search import ZOOM_OFFSETS, SearchSpace, SeriesBatch, best_curves
-from cohortkit.operators.skew import HotKeys, find_hot_keys, salted_join, spread_by
-from cohortkit.session import group_row_limit
+from cohortkit.functions.columns import ColumnOrName, as_column, finite
+from cohortkit.operators.curve_search import SearchSpace, SeriesBatch, best_curves
+from cohortkit.operators.skew import spread_by
 from cohortkit.sources.scratch import materialize
 
 # Bounds of the least-squares fit, the ranges of the budgeted search, and the first guess at b.
@@ -49,14 +49,8 @@ def _points(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _reported(series, keys).distinct()
 
 
-def _long_series(series: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """A series has one point a week at most, so only very late weeks can make it too long."""
-    very_late = F.col("week_no") >= group_row_limit(series.sparkSession)
-    return find_hot_keys(series.where(very_late), keys)
-
-
 def _with_points(series: DataFrame, per_series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return salted_join(_points(series, keys), per_series, keys, hot=_long_series(series, keys))
+    return _points(series, keys).join(per_series, list(keys))
 
 
 def starting_guess(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +72,7 @@ def curve_errors(series: DataFrame, parameters: DataFrame, keys: Sequence[str])
     )
 
 
-def _solve_in_tasks(series: DataFrame, keys: Sequence[str], space: SearchSpace) -> DataFrame:
+def _solve(series: DataFrame, keys: Sequence[str], space: SearchSpace) -> DataFrame:
     """One shuffle gathers each series' distinct points; whole batches are then fitted at once."""
 
     @F.arrow_udf("a double, b double, mse double")
@@ -92,7 +86,8 @@ def _solve_in_tasks(series: DataFrame, keys: Sequence[str], space: SearchSpace)
     solve_once = solve.asNondeterministic()
     timeline = F.sort_array(F.collect_set(F.struct("week_no", "cum_spend")))
     return (
-        series.groupBy(*keys)
+        _reported(series, keys)
+        .groupBy(*keys)
         .agg(timeline.alias("timeline"))
         .select(
             *keys,
@@ -104,61 +99,6 @@ def _solve_in_tasks(series: DataFrame, keys: Sequence[str], space: SearchSpace)
     )
 
 
-def _try_positions(
-    points: DataFrame, keys: Sequence[str], positions: Column, space: SearchSpace
-) -> DataFrame:
-    """Per key and position: the best `a`, its `b`, and the squared error less a constant."""
-    shape, spend = curve_value(F.lit(1.0)), F.col("cum_spend")
-    sums = (
-        points.withColumn("position", F.explode(positions))
-        .withColumn("b", space.rate_at(F.col("position")))
-        .groupBy(*keys, "position", "b")
-        .agg(F.sum(shape * shape).alias("energy"), F.sum(shape * spend).alias("overlap"))
-    )
-    lowest, highest = map(F.lit, space.a_range)
-    a = F.least(F.greatest(F.try_divide("overlap", "energy"), lowest), highest)
-    return sums.withColumns({"a": a, "error": a * (a * F.col("energy") - 2 * F.col("overlap"))})
-
-
-def _solve_by_aggregation(series: DataFrame, keys: Sequence[str], space: SearchSpace) -> DataFrame:
-    """The same search for the few series too long for a task: one aggregation per step."""
-    points = materialize(spread_by(series.distinct(), *keys, "week_no"))
-    grid = _try_positions(points, keys, array_literal(space.grid.tolist(), "double"), space)
-    per_series = Window.partitionBy(*keys)
-    lowest_nearby = F.min("error").over(per_series.orderBy("position").rowsBetween(-1, 1))
-    best = materialize(
-        grid.withColumn("is_valley", F.col("error") == lowest_nearby)
-        .where("is_valley")
-        .withColumn("valley", F.row_number().over(per_series.orderBy("error", "position")))
-        .where(F.col("valley") <= space.valleys)
-    )
-
-    winner = F.min(F.struct("error", "position", "a", "b")).alias("winner")
-    for step in space.zoom_steps:
-        nearby = [F.col("position") + offset * step for offset in (0, *ZOOM_OFFSETS)]
-        inside = F.filter(F.array(*nearby), lambda position: position.between(0.0, 1.0))
-        # At most two valleys for each of a capped number of hot series.
-        centres = F.broadcast(best.select(*keys, "valley", inside.alias("nearby")))
-        tried = _try_positions(
-            points.join(centres, list(keys)), [*keys, "valley"], F.col("nearby"), space
-        )
-        best = materialize(
-            tried.groupBy(*keys, "valley").agg(winner).select(*keys, "valley", "winner.*")
-        )
-
-    chosen = F.broadcast(best.groupBy(*keys).agg(winner).select(*keys, "winner.*"))
-    first_weeks = points.groupBy(*keys).agg(F.min("week_no").alias("first_week"))
-    return curve_errors(points, chosen, keys).join(first_weeks, list(keys))
-
-
-def _solve(series: DataFrame, keys: Sequence[str], space: SearchSpace) -> DataFrame:
-    return _long_series(series, keys).route(
-        _reported(series, keys),
-        ordinary=lambda part: _solve_in_tasks(part, keys, space),
-        hot=lambda part: _solve_by_aggregation(part, keys, space),
-    )
-
-
 def search_curves(
     series: DataFrame,
     keys: Sequence[str],
@@ -226,7 +166,7 @@ def backtest_curves(series: DataFrame, keys: Sequence[str], test_weeks: int = 8)
     is_test = F.col("week_no") > F.col("last_week") - test_weeks
     fits = fit_curves(points.where(~is_test), keys).select(*keys, "a", "b").dropna()
     return (
-        salted_join(points, fits, keys, hot=_long_series(points, keys))
+        points.join(fits, list(keys))
         .groupBy(*keys)
         .agg(
             F.count_if(~is_test).alias("train_points"),

@@ -59,12 +59,11 @@ def test_fits_of_known_shapes(spark):
     assert "unreported" not in found
 
 
-def test_series_too_long_for_a_task_get_the_same_fit(spark):
-    series = series_of(spark, {name: SHAPES[name] for name in ("gappy", "straight", "zeros")})
-    in_tasks = by_key(curves.fit_curves(series, KEY), "name", "points", "a", "b", "at_bound")
+def test_the_fit_does_not_depend_on_the_group_row_limit(spark):
+    usual = by_key(curves.fit_curves(series_of(spark, SHAPES), KEY), "name", "a", "b", "at_bound")
     with small_groups(spark, 10):
-        aggregated = by_key(curves.fit_curves(series, KEY), "name", "points", "a", "b", "at_bound")
-    assert aggregated == {name: pytest.approx(fit, rel=1e-4) for name, fit in in_tasks.items()}
+        fits = curves.fit_curves(series_of(spark, SHAPES), KEY)
+        assert by_key(fits, "name", "a", "b", "at_bound") == usual
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
