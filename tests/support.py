@@ -1,8 +1,9 @@
 """Helpers shared by the tests."""
 
 import os
+import re
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
@@ -12,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,6 +109,29 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """Collect the plan of every frame that is materialized or stored inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
+def scalable_result(query, *args) -> DataFrame:
+    """Run a query, failing if any frame on the way pairs all rows or calls Python per row."""
+    with written_plans() as plans:
+        result = query(*args)
+    steps = "".join([*plans, plan_of(result)])
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", steps)
+    return result
+
+
 def exact_total(amounts) -> float:
     return float(sum(Decimal(str(amount)) for amount in amounts if amount is not None))
 

@@ -7,7 +7,16 @@ from importlib import import_module
 import pytest
 
 from cohortkit import queries
-from tests.support import assert_matches_sql, data_dir, dirty_data_dir, plan_of, small_groups
+from cohortkit.sources.scratch import materialize
+from tests.support import (
+    assert_matches_sql,
+    data_dir,
+    dirty_data_dir,
+    plan_of,
+    scalable_result,
+    small_groups,
+    written_plans,
+)
 
 MODULES = [
     import_module(f"{queries.__name__}.{module.name}")
@@ -31,23 +40,25 @@ WITH_A_ROUTE_FOR_LARGE_GROUPS = [
     "rfm_trailing_year_scores",
     "roc_auc",
 ]
-UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, name):
     query, sql = STATED_IN_SQL[name]
-    result = query(spark, data_dir("sf0.001"))
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    result = scalable_result(query, spark, data_dir("sf0.001"))
     assert_matches_sql(result, sql, data_dir("sf0.001"))
 
 
+def test_a_cross_join_behind_a_scratch_table_is_noticed(spark):
+    with pytest.raises(AssertionError):
+        scalable_result(lambda: materialize(spark.range(2).toDF("a").crossJoin(spark.range(2))))
+
+
 @pytest.mark.parametrize("name", WITH_A_ROUTE_FOR_LARGE_GROUPS)
 def test_query_matches_its_sql_on_dirty_tables_with_large_groups(spark, name):
     query, sql = STATED_IN_SQL[name]
     with small_groups(spark, 100):
-        assert_matches_sql(query(spark, dirty_data_dir()), sql, dirty_data_dir())
+        assert_matches_sql(scalable_result(query, spark, dirty_data_dir()), sql, dirty_data_dir())
 
 
 @pytest.mark.parametrize(
@@ -70,3 +81,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, name, pushed, unread):
 def test_a_panel_is_generated_after_the_last_shuffle(spark, name):
     plan = plan_of(STATED_IN_SQL[name][0](spark, data_dir("sf0.001")))
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_a_stored_panel_is_not_shuffled_by_snapshot(spark):
+    with written_plans() as plans:
+        STATED_IN_SQL["build_training_table"][0](spark, data_dir("sf0.001"))
+    assert "Generate" in plans[-1] and "hashpartitioning(snapshot_date" not in plans[-1]

@@ -3,7 +3,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators import ranking, skew
-from tests.support import assert_same_rows, by_key, plan_of, session_setting, small_groups
+from cohortkit.session import session_setting
+from tests.support import assert_same_rows, by_key, plan_of, small_groups
 
 
 @pytest.fixture
