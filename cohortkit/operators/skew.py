@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import type_of
 from cohortkit.session import group_row_limit, shuffle_partitions
+from cohortkit.sources.scratch import materialize
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -96,6 +97,14 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how)
 
 
+def filter_by_keys(
+    facts: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The facts whose key `others` have, or with 'left_anti' lack. Few keys need no shuffle."""
+    distinct = materialize(others.select(*keys).distinct())
+    return lookup_join(facts, distinct, keys, how, distinct.count())
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` ahead of a step whose work far exceeds the size of its input.
 

@@ -8,7 +8,7 @@ from cohortkit.operators.rfm import rfm
 from cohortkit.operators.skew import salted_join
 from cohortkit.operators.snapshots import Snapshots
 from cohortkit.operators.transactions import Roles, bind_roles
-from cohortkit.sources.scratch import materialize
+from cohortkit.sources.scratch import materialize, scratch_scope
 from cohortkit.sources.stored import StoredTable
 
 
@@ -20,13 +20,16 @@ def open_purchase_table(
     return table if table.exists() else table.replace(purchases)
 
 
-def merge_corrections(table: StoredTable, corrections: DataFrame) -> StoredTable:
+def merge_corrections(
+    table: StoredTable, corrections: DataFrame, batch_id: int | None = None
+) -> StoredTable:
     """Insert, restate and void purchases in one commit. Doing it twice changes nothing.
 
-    Separate runs must come in the order of their changes; the streaming job has no such need.
+    The table remembers each purchase's last `change_id`, voids included, and ignores lower ones. So
+    corrections may be split over runs in any order.
     """
     (key,) = table.keys
-    return table.upsert(winning_changes(corrections, key), delete=F.col("is_void"))
+    return table.upsert(winning_changes(corrections, key), F.col("is_void"), batch_id, "change_id")
 
 
 def open_rfm_panel(transactions: DataFrame, path: str, snapshots: Snapshots) -> StoredTable:
@@ -35,6 +38,7 @@ def open_rfm_panel(transactions: DataFrame, path: str, snapshots: Snapshots) ->
     return panel if panel.exists() else panel.replace(rfm(transactions, snapshots))
 
 
+@scratch_scope()
 def refresh_rfm_panel(
     panel: StoredTable,
     purchases: DataFrame,

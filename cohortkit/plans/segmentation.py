@@ -14,7 +14,7 @@ from cohortkit.operators.segments import (
 )
 from cohortkit.operators.snapshots import Calendar, Snapshots, clip_spans
 from cohortkit.operators.transactions import Roles, bind_roles
-from cohortkit.sources.scratch import materialize
+from cohortkit.sources.scratch import materialize, scratch_scope
 from cohortkit.sources.stored import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ def segment_customers(
     return rfm_segments(bind_roles(source, roles), [snapshot], lookback_days)
 
 
+@scratch_scope()
 def backfill_segments(
     transactions: DataFrame,
     path: str,
@@ -37,9 +38,12 @@ def backfill_segments(
     """Add to the history at `path` those of `snapshots` that it lacks.
 
     The transactions are read and ranked once. The result is then committed about a year of
-    fortnights at a time, so a stopped run keeps its progress.
+    fortnights at a time, so a stopped run keeps its progress. A history that was built with
+    another look-back is refused.
     """
     table = SnapshotTable(transactions.sparkSession, path)
+    settings = {"lookback_days": lookback_days}
+    table.require_settings(settings)
     missing = set(Calendar(snapshots)) - set(table.snapshots())
     if not missing:
         return table
@@ -52,6 +56,7 @@ def backfill_segments(
         panel = measure_panel(clip_spans(spans, first, stop), calendar)
         named = name_segments(apply_borders(panel, borders))
         dates = calendar.dates[first:stop]
-        table.write(named.select(*PANEL_KEY, "rfm_score", "rfm_score_int", "segment"), dates)
+        rows = named.select(*PANEL_KEY, "rfm_score", "rfm_score_int", "segment")
+        table.write(rows, dates, settings)
         log.info("Stored segments from %s to %s", dates[0], dates[-1])
     return table

@@ -20,9 +20,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage in the shared folder, unless the session has its own for that."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, shared_folder(spark)).uri())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release the scratch space taken inside the block, whose results must be stored by then."""
+    """Release the scratch space taken inside a block or job, whose results are stored by then."""
     folders: list[TemporaryFolder] = []
     token = _scope.set(folders)
     try:

@@ -9,22 +9,32 @@ A table has one writer at a time.
 import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, is_dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.operators.skew import salted_join
+from cohortkit.operators.skew import filter_by_keys, lookup_join
 from cohortkit.operators.snapshots import Calendar, Snapshots
 from cohortkit.sources.files import Location
+from cohortkit.sources.scratch import materialize, scratch_scope
 
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_LAYERS = 32
 _LAYERS_BEFORE_COMPACTION = 8
+# A row that no later upsert hides. A deleted one is worth keeping only for its order.
+_STILL_COUNTS = "_version >= coalesce(_changed_in, 0) AND (NOT _deleted OR _order IS NOT NULL)"
+
+
+def as_stored(settings: Mapping | None) -> dict | None:
+    """Settings as they read back from a commit, so that the two can be compared."""
+    text = json.dumps(settings, default=lambda v: asdict(v) if is_dataclass(v) else str(v))
+    return json.loads(text)
 
 
 class CommitLog:
@@ -69,12 +79,15 @@ class CommitLog:
 
 
 class StoredTable:
-    """A table that takes appends and, if it has non-null `keys`, upserts and deletes.
+    """A table that takes appends and, if it has `keys`, upserts and deletes of non-null keys.
 
     An upsert writes only the changed rows, as a layer that hides older rows with the same keys.
-    The table is rewritten once such layers outweigh the rest of it. A write that carries a
-    streaming `batch_id` records it in the same commit, so that a replayed batch can be recognised.
-    Keys and partitioning are stored with the table, and need not be given to open it again.
+    Those keys always fit a broadcast, so a read never shuffles the table: an upsert that would
+    outgrow it folds the layers in instead, rewriting just the files that hold a changed key.
+
+    A write that carries a streaming `batch_id` records it in the same commit, so that a replayed
+    batch can be recognised. Keys and partitioning are stored with the table, and need not be given
+    to open it again.
     """
 
     def __init__(
@@ -106,56 +119,84 @@ class StoredTable:
         return self
 
     def replace(self, rows: DataFrame) -> "StoredTable":
-        self._write({**self._log.latest(), "layers": []}, rows)
-        return self
+        return self._write({**self._log.latest(), "layers": [], "is_ordered": False}, rows)
 
+    @scratch_scope()
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
-        self._write(self._log.latest(), rows, batch_id=batch_id)
-        return self
+        """Add rows, except for keys that an ordered upsert has already restated or deleted."""
+        state = self._log.latest()
+        if state.get("is_ordered"):
+            rows = filter_by_keys(rows, self._ordered_rows(state), self.keys, "left_anti")
+        return self._write(state, rows, batch_id=batch_id)
 
+    @scratch_scope()
     def upsert(
-        self, rows: DataFrame, delete: Column | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        delete: Column | None = None,
+        batch_id: int | None = None,
+        order: str | None = None,
     ) -> "StoredTable":
-        """Replace all stored rows of each key in `rows` by those for which `delete` is false."""
+        """Replace all stored rows of each key in `rows` by those for which `delete` is false.
+
+        `order` names an integer column that is remembered per key, through deletes too. A row then
+        counts only if its value is above the remembered one, so changes may come in any order.
+        """
         if not self.keys:
             raise ValueError(f"The table at {self.path} has no keys to upsert by")
-        delete = F.lit(False) if delete is None else delete
-        layers = self._write(self._log.latest(), rows, delete, batch_id)["layers"]
-        upserts = [layer["bytes"] for layer in layers if layer["hides"]]
-        everything = sum(layer["bytes"] for layer in layers)
-        if len(upserts) >= _LAYERS_BEFORE_COMPACTION and 2 * sum(upserts) > everything:
-            self.compact()
-        return self
+        state = self._log.latest()
+        if order and state.get("is_ordered"):
+            rows = materialize(rows)
+            applied = filter_by_keys(self._ordered_rows(state), rows, self.keys)
+            latest = applied.groupBy(*self.keys).agg(F.max("_order").alias("_order"))
+            is_newer = F.col("_order").isNull() | (F.col(order) > F.col("_order"))
+            rows = rows.join(latest, self.keys, "left").where(is_newer)
+        if order:
+            state["is_ordered"] = True
+        return self._write(state, rows, F.lit(False) if delete is None else delete, batch_id, order)
 
     def compact(self) -> "StoredTable":
-        return self.replace(self.read())
+        """Rewrite the whole table as one layer."""
+        state = self._log.require_latest("table")
+        self._log.commit(state, layers=[self._write_layer(state, self._current(state), False)])
+        return self
 
-    def read(self, partition: str | None = None) -> DataFrame:
-        """The current rows, or only those with one value of the `partition_by` column."""
+    def read(self, *partitions: str | int) -> DataFrame:
+        """The current rows, or only those with the given values of the `partition_by` column."""
         state = self._log.require_latest("table")
-        rows = self._scan(state, state["layers"], partition)
-        upserts = [layer for layer in state["layers"] if layer["hides"]]
-        if upserts:
-            keys, last_change = state["keys"], F.max("_version").alias("_changed_in")
-            changed = self._scan(state, upserts).groupBy(*keys).agg(last_change)
-            if sum(layer["bytes"] for layer in upserts) <= MAX_BROADCAST_BYTES:
-                rows = rows.join(F.broadcast(changed), keys, "left")
-            else:
-                rows = salted_join(rows, changed, keys, "left")
-            rows = rows.where("NOT _deleted AND _version >= coalesce(_changed_in, 0)")
+        rows = self._current(state, partitions).where("NOT _deleted")
         return rows.select(*StructType.fromJson(state["schema"]).names)
 
     def unused_folders(self) -> list[str]:
         layers = self._log.require_latest("table")["layers"]
         return self._log.folders_except(layer["folder"] for layer in layers)
 
-    def _scan(self, state: dict, layers: list[dict], partition: str | None = None) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]).add("_version", "long")
-        reader = self.spark.read.schema(schema.add("_deleted", "boolean"))
+    def _scan(self, state: dict, layers: list[dict], partitions: Sequence = ()) -> DataFrame:
+        """All rows in the live files of some layers, each with the name of its `_file`."""
+        schema = StructType.fromJson(state["schema"]).add("_version", "long").add("_order", "long")
         folders = [self._log.folder(layer["folder"]) for layer in layers]
-        if partition is not None:
-            folders = filter(Location.exists, (folder / f"part={partition}" for folder in folders))
-        return reader.parquet(*[folder.path for folder in folders], recursiveFileLookup=True)
+        if partitions:
+            parts = (folder / f"part={value}" for folder in folders for value in partitions)
+            folders = filter(Location.exists, parts)
+        reader = self.spark.read.schema(schema.add("_deleted", "boolean"))
+        rows = reader.parquet(*[folder.path for folder in folders], recursiveFileLookup=True)
+        rows = rows.withColumn("_file", F.col("_metadata.file_name"))
+        retired = ", ".join(f"'{name}'" for layer in layers for name in layer.get("retired", ()))
+        return rows.where(f"_file NOT IN ({retired})") if retired else rows
+
+    def _ordered_rows(self, state: dict) -> DataFrame:
+        return self._scan(state, state["layers"]).where(F.col("_order").isNotNull())
+
+    def _changed_keys(self, state: dict) -> DataFrame:
+        upserted = self._scan(state, [layer for layer in state["layers"] if layer["hides"]])
+        return upserted.groupBy(*state["keys"]).agg(F.max("_version").alias("_changed_in"))
+
+    def _current(self, state: dict, partitions: Sequence = ()) -> DataFrame:
+        rows = self._scan(state, state["layers"], partitions)
+        if not any(layer["hides"] for layer in state["layers"]):
+            return rows
+        changed = F.broadcast(self._changed_keys(state))
+        return rows.join(changed, state["keys"], "left").where(_STILL_COUNTS)
 
     def _write(
         self,
@@ -163,28 +204,61 @@ class StoredTable:
         rows: DataFrame,
         delete: Column | None = None,
         batch_id: int | None = None,
-    ) -> dict:
+        order: str | None = None,
+    ) -> "StoredTable":
         layers = state.get("layers", [])
-        if delete is not None and not layers:
-            rows, delete = rows.where(~delete), None
         schema = StructType.fromJson(state["schema"]) if layers else rows.schema.toNullable()
         stamped = rows.select(
             *[F.col(f"`{field.name}`").cast(field.dataType) for field in schema],
             F.lit(state["version"] + 1).cast("long").alias("_version"),
+            (F.col(order) if order else F.lit(None)).cast("long").alias("_order"),
             (F.lit(False) if delete is None else delete).alias("_deleted"),
         )
-        added = self._write_layer(state, stamped, hides=delete is not None)
-        layers = [*self._merge_small_layers(state, layers, added["hides"]), added]
-        return self._log.commit(
-            state,
-            schema=schema.jsonValue(),
-            keys=self.keys,
-            partition_by=self.partition_by,
-            layers=layers,
+        hides = delete is not None and bool(layers)
+        added = self._write_layer(state, stamped, hides)
+        state = state | {
+            "schema": schema.jsonValue(),
+            "keys": self.keys,
+            "partition_by": self.partition_by,
+            "layers": [*self._merge_small_layers(state, layers, hides), added],
             **({} if batch_id is None else {"batch_id": batch_id}),
-        )
+        }
+        if hides and self._must_fold(state):
+            state["layers"] = self._merge_small_layers(state, self._fold(state), False)
+        self._log.commit(state)
+        return self
+
+    def _must_fold(self, state: dict) -> bool:
+        """Whether the upserts make up most of the table, or their keys exceed a broadcast."""
+        upserts = [layer["bytes"] for layer in state["layers"] if layer["hides"]]
+        everything = sum(layer["bytes"] for layer in state["layers"])
+        if len(upserts) >= _LAYERS_BEFORE_COMPACTION and 2 * sum(upserts) > everything:
+            return True
+        if sum(upserts) <= MAX_BROADCAST_BYTES:
+            return False
+        key_bytes = F.sum(F.octet_length(F.to_json(F.struct(*self.keys))))
+        return (self._changed_keys(state).agg(key_bytes).first()[0] or 0) > MAX_BROADCAST_BYTES
+
+    def _fold(self, state: dict) -> list[dict]:
+        """Layers of the same content that hide nothing. Files without a changed key stay."""
+        plain = [layer for layer in state["layers"] if not layer["hides"]]
+        changed = materialize(self._changed_keys(state))
+        join = partial(lookup_join, lookup=changed, keys=self.keys, lookup_rows=changed.count())
+        holders = join(self._scan(state, plain), how="left_semi").select("_file").distinct()
+        touched = {name for (name,) in holders.collect()}
+
+        kept, rewritten = [], [layer for layer in state["layers"] if layer["hides"]]
+        for layer in plain:
+            names = {path.rpartition("/")[2] for path in self._scan(state, [layer]).inputFiles()}
+            retired = names & {*touched, *layer.get("retired", ())}
+            rewritten.append(layer | {"retired": sorted(names - touched)})
+            if retired != names:
+                kept.append(layer | {"retired": sorted(retired)})
+        rows = join(self._scan(state, rewritten), how="left").where(_STILL_COUNTS)
+        return [*kept, self._write_layer(state, rows, False)]
 
     def _write_layer(self, state: dict, stamped: DataFrame, hides: bool) -> dict:
+        stamped = stamped.drop("_file", "_changed_in")
         writer = stamped.write
         if self.partition_by:
             writer = stamped.withColumn("part", F.col(self.partition_by)).write.partitionBy("part")
@@ -213,16 +287,33 @@ class SnapshotTable:
         """The dates that are complete, including those that have no rows."""
         return sorted(map(date.fromisoformat, self._log.latest().get("snapshots", {})))
 
-    def write(self, rows: DataFrame, snapshots: Snapshots) -> "SnapshotTable":
-        """Make `rows` the whole content of the given snapshots, leaving the others as they are."""
-        state = self._log.latest()
+    def settings(self) -> dict | None:
+        """What the stored snapshots were built with."""
+        return self._log.require_latest("table").get("settings")
+
+    def require_settings(self, settings: Mapping | None, replacing: Iterable[date] = ()) -> None:
+        """Refuse settings that differ from those of the snapshots which are to stay."""
+        if set(self.snapshots()) - set(replacing) and self.settings() != as_stored(settings):
+            raise ValueError(
+                f"The table at {self.path} was built with {self.settings()}, not {settings}"
+            )
+
+    def write(
+        self, rows: DataFrame, snapshots: Snapshots, settings: Mapping | None = None
+    ) -> "SnapshotTable":
+        """Make `rows` the whole content of the given snapshots, leaving the others as they are.
+
+        The rows are not shuffled: each task writes one file for every snapshot that it holds.
+        """
+        calendar, state = Calendar(snapshots), self._log.latest()
+        self.require_settings(settings, replacing=calendar)
         name = self._log.new_folder(state)
-        # Rebalancing merges small snapshots into few files and splits large ones over many tasks.
-        balanced = rows.hint("rebalance", "snapshot_date")
-        balanced.write.partitionBy("snapshot_date").parquet(self._log.folder(name).path)
-        written = {day.isoformat(): name for day in Calendar(snapshots)}
+        rows.write.partitionBy("snapshot_date").parquet(self._log.folder(name).path)
         self._log.commit(
-            state, schema=rows.schema.jsonValue(), snapshots=state.get("snapshots", {}) | written
+            state,
+            schema=rows.schema.jsonValue(),
+            snapshots=state.get("snapshots", {}) | {day.isoformat(): name for day in calendar},
+            settings=as_stored(settings),
         )
         return self
 

@@ -1,11 +1,12 @@
 """Keeping the purchase tables current: files as they land, and corrections as they are issued."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortkit.operators.corrections import winning_changes
 from cohortkit.operators.transactions import Roles
 from cohortkit.plans.ingestion import LoadedPurchases
+from cohortkit.plans.maintenance import merge_corrections
 from cohortkit.sources.deliveries import TILL_ROLES, read_lines
 from cohortkit.sources.stored import StoredTable
 from cohortkit.streaming.runner import LiveTable, start, watch_options
@@ -37,12 +38,8 @@ def apply_corrections(
 ) -> LiveTable:
     """Apply a stream of corrections to a stored purchase table, in whatever order they arrive.
 
-    The stream's state remembers each transaction's last change, so an older change that arrives
-    after a void cannot bring the purchase back.
+    The table remembers each transaction's last change, so an older change that arrives after a
+    void cannot bring the purchase back, and the stream itself needs no state.
     """
-    (key,) = table.keys
-
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        table.upsert(changes, delete=F.col("is_void"), batch_id=batch_id)
-
-    return LiveTable(start(winning_changes(corrections, key), table, merge, interval), table.read)
+    merge = partial(merge_corrections, table)
+    return LiveTable(start(corrections, table, merge, interval), table.read)
