@@ -9,7 +9,14 @@ from pyspark.sql.types import StructType
 from cohortkit.functions.parsing import parse_time
 from cohortkit.operators.attributes import ATTRIBUTES, latest_attributes
 from cohortkit.operators.transactions import Roles, bind_roles
-from cohortkit.sources.deliveries import TILL_ROLES, parse_files, purchase_schema, read_lines
+from cohortkit.sources.deliveries import (
+    SOURCE,
+    TILL_ROLES,
+    parse_files,
+    purchase_schema,
+    read_lines,
+)
+from cohortkit.sources.scratch import scratch_scope
 from cohortkit.sources.stored import StoredTable
 
 PROFILE_TIME_FORMAT = "MM-dd-yyyy HH:mm:ss"
@@ -22,20 +29,20 @@ class LoadedPurchases:
     """
 
     def __init__(self, spark: SparkSession, path: str, roles: Roles = TILL_ROLES):
-        self.table = StoredTable(spark, path, keys=["file_name"], partition_by="status")
+        self.table = StoredTable(spark, path, keys=[SOURCE], partition_by="status")
         self._schema = purchase_schema(roles)
 
     def ensure(self) -> "LoadedPurchases":
         """Create the table without rows unless it exists."""
         fields = ", ".join(f"{field.name} {field.data_type}" for field in self._schema)
         columns = f"file_name string, {fields}, raw_line string, reason string, status string"
-        self.table.ensure(StructType.fromDDL(columns))
+        self.table.ensure(StructType.fromDDL(f"{SOURCE} string, {columns}"))
         return self
 
-    def sort_lines(self, lines: DataFrame) -> DataFrame:
+    def sort_lines(self, lines: DataFrame, skip: DataFrame | None = None) -> DataFrame:
         """Parse lines into rows for `table`. Only a rejected line keeps its raw text."""
         rejected = F.col("reason").isNotNull()
-        return parse_files(lines, self._schema).withColumns(
+        return parse_files(lines, self._schema, skip).withColumns(
             {
                 "status": F.when(rejected, "quarantined").otherwise("accepted"),
                 "raw_line": F.when(rejected, F.col("raw_line")),
@@ -43,7 +50,7 @@ class LoadedPurchases:
         )
 
     def accepted(self) -> DataFrame:
-        return self.table.read("accepted").drop("raw_line", "reason", "status")
+        return self.table.read("accepted").drop(SOURCE, "raw_line", "reason", "status")
 
     def transactions(self) -> DataFrame:
         """The accepted purchases with their roles bound, ready for any operator."""
@@ -53,15 +60,25 @@ class LoadedPurchases:
         return self.table.read("quarantined").select("file_name", "raw_line", "reason")
 
 
+@scratch_scope()
 def ingest_purchase_files(
-    spark: SparkSession, path: str, table_path: str, roles: Roles = TILL_ROLES
+    spark: SparkSession,
+    path: str,
+    table_path: str,
+    roles: Roles = TILL_ROLES,
+    only_new: bool = False,
 ) -> LoadedPurchases:
     """Load the CSV files at `path`, whose role columns have the header names in `roles`.
 
-    Loading a file again replaces its earlier rows, so a rerun adds no second copy.
+    A file is known by its full path. Loading it again replaces its earlier rows, or with `only_new`
+    leaves them as they are, so a rerun adds no second copy.
     """
     loaded = LoadedPurchases(spark, table_path, roles)
-    loaded.table.upsert(loaded.sort_lines(read_lines(spark, path)))
+    lines = read_lines(spark, path)
+    if only_new and loaded.table.exists():
+        loaded.table.append(loaded.sort_lines(lines, skip=loaded.table.read()))
+    else:
+        loaded.table.upsert(loaded.sort_lines(lines))
     return loaded
 
 

@@ -5,7 +5,7 @@ For files whose headers differ or whose lines may be broken, see `deliveries`.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from cohortkit.operators.transactions import Roles, bind_roles
 from cohortkit.sources.files import Location
@@ -22,11 +22,12 @@ def read_csv(
 ) -> DataFrame:
     """Read a file or folder, failing on any malformed line. Types are inferred without `schema`.
 
-    Further `options` go to Spark's reader, such as `multiLine=True` for quoted line breaks.
+    Further `options` go to Spark's reader. Quoted fields may hold line breaks, so each file is read
+    by one task; `multiLine=False` promises that none does, and lets large files be split.
     """
     Location(spark, path).require("CSV input")
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).options(**options)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=True)
+    return reader.options(**options).csv(path, schema=schema, inferSchema=schema is None)
 
 
 def load_transactions(
@@ -35,12 +36,14 @@ def load_transactions(
     """Read CSV files and bind their role columns, ready for any operator.
 
     Without a `schema` the types are inferred in an extra pass. The date is then kept as text and
-    parsed strictly, since inference would accept other formats and apply the session's zone.
+    parsed strictly, since inference would accept other formats and apply the session's zone. The
+    customer id is kept as text too, or `007` and `7` would become one customer.
     """
     if schema is None:
-        date = StructField(roles.transaction_date, StringType())
-        inferred = read_csv(spark, path, **options).schema
-        schema = StructType([date if field.name == date.name else field for field in inferred])
+        as_text = {roles.transaction_date.lower(), roles.customer_id.lower()}
+        schema = StructType()
+        for field in read_csv(spark, path, **options).schema:
+            schema.add(field.name, "string" if field.name.lower() in as_text else field.dataType)
     return bind_roles(read_csv(spark, path, schema, **options), roles)
 
 
@@ -72,4 +75,4 @@ def export_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what `export_csv` wrote."""
-    return read_csv(spark, path, schema, multiLine=True, lineSep="\n")
+    return read_csv(spark, path, schema, lineSep="\n")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions import parsing
-from cohortkit.operators.skew import lookup_join
+from cohortkit.operators.skew import filter_by_keys, lookup_join
 from cohortkit.operators.transactions import Roles
 from cohortkit.sources.files import Location
 from cohortkit.sources.scratch import materialize
@@ -25,7 +25,11 @@ FAULTS = ("bad_header", "bad_shape", "bad_date", "bad_number")
 # The header names that tills normally use for the four roles.
 TILL_ROLES = Roles("CustomerID", "TransactionID", "PurchaseDate", "TotalAmount")
 
+# A file's full address, which identifies it whichever folder it was loaded through.
+SOURCE = "source_uri"
+
 _REPEATS_PER_BATCH = 10_000
+_BYTES_PER_NARROW_ROW = 100
 
 
 @dataclass(frozen=True)
@@ -98,23 +102,26 @@ def _file_name() -> Column:
 
 
 def _find_headers(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
-    """Each file's name and `header`, and how many times the header `repeats` further down.
+    """Each file's identity, name and `header`. One line per file passes through the shuffle.
 
-    Only lines that name a known column are kept through the shuffle. A first line that names none
-    is not a header, so it is set aside with the rest of its file.
+    A first line that names no known column is not a header, so it is set aside with the rest.
     """
-    line, file = F.col("raw_line"), ["folder", "uri"]
+    line = F.col("first_line")
     names_a_column = reduce(or_, (line.contains(field.header) for field in schema))
-    candidates = (
-        lines.withColumn("row", F.monotonically_increasing_id())
-        .groupBy(*file, "block_start", F.when(names_a_column, line).alias("header"))
-        .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-        .repartition("uri")
-        .groupBy(*file, "header")
-        .agg(F.min(F.struct("block_start", "row")).alias("place"), F.sum("copies").alias("copies"))
+    source = F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias(SOURCE)
+    return (
+        lines.where(F.col("block_start") == 0)
+        .withColumn("row", F.monotonically_increasing_id())
+        .groupBy("folder", "uri")
+        .agg(F.min_by("raw_line", "row").alias("first_line"))
+        .select("uri", source, _file_name(), F.when(names_a_column, line).alias("header"))
     )
-    first = F.min_by(F.struct("header", (F.col("copies") - 1).alias("repeats")), "place")
-    return candidates.groupBy(*file).agg(first.alias("top")).select("uri", _file_name(), "top.*")
+
+
+def _join_headers(lines: DataFrame, headers: DataFrame, key: str) -> DataFrame:
+    """A header is free text, so a long one counts as several rows towards the broadcast limit."""
+    weight = 1 + F.coalesce(F.octet_length("header"), F.lit(0)) / _BYTES_PER_NARROW_ROW
+    return lookup_join(lines, headers, [key], "inner", headers.agg(F.sum(weight)).first()[0] or 0)
 
 
 def _with_layout(headers: DataFrame, schema: Sequence[Field]) -> DataFrame:
@@ -133,7 +140,7 @@ def _with_layout(headers: DataFrame, schema: Sequence[Field]) -> DataFrame:
     return materialize(headers.withColumn("names", names).withColumns(layout).drop("names"))
 
 
-def _parse(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
+def _parse(lines: DataFrame, schema: Sequence[Field], *file_columns: str) -> DataFrame:
     """Typed values and the first fault, as `reason`, of lines that carry their file's layout."""
     texts = {field.name: f"_{field.name}_text" for field in schema}
     split = lines.withColumn("fields", parsing.split_csv_record(F.col("raw_line")))
@@ -158,7 +165,7 @@ def _parse(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
         .when(any_malformed("date"), "bad_date")
         .when(any_malformed("int", "bigint", "double"), "bad_number")
     )
-    return typed.select("file_name", *texts, "raw_line", reason.alias("reason"))
+    return typed.select(*file_columns, *texts, "raw_line", reason.alias("reason"))
 
 
 def _repeated_headers(headers: DataFrame) -> DataFrame:
@@ -166,23 +173,32 @@ def _repeated_headers(headers: DataFrame) -> DataFrame:
     batches = f"explode(sequence(0L, repeats - 1, {_REPEATS_PER_BATCH}L))"
     copies = f"explode(array_repeat(header, int(least(repeats - done, {_REPEATS_PER_BATCH}))))"
     return (
-        headers.where("header IS NOT NULL AND repeats > 0")
+        headers.where("repeats > 0")
         .selectExpr("*", f"{batches} AS done")
         .selectExpr(*headers.columns, f"{copies} AS raw_line")
     )
 
 
-def parse_files(lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
+def parse_files(
+    lines: DataFrame, schema: Sequence[Field], skip: DataFrame | None = None
+) -> DataFrame:
     """One row per non-empty data line from `read_lines`, with a null `reason` if it is sound.
 
-    One scan finds the headers and a second parses the lines where they lie, without a shuffle.
+    The headers are found first, and the lines are then parsed where they lie, without a shuffle.
+    Files whose `SOURCE` is in `skip` give no rows.
     """
-    headers = _with_layout(_find_headers(lines, schema), schema)
+    headers = _find_headers(lines, schema)
+    if skip is not None:
+        headers = filter_by_keys(headers, skip, [SOURCE], "left_anti")
+    headers = _with_layout(headers, schema)
     filled = lines.where(F.col("raw_line") != "").select("uri", "raw_line")
-    joined = lookup_join(filled, headers, ["uri"], "inner", headers.count())
+    joined = _join_headers(filled, headers, "uri")
     # Lines have no numbers, so every copy of the header is dropped and all but one are put back.
-    data = joined.where(~F.col("raw_line").eqNullSafe(F.col("header")))
-    return _parse(data.unionByName(_repeated_headers(headers)), schema)
+    is_header = F.col("raw_line").eqNullSafe(F.col("header"))
+    copies = joined.where(is_header).groupBy(*headers.columns)
+    repeats = copies.agg((F.count("*") - 1).alias("repeats"))
+    data = joined.where(~is_header).unionByName(_repeated_headers(repeats).drop("repeats"))
+    return _parse(data, schema, SOURCE, "file_name")
 
 
 def audit_lines(numbered_lines: DataFrame, schema: Sequence[Field]) -> DataFrame:
@@ -193,7 +209,7 @@ def audit_lines(numbered_lines: DataFrame, schema: Sequence[Field]) -> DataFrame
     first_lines = numbered_lines.where(F.col("line_no") == 1)
     headers = _with_layout(first_lines.selectExpr("file_name", "raw_line AS header"), schema)
     data = numbered_lines.where((F.col("line_no") > 1) & (F.col("raw_line") != ""))
-    parsed = _parse(lookup_join(data, headers, ["file_name"], "inner", headers.count()), schema)
+    parsed = _parse(_join_headers(data, headers, "file_name"), schema, "file_name")
     counts = parsed.groupBy("file_name", "reason").count().groupBy("file_name")
 
     def lines_with(reason: str | None) -> Column:

@@ -9,10 +9,11 @@ import pytest
 from cohortkit.operators import skew
 from cohortkit.operators.transactions import Roles
 from cohortkit.plans import ingestion
+from cohortkit.session import session_setting, shared_folder
 from cohortkit.sources import csv_files, deliveries, scratch
 from cohortkit.sources.files import Location
 from cohortkit.sources.stored import StoredTable
-from tests.support import by_key, frame, rows_of, session_setting, small_groups
+from tests.support import by_key, frame, rows_of, small_groups
 from tests.till_files import ACCEPTED, FILES, HEADER, land
 
 
@@ -30,6 +31,15 @@ def test_lines_are_accepted_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_p
     )
 
 
+def test_a_file_is_known_by_its_full_path(spark, tmp_path):
+    files = {f"{month}/till.csv": [HEADER, f"1,{month},2024-01-05,1"] for month in ("jan", "feb")}
+    landing = land(tmp_path / "landing", files)
+    for part in ("/jan", "/feb/", "", "/jan/till.csv"):
+        loaded = ingestion.ingest_purchase_files(spark, landing + part, f"{tmp_path}/table")
+        expected = {("jan",): 1} if part == "/jan" else {("jan",): 1, ("feb",): 1}
+        assert rows_of(loaded.accepted().select("customer_id")) == expected
+
+
 def test_a_file_without_a_header_is_set_aside_whole(spark, tmp_path):
     lines = ["1,ann,2024-01-05,10.50", "2,bob,2024-01-06,11.50"]
     files = {"bare.csv": lines, "marked.csv": [f"\ufeff{HEADER}", lines[0]]}
@@ -83,11 +93,11 @@ def test_well_formed_csv_loads_with_inferred_types(spark, tmp_path):
     assert tuple(row) == (1, 'a "b"', datetime(2024, 3, 10, 2, 30), 2.5, 40)
 
 
-def test_inference_does_not_move_times_into_the_session_zone(spark, tmp_path):
+def test_inference_changes_neither_customer_ids_nor_times(spark, tmp_path):
     path = land(tmp_path, {"t.csv": [HEADER, "1,007,2024-03-10 02:30:00,2.5"]})
     roles = replace(deliveries.TILL_ROLES, date_format="yyyy-MM-dd HH:mm:ss")
     (row,) = csv_files.load_transactions(spark, path, roles).collect()
-    assert row.transaction_date == datetime(2024, 3, 10, 2, 30)
+    assert (row.customer_id, row.transaction_date) == ("007", datetime(2024, 3, 10, 2, 30))
 
 
 def test_an_export_loses_nothing_but_empty_text(spark, tmp_path):
@@ -128,7 +138,7 @@ def test_profiles_are_ordered_by_time_and_unreadable_ones_set_aside(spark, tmp_p
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file, *_) = scratch.materialize(spark.range(1)).inputFiles()
-    assert scratch.shared_folder(spark).removeprefix("file:") in file
+    assert shared_folder(spark).removeprefix("file:") in file
 
 
 def test_a_scope_releases_only_the_scratch_space_taken_inside_it(spark):
@@ -141,4 +151,4 @@ def test_a_scope_releases_only_the_scratch_space_taken_inside_it(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
