@@ -2,21 +2,35 @@
 
 Amounts are doubles that stand for decimals with at most four places. A sum of doubles depends on
 row order, which would let two runs rank tied customers differently. Amounts are therefore added
-as whole ten-thousandths ("units"), which is exact and about twice as fast as a decimal column.
-One customer's total may reach 9e14, and a total over many customers 9e18.
+as whole ten-thousandths ("units") in Spark's widest decimal type.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import ColumnOrName, as_column, finite, whole_quotient
+from cohortkit.functions.columns import ColumnOrName, as_column
 
-UNITS_PER_AMOUNT = 10_000.0
+UNITS_PER_AMOUNT = 10_000
+
+_UNITS = "decimal(38,0)"
+# Below this, scaling a double finds its units without the slow detour through decimal digits.
+_SCALES_EXACTLY_BELOW = 1e11
+_TOO_LARGE = 1e28
 
 
 def to_units(amount: ColumnOrName) -> Column:
-    """Whole ten-thousandths. An amount that is not finite counts as missing."""
-    return F.rint(finite(as_column(amount)) * UNITS_PER_AMOUNT).cast("long")
+    """Whole ten-thousandths. A value that no decimal can hold (NaN, or from 1e28) is missing."""
+    amount = as_column(amount)
+    scaled = F.rint(amount * UNITS_PER_AMOUNT).cast("long")
+    by_digits = amount.try_cast("decimal(32,4)") * UNITS_PER_AMOUNT
+    is_ordinary = F.abs(amount) < _SCALES_EXACTLY_BELOW
+    return F.when(is_ordinary, scaled.cast(_UNITS)).otherwise(by_digits.cast(_UNITS))
+
+
+def approximate_units(amount: ColumnOrName) -> Column:
+    """`to_units` as a double, which is cheaper to sort and serves for everything but totals."""
+    amount = as_column(amount)
+    return F.when(F.abs(amount) < _TOO_LARGE, F.rint(amount * UNITS_PER_AMOUNT) + 0.0)
 
 
 def to_amount(units: ColumnOrName) -> Column:
@@ -24,21 +38,11 @@ def to_amount(units: ColumnOrName) -> Column:
     return as_column(units).cast("double") / UNITS_PER_AMOUNT
 
 
-def customer_total(units: ColumnOrName) -> Column:
-    """Aggregate: one customer's units, 0 if there are none."""
+def total_units(units: ColumnOrName) -> Column:
+    """Aggregate: the exact sum, 0 if there is nothing to add."""
     return F.coalesce(F.sum(units), F.lit(0))
 
 
-def crowd_total(units: ColumnOrName) -> Column:
-    """Aggregate: the units of any number of customers as a decimal, 0 if there are none.
-
-    Whole amounts and fractions are added apart, so the work per row stays in plain integers.
-    """
-    units, base = as_column(units), int(UNITS_PER_AMOUNT)
-    wholes = F.sum(whole_quotient(units, base)).cast("decimal(20,0)")
-    return F.coalesce(wholes * base + F.sum(units % base), F.lit(0))
-
-
 def mean_amount(units: ColumnOrName, count: ColumnOrName) -> Column:
     """A total divided by a count with a single rounding; null for a count of 0."""
-    return F.try_divide(as_column(units).cast("double"), as_column(count) * UNITS_PER_AMOUNT)
+    return F.try_divide(as_column(units).cast("double"), as_column(count) * float(UNITS_PER_AMOUNT))

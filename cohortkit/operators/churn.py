@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import count_below
 from cohortkit.functions.dates import TimeLike, as_datetime, elapsed_days, floor_day, moment
-from cohortkit.functions.money import customer_total, mean_amount, to_amount, to_units
+from cohortkit.functions.money import (
+    approximate_units,
+    mean_amount,
+    to_amount,
+    to_units,
+    total_units,
+)
 from cohortkit.operators.ranking import middle_positions, order_statistics, with_ranges
 from cohortkit.operators.skew import find_hot_keys, spread_by
 from cohortkit.operators.transactions import is_usable, resolve_cutoff, up_to_cutoff
@@ -94,18 +100,22 @@ def daily_activity(transactions: DataFrame, *split_by: Column) -> DataFrame:
 
 def with_gaps(days: DataFrame) -> DataFrame:
     """Add to `daily_activity` the `gap` in whole days since the customer's previous day."""
-    previous = F.lag("last").over(Window.partitionBy("customer_id").orderBy("first"))
+    previous = F.lag("last").over(Window.partitionBy("customer_id").orderBy("first", "last"))
     gap = elapsed_days(previous, "first").cast("long")
     return spread_by(days, "customer_id").withColumn("gap", F.coalesce(gap, F.lit(0)))
 
 
-def gap_statistics() -> list[Column]:
-    """Aggregates over `with_gaps`. Gaps within a day are 0, so they only add to the count."""
-    gaps = F.nullif(F.sum("rows") - 1, F.lit(0)).cast("double")
-    total, squares = F.sum("gap"), F.sum(F.col("gap") * F.col("gap"))
+def gap_totals() -> list[Column]:
+    """Aggregates over `with_gaps`: the sum of the gaps, the sum of their squares, the longest."""
+    return [F.sum("gap"), F.sum(F.col("gap") * F.col("gap")), F.max("gap")]
+
+
+def gap_statistics(rows: Column, total: Column, squares: Column, longest: Column) -> list[Column]:
+    """From a row count and `gap_totals`. Gaps within a day are 0, so they only add to the count."""
+    gaps = F.nullif(rows - 1, F.lit(0)).cast("double")
     return [
         (total / gaps).alias("avg_gap_days"),
-        F.when(gaps.isNotNull(), F.max("gap")).cast("int").alias("max_gap_days"),
+        F.when(gaps.isNotNull(), longest).cast("int").alias("max_gap_days"),
         (F.sqrt(gaps * squares - total * total) / gaps).alias("std_gap_days"),
     ]
 
@@ -130,7 +140,7 @@ def _timing(rows: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
         .groupBy(*KEY)
         .agg(
             *_lifetime(F.min("first"), F.max("last"), F.sum("rows")),
-            *gap_statistics(),
+            *gap_statistics(F.sum("rows"), *gap_totals()),
             F.array(*weekday_rows).alias("by_weekday"),
         )
     )
@@ -145,13 +155,14 @@ def _timing(rows: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
 
 
 def _amounts(rows: DataFrame) -> DataFrame:
-    return rows.select("customer_id", "transaction_date", to_units("amount").alias("units"))
+    units = approximate_units("amount").alias("units")
+    return rows.select("customer_id", "transaction_date", "amount", units)
 
 
 def _spend_statistics(origin: Column) -> list[Column]:
     """Every spend feature but the median. Moments are taken around `origin`, for accuracy."""
-    count, total = F.count("units").cast("double"), customer_total("units")
-    shifted = (F.col("units") - origin).cast("double")
+    count, total = F.count("units").cast("double"), total_units(to_units("amount"))
+    shifted = F.col("units") - origin
     constant = F.min("units") == F.max("units")
     mean = mean_amount(total, count)
     deviation = F.when(constant, 0.0).otherwise(to_amount(F.stddev_pop(shifted)))
@@ -173,18 +184,19 @@ def _recent_statistics(recent_days: Sequence[int]) -> list[Column]:
 
     def spend_and_rows(days: int) -> tuple[Column, Column]:
         is_recent = F.expr(f"transaction_date >= cutoff - INTERVAL {int(days)} DAY")
-        return customer_total(F.when(is_recent, F.col("units"))), F.count_if(is_recent)
+        return total_units(F.when(is_recent, to_units("amount"))), F.count_if(is_recent)
 
     def change(recent: Column, overall: Column) -> Column:
         older = overall - recent
-        return F.try_divide(recent - older, older)
+        return F.try_divide((recent - older).cast("double"), older.cast("double"))
 
     values = []
     for days in dict.fromkeys(recent_days):
         spend_units, row_count = spend_and_rows(days)
         values += [to_amount(spend_units), row_count]
     spend_units, row_count = spend_and_rows(CHANGE_DAYS)
-    values += [change(spend_units, customer_total("units")), change(row_count, F.count("*"))]
+    all_units = total_units(to_units("amount"))
+    values += [change(spend_units, all_units), change(row_count, F.count("*"))]
     return [value.alias(name) for name, value in zip(_recent_names(recent_days), values)]
 
 
@@ -209,7 +221,7 @@ def _hot_spend(
     amounts: DataFrame, cutoffs: Sequence[datetime], also: Sequence[Column]
 ) -> DataFrame:
     """The same for hot customers, from partial aggregates and a distributed median search."""
-    known = _at_cutoffs(amounts, cutoffs, "transaction_date")
+    known = _at_cutoffs(materialize(amounts), cutoffs, "transaction_date")
     counts = materialize(known.where(F.col("units").isNotNull()).groupBy(*KEY, "units").count())
     ranged = with_ranges(counts, [*KEY, "units"], counts.count())
     middles = order_statistics(ranged, KEY, ["units"], middle_positions, weight="count")

@@ -80,15 +80,16 @@ def attach_outcomes(
 ) -> DataFrame:
     """Add the actual outcome to rows that have a `customer_id` and a `snapshot_date`.
 
-    With `prior_spend`, `monetary` is added too: the customer's spend before the snapshot. The
-    transactions are reduced to spans first, so a hot customer reaches the join as a few rows.
+    With `prior_spend`, `monetary` is added too: the customer's spend before the snapshot. So are
+    both amounts in exact units, for reports. The transactions are reduced to spans first, so a hot
+    customer reaches the join as a few rows.
     """
     calendar = calendar_of(predictions)
     tallies = [outcome_tally(calendar, horizon_days)]
     added = [*OUTCOMES]
     if prior_spend:
-        tallies.append(Tally(history(calendar), sums={"prior_units": to_units("amount")}))
-        added.append(to_amount("prior_units").alias("monetary"))
+        tallies.append(Tally(history(calendar), sums={"monetary_units": to_units("amount")}))
+        added += [to_amount("monetary_units").alias("monetary"), "monetary_units", "later_units"]
 
     spans = customer_spans(transactions, calendar, *tallies)
     spans = spans.withColumnRenamed("customer_id", "_buyer")

@@ -23,8 +23,8 @@ from cohortkit.operators.ranking import (
     with_ranges,
 )
 from cohortkit.operators.rfm import MEASURES, PANEL_KEY, measure_panel, rfm_spans
-from cohortkit.operators.skew import spread_by
 from cohortkit.operators.snapshots import Calendar, Snapshots, count_per_slot, each_slot
+from cohortkit.session import shuffle_partitions
 from cohortkit.sources.scratch import materialize
 
 SCORES = ("r_score", "f_score", "m_score")
@@ -41,6 +41,7 @@ SEGMENT_RULES = {
 DEFAULT_SEGMENT = "Others"
 
 _QUINTILES = 5
+_LEAST_SPANS_PER_TASK = 20_000
 
 
 def _sort_values() -> list[Column]:
@@ -98,7 +99,10 @@ def quintile_borders(spans: DataFrame) -> DataFrame:
         for index, name in enumerate(names)
         for field in order
     ]
-    return borders.groupBy("slot").agg(in_order.alias("borders")).selectExpr("slot", *columns)
+    wide = borders.groupBy("slot").agg(in_order.alias("borders")).selectExpr("slot", *columns)
+    # Stacking made decimals of days and counts, which every row of the panel is compared with.
+    counted = [f"{name}_value" for name in names if not name.startswith("monetary")]
+    return wide.withColumns({name: F.col(name).cast("long") for name in counted})
 
 
 def _scores(quintiles: list[Column]) -> dict[str, Column]:
@@ -135,7 +139,11 @@ def scored_panel(spans: DataFrame, calendar: Calendar) -> DataFrame:
     time needs no shuffle of it.
     """
     spans = materialize(spans)
-    spread = spans if len(calendar) == 1 else spread_by(spans, "customer_id")
+    spread = spans
+    if len(calendar) > 1:
+        # Each task writes a file per snapshot if the panel is stored, so few spans get few tasks.
+        tasks = spans.count() // _LEAST_SPANS_PER_TASK + 1, shuffle_partitions(spans.sparkSession)
+        spread = spans.repartition(min(tasks), "customer_id")
     return apply_borders(measure_panel(spread, calendar), quintile_borders(spans))
 
 

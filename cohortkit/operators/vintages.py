@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import whole_quotient
 from cohortkit.functions.dates import TimeLike, ceil_day, elapsed_weeks, floor_day, moment
-from cohortkit.functions.money import crowd_total, customer_total, mean_amount, to_amount, to_units
+from cohortkit.functions.money import mean_amount, to_amount, to_units, total_units
 from cohortkit.operators.skew import salted_join
-from cohortkit.operators.snapshots import Calendar, Snapshots
+from cohortkit.operators.snapshots import Calendar, Snapshots, to_panel
 from cohortkit.operators.transactions import in_lookahead, in_lookback, is_usable
 from cohortkit.session import small_frame
 from cohortkit.sources.scratch import materialize
@@ -39,23 +39,29 @@ def cohort_transactions(
     return salted_join(later, memberships(members), ["customer_id"])
 
 
-def weekly_totals(transactions: DataFrame, members: DataFrame, snapshot: TimeLike) -> DataFrame:
-    """`purchase_rows` and exact `spend_units` for every segment and week that has any.
-
-    Transactions are totalled per customer and week before the join, which removes any skew.
-    """
-    per_customer = (
+def customer_weeks(transactions: DataFrame, snapshot: TimeLike) -> DataFrame:
+    """Each customer's `rows` and `units` per week after the snapshot, which is free of skew."""
+    return (
         _later_transactions(transactions, snapshot)
         .groupBy("customer_id", "week_no")
-        .agg(F.count("*").alias("rows"), customer_total(to_units("amount")).alias("units"))
+        .agg(F.count("*").alias("rows"), total_units(to_units("amount")).alias("units"))
     )
+
+
+def segment_weeks(weeks: DataFrame, distinct_members: DataFrame) -> DataFrame:
+    """`customer_weeks` added up per segment."""
     return (
-        per_customer.join(memberships(members), "customer_id")
+        weeks.join(distinct_members, "customer_id")
         .groupBy("segment", "week_no")
-        .agg(F.sum("rows").alias("purchase_rows"), crowd_total("units").alias("spend_units"))
+        .agg(F.sum("rows").alias("purchase_rows"), total_units("units").alias("spend_units"))
     )
 
 
+def weekly_totals(transactions: DataFrame, members: DataFrame, snapshot: TimeLike) -> DataFrame:
+    """`purchase_rows` and exact `spend_units` for every segment and week that has any."""
+    return segment_weeks(customer_weeks(transactions, snapshot), memberships(members))
+
+
 def weekly_spend(totals: DataFrame) -> DataFrame:
     """`weekly_totals` with the units turned into `spend`."""
     return totals.withColumn("spend", to_amount("spend_units")).drop("spend_units")
@@ -97,16 +103,19 @@ def vintage_curves(
     snapshot: TimeLike,
     segments: Sequence[str] | None = None,
     gap_fill: str = "carry",
+    is_distinct: bool = False,
 ) -> DataFrame:
     """Weekly and cumulative spend of each segment after the snapshot, with no week missing.
 
     Every segment of `members` gets a curve; name `segments` to include empty ones as well.
+    `is_distinct` promises members without repeats or nulls, which saves a shuffle of them.
     """
     if segments is None:
         names = members.select("segment").dropna().distinct()
     else:
         names = small_frame(transactions.sparkSession, list(zip(segments)), "segment string")
-    totals = materialize(weekly_totals(transactions, members, snapshot))
+    members = members if is_distinct else memberships(members)
+    totals = materialize(segment_weeks(customer_weeks(transactions, snapshot), members))
     return dense_curves(totals, names, gap_fill)
 
 
@@ -120,28 +129,38 @@ def rolling_vintages(
 ) -> DataFrame:
     """A spend curve of fixed length for every segment at each of the snapshots.
 
-    `history` has one `segment` per customer and `snapshot_date`. It meets daily totals on the
-    customer alone, so a purchase is shuffled once however many snapshots it counts for, and both
-    sides are bounded by the calendar for any one customer.
+    `history` has one `segment` per customer and `snapshot_date`. It is folded into one row per
+    customer, so a day's total is shuffled once and then repeated only for the snapshots that it
+    counts for.
     """
     calendar, cohort, days = Calendar(snapshots), ["snapshot_date", "segment"], 7 * weeks
-    history = history.where(F.col("customer_id").isNotNull())
+    timelines = materialize(
+        history.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct(*cohort))).alias("segments"))
+    )
     # Rows at midnight are kept apart from the rest of their day, since they may lie on a snapshot.
     day, day_end = floor_day("transaction_date"), ceil_day("transaction_date")
     daily = (
         transactions.where(is_usable() & in_lookahead(calendar.dates[0], calendar.span_days + days))
         .groupBy("customer_id", day.alias("day"), day_end.alias("day_end"))
-        .agg(customer_total(to_units("amount")).alias("units"))
+        .agg(total_units(to_units("amount")).alias("units"))
     )
     elapsed = F.datediff("day", "snapshot_date")
+    reach = {
+        "first_slot": calendar.slots_before(F.date_sub("day", days - 1)),
+        "stop_slot": calendar.slots_before(F.col("day_end")),
+    }
+    spans = daily.withColumns(reach).where("first_slot < stop_slot").join(timelines, "customer_id")
     totals = (
-        history.join(daily, "customer_id")
-        .where((F.col("day_end") > F.col("snapshot_date")) & (elapsed < days))
+        to_panel(spans, calendar)
+        .withColumn("segment", F.try_element_at("segments", "snapshot_date"))
         .groupBy(*cohort, whole_quotient(elapsed, 7).cast("int").alias("week_no"))
-        .agg(crowd_total("units").alias("spend_units"))
+        .agg(total_units("units").alias("spend_units"))
     )
     grid = (
-        history.groupBy(*cohort)
+        timelines.select(F.explode("segments").alias(*cohort))
+        .groupBy(*cohort)
         .agg(F.count("*").alias("customers"))
         .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     )
@@ -171,7 +190,7 @@ def first_repurchases(transactions: DataFrame, members: DataFrame, snapshot: Tim
         .where("has_history")
     )
     week_no = elapsed_weeks(moment(snapshot), "comeback.transaction_date").alias("week_no")
-    spend_units = crowd_total(to_units("comeback.amount")).alias("spend_units")
+    spend_units = total_units(to_units("comeback.amount")).alias("spend_units")
     return (
         comebacks.join(memberships(members), "customer_id")
         .groupBy("segment", week_no)

@@ -1,18 +1,25 @@
 """Keeping one current record per customer as transactions stream in."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import elapsed_days
-from cohortkit.functions.money import customer_total, to_amount, to_units
+from cohortkit.functions.money import to_amount, to_units, total_units
 from cohortkit.operators.attributes import ATTRIBUTES, latest_attributes
-from cohortkit.operators.churn import daily_activity, gap_statistics, with_gaps
+from cohortkit.operators.churn import daily_activity, gap_statistics, gap_totals, with_gaps
+from cohortkit.operators.skew import filter_by_keys, lookup_join
 from cohortkit.operators.transactions import is_usable
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.stored import StoredTable
 from cohortkit.streaming.runner import LiveTable, start, upsert_changes
 
+_CUSTOMER = ["customer_id"]
+_DAY_BUCKETS = 32
+_GAP_TOTALS = ("gap_days", "gap_squares", "longest_gap")
+
 
 def track_rfm(transactions: DataFrame, path: str, interval: str | None = None) -> LiveTable:
     """Every customer's last purchase, frequency and monetary value.
@@ -26,7 +33,7 @@ def track_rfm(transactions: DataFrame, path: str, interval: str | None = None) -
         .agg(
             F.max("transaction_date").alias("last_purchase_date"),
             F.count("transaction_id").alias("frequency"),
-            to_amount(customer_total(to_units("amount"))).alias("monetary"),
+            to_amount(total_units(to_units("amount"))).alias("monetary"),
         )
     )
     stored = upsert_changes(totals, path, ["customer_id"], interval)
@@ -51,13 +58,29 @@ def track_attributes(
     return upsert_changes(latest, path, ["customer_id"], interval)
 
 
-def _gap_summary(day_parts: DataFrame) -> DataFrame:
-    """Gap statistics from `daily_activity` rows, of which one day may have several."""
-    days = day_parts.groupBy("customer_id", "day").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")
+def _as_stretches(days: DataFrame) -> DataFrame:
+    """A stretch is a part of a customer's timeline with the totals of the gaps inside it."""
+    inner = [F.lit(0).cast("long").alias(name) for name in _GAP_TOTALS]
+    return days.select("customer_id", "first", "last", "rows", *inner)
+
+
+def _join_stretches(stretches: DataFrame) -> DataFrame:
+    """One stretch per customer, from several that do not overlap."""
+    total, squares, longest = gap_totals()
+    return (
+        with_gaps(stretches)
+        .groupBy("customer_id")
+        .agg(
+            *_extent(),
+            (total + F.sum("gap_days")).alias("gap_days"),
+            (squares + F.sum("gap_squares")).alias("gap_squares"),
+            F.greatest(longest, F.max("longest_gap")).alias("longest_gap"),
+        )
     )
-    totals = [F.sum("rows").alias("total_txn"), F.max("last").alias("last_purchase")]
-    return with_gaps(days).groupBy("customer_id").agg(*totals, *gap_statistics())
+
+
+def _extent() -> list[Column]:
+    return [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")]
 
 
 def track_purchase_gaps(
@@ -65,19 +88,36 @@ def track_purchase_gaps(
 ) -> LiveTable:
     """Every customer's gaps between purchases, however far out of order they arrive.
 
-    A late purchase splits a gap, so totals are not enough. Each batch appends a summary of its
-    customer-days to a side table, and only its customers are recomputed from their days. Finding
-    those days scans the side table, so this job suits hourly batches better than ones of seconds.
+    Purchases that follow a customer's last one just extend the stored totals. A late purchase
+    splits a gap, so each batch also appends its customer-days to a side table, bucketed by
+    customer. That is read only for customers with a late row, and only in their buckets.
     """
-    spark, schema = transactions.sparkSession, _gap_summary(daily_activity(transactions)).schema
-    days = StoredTable(spark, f"{path}/days")
-    gaps = StoredTable(spark, path, ["customer_id"]).ensure(schema)
+    spark = transactions.sparkSession
+    days = StoredTable(spark, f"{path}/days", partition_by="bucket")
+    schema = _as_stretches(daily_activity(transactions)).schema
+    totals = StoredTable(spark, path, _CUSTOMER).ensure(schema)
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(_DAY_BUCKETS)).alias("bucket")
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(daily_activity(batch))
         if not days.has_batch(batch_id):
-            days.append(daily_activity(batch), batch_id)
-        changed = batch.where(is_usable()).select("customer_id").distinct()
-        their_days = days.read().join(changed, "customer_id", "left_semi")
-        gaps.upsert(_gap_summary(their_days), batch_id=batch_id)
-
-    return LiveTable(start(transactions, gaps, update, interval), gaps.read)
+            days.append(new.select("*", bucket).hint("rebalance", "bucket"), batch_id)
+        known = materialize(filter_by_keys(totals.read(), new, _CUSTOMER))
+        stretches = known.unionByName(_as_stretches(new))
+
+        seen_until = known.select("customer_id", F.col("last").alias("seen_until"))
+        late = new.join(seen_until, _CUSTOMER).where(F.col("first") < F.col("seen_until"))
+        late = materialize(late.select("customer_id").distinct())
+        if late_by_bucket := dict(late.groupBy(bucket).count().collect()):
+            join = partial(lookup_join, keys=_CUSTOMER, lookup_rows=sum(late_by_bucket.values()))
+            their_days = join(days.read(*late_by_bucket), late, how="left_semi")
+            rebuilt = _as_stretches(their_days.groupBy("customer_id", "day").agg(*_extent()))
+            stretches = join(stretches, late, how="left_anti").unionByName(rebuilt)
+        totals.upsert(_join_stretches(stretches), batch_id=batch_id)
+
+    def statistics() -> DataFrame:
+        rows, last = F.col("rows").alias("total_txn"), F.col("last").alias("last_purchase")
+        gaps = gap_statistics(F.col("rows"), *map(F.col, _GAP_TOTALS))
+        return totals.read().select("customer_id", rows, last, *gaps)
+
+    return LiveTable(start(transactions, totals, update, interval), statistics)

@@ -12,8 +12,9 @@ from cohortkit.operators.labels import (
     with_outcomes,
 )
 from cohortkit.operators.rfm import PANEL_KEY
+from cohortkit.operators.skew import filter_by_keys
 from cohortkit.operators.snapshots import to_panel
-from cohortkit.operators.vintages import memberships, weekly_spend, weekly_totals
+from cohortkit.operators.vintages import customer_weeks, memberships, segment_weeks, weekly_spend
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.stored import StoredTable
 from cohortkit.streaming.runner import LiveTable, start, upsert_changes
@@ -29,14 +30,18 @@ def track_weekly_spend(
     """Each segment's purchases and spend per week since the snapshot; `members` is static.
 
     A batch is totalled per customer before it meets the members, which a stream-static join could
-    not do, and its weeks are then added to the stored ones.
+    not do. Only its own customers' memberships enter that join, and its weeks are then added to the
+    stored ones.
     """
     members = materialize(memberships(members))
-    week, schema = ["segment", "week_no"], weekly_totals(transactions, members, snapshot).schema
+    week = ["segment", "week_no"]
+    schema = segment_weeks(customer_weeks(transactions, snapshot), members).schema
     table = StoredTable(transactions.sparkSession, path, week).ensure(schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new, old = weekly_totals(batch, members, snapshot), table.read()
+        weeks = materialize(customer_weeks(batch, snapshot))
+        buyers = filter_by_keys(members, weeks, ["customer_id"])
+        new, old = segment_weeks(weeks, buyers), table.read()
         sums = [
             (new[name] + F.coalesce(old[name], F.lit(0))).alias(name)
             for name in ("purchase_rows", "spend_units")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.operators import churn, loyalty
+from cohortkit.operators.segments import rfm_segments
 from tests.support import by_key, exact_total, small_groups, transactions_of
 
 CUTOFFS = [datetime(2024, 2, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 6, 10)]
@@ -127,3 +128,12 @@ def test_tiers_start_above_their_threshold(spark):
     purchases = transactions_of(spark, rows, "quantity int, price_per_unit double")
     valued = loyalty.frequency_tier_amounts(purchases).distinct()
     assert by_key(valued, "customer_rows", "tier_amount") == {2: 30, 3: 40, 5: 40, 6: 60}
+
+
+def test_huge_amounts_add_up_exactly(spark):
+    amounts = {"whale": [1e15, 1e15, 0.5], "refunded": [1e15, 0.0001, -1e15], "usual": [2.5]}
+    rows = [(who, 1, "2024-01-05", amount) for who, paid in amounts.items() for amount in paid]
+    transactions = transactions_of(spark, rows)
+    expected = {who: exact_total(paid) for who, paid in amounts.items()}
+    assert by_key(rfm_segments(transactions, "2024-02-01"), "customer_id", "monetary") == expected
+    assert by_key(churn.churn_features(transactions), "customer_id", "total_spend") == expected

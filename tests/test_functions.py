@@ -12,7 +12,7 @@ from cohortkit.functions import parsing
 from cohortkit.functions.columns import count_below, finite
 from cohortkit.functions.dates import as_date, ceil_day, elapsed_days, moment
 from cohortkit.functions.formatting import money_text, percent_text
-from cohortkit.functions.money import crowd_total, customer_total, to_amount, to_units
+from cohortkit.functions.money import to_amount, to_units, total_units
 from tests.support import frame
 
 
@@ -82,13 +82,13 @@ def test_broken_quoting_is_refused_and_long_fields_are_not(spark):
 
 def test_money_adds_up_as_decimals(spark):
     rows = frame(spark, zip([0.1, 0.2, -0.3, None, math.inf, 1e11, 1e-4, -1e11]), "x double")
-    totals = [to_amount(total(to_units("x"))) for total in (customer_total, crowd_total)]
-    assert tuple(rows.agg(*totals).first()) == (0.0001, 0.0001)
-    assert tuple(rows.where("false").agg(*totals).first()) == (0.0, 0.0)
+    total = to_amount(total_units(to_units("x")))
+    assert rows.agg(total).first()[0] == 0.0001
+    assert rows.where("false").agg(total).first()[0] == 0.0
 
 
-def test_a_crowd_total_goes_beyond_64_bits(spark):
-    assert spark.range(100).agg(crowd_total(F.lit(2**62 + 1))).first()[0] == 100 * (2**62 + 1)
+def test_a_total_goes_beyond_64_bits(spark):
+    assert spark.range(100).agg(total_units(to_units(F.lit(9e14)))).first()[0] == 9 * 10**20
 
 
 def test_formatting_rounds_by_binary_value(spark):

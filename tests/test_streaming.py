@@ -1,6 +1,7 @@
 """Every stream is run in two sittings, and the last batch of the first is replayed."""
 
 import os
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -13,9 +14,10 @@ from cohortkit.operators import attributes, churn, labels, rfm, vintages
 from cohortkit.operators.transactions import resolve_cutoff
 from cohortkit.plans.ingestion import LoadedPurchases
 from cohortkit.plans.maintenance import open_purchase_table
+from cohortkit.session import session_setting
 from cohortkit.streaming import customers, monitoring, purchases
 from cohortkit.streaming.runner import watch_parquet
-from tests.support import assert_same_rows, by_key, frame, rows_of, transactions_of
+from tests.support import assert_same_rows, by_key, frame, rows_of, transactions_of, written_plans
 from tests.till_files import ACCEPTED, FILES, land
 
 
@@ -68,13 +70,27 @@ def test_late_purchases_split_gaps(run_interrupted, halves, messy):
     assert_same_rows(gaps, churn.timing(messy).select(*gaps.columns))
 
 
+def test_purchases_in_order_read_no_stored_days(run_interrupted, messy):
+    is_early = F.coalesce(F.col("transaction_date") < "2024-03-01 02:00:00", F.lit(True))
+    with written_plans() as plans:
+        batches = messy.where(is_early), messy.where(~is_early)
+        gaps = run_interrupted(*batches, customers.track_purchase_gaps).drop("last_purchase")
+    assert_same_rows(gaps, churn.timing(messy).select(*gaps.columns))
+    assert any("/table/data/" in plan for plan in plans)
+    assert not any("/table/days/" in plan for plan in plans)
+
+
 def test_weekly_spend(spark, run_interrupted, halves, messy):
     rows = [("guest", "x"), ("guest", "y"), ("c1", "x"), ("c1", "x"), (None, "z")]
     members = frame(spark, rows, "customer_id string, segment string")
-    weeks = run_interrupted(
-        *halves,
-        lambda stream, path: monitoring.track_weekly_spend(stream, members, "2024-02-01", path),
-    )
+    as_if_large = session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1)
+    with as_if_large, written_plans() as plans:
+        weeks = run_interrupted(
+            *halves,
+            lambda stream, path: monitoring.track_weekly_spend(stream, members, "2024-02-01", path),
+        )
+    # The stored members are cut down to the batch's customers on their way into the shuffle.
+    assert re.search(r"Exchange \(\d+\)\W+BroadcastHashJoin LeftSemi", plans[-1])
     expected = vintages.weekly_spend(vintages.weekly_totals(messy, members, "2024-02-01"))
     assert_same_rows(weeks, expected)
 
