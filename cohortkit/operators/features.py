@@ -1,9 +1,11 @@
 """The tables that the repurchase model is trained on and applied to."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cohortkit.functions.columns import require_columns
 from cohortkit.functions.dates import DateLike
 from cohortkit.operators.attributes import (
     ATTRIBUTES,
@@ -17,20 +19,43 @@ from cohortkit.operators.rfm import MEASURES, PANEL_KEY, measure_panel, rfm_span
 from cohortkit.operators.segments import name_segments, scored_panel
 from cohortkit.operators.snapshots import Calendar, Snapshots, Tally
 
-MODEL_FEATURES = (*MEASURES, *ATTRIBUTES, "rfm_score_int")
+
+@dataclass(frozen=True)
+class Recipe:
+    """How a model's rows are made from transactions. It is saved with tables and models.
+
+    The measures cover `lookback_days`, or all history. The target is any purchase within
+    `horizon_days`, or a total of at least `min_spend`. `attributes` come from the customer's last
+    row of all, even a later one; with `point_in_time`, from the last before the snapshot.
+    """
+
+    lookback_days: int | None = None
+    horizon_days: int = HORIZON_DAYS
+    min_spend: float | None = None
+    attributes: Sequence[str] = ATTRIBUTES
+    point_in_time: bool = False
+
+    def __post_init__(self):
+        object.__setattr__(self, "attributes", tuple(self.attributes))
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return (*MEASURES, *self.attributes, "rfm_score_int")
+
+
+MODEL_FEATURES = Recipe().features
 
 
 def _feature_spans(
-    transactions: DataFrame,
-    calendar: Calendar,
-    attributes: Sequence[str],
-    point_in_time: bool = False,
-    also: Sequence[Tally] = (),
+    transactions: DataFrame, calendar: Calendar, recipe: Recipe, also: Sequence[Tally] = ()
 ) -> DataFrame:
-    if attributes and point_in_time:
+    attributes = recipe.attributes
+    require_columns(transactions, attributes, "The feature recipe")
+    if attributes and recipe.point_in_time:
         tallies = [*also, attribute_tally(calendar, attributes)]
-        return unpack_attributes(rfm_spans(transactions, calendar, also=tallies), attributes)
-    spans = rfm_spans(transactions, calendar, also=also)
+        spans = rfm_spans(transactions, calendar, recipe.lookback_days, tallies)
+        return unpack_attributes(spans, attributes)
+    spans = rfm_spans(transactions, calendar, recipe.lookback_days, also)
     if not attributes:
         return spans
     # Both sides are already partitioned by customer, so this join needs no shuffle.
@@ -38,41 +63,36 @@ def _feature_spans(
 
 
 def scoring_features(
-    transactions: DataFrame,
-    snapshots: Snapshots,
-    attributes: Sequence[str] = ATTRIBUTES,
-    point_in_time: bool = False,
+    transactions: DataFrame, snapshots: Snapshots, recipe: Recipe = Recipe()
 ) -> DataFrame:
-    """The model's inputs for every customer with history at each snapshot.
+    """The model's inputs for every customer with history at each snapshot."""
+    calendar = Calendar(snapshots)
+    spans = _feature_spans(transactions, calendar, recipe)
+    return scored_panel(spans, calendar).select(*PANEL_KEY, *recipe.features)
 
-    Attributes come from the customer's last row in the whole table, even a later one. With
-    `point_in_time` they come from the last row before the snapshot instead.
-    """
+
+def outcome_panel(
+    transactions: DataFrame, snapshots: Snapshots, recipe: Recipe = Recipe(), scores: bool = True
+) -> DataFrame:
+    """`training_table` with its working columns: the three scores, and totals in exact units."""
     calendar = Calendar(snapshots)
-    spans = _feature_spans(transactions, calendar, attributes, point_in_time)
-    return scored_panel(spans, calendar).select(*PANEL_KEY, *MEASURES, *attributes, "rfm_score_int")
+    outcomes = outcome_tally(calendar, recipe.horizon_days)
+    spans = _feature_spans(transactions, calendar, recipe, [outcomes])
+    labelled = with_outcomes(spans, recipe.min_spend)
+    return scored_panel(labelled, calendar) if scores else measure_panel(labelled, calendar)
 
 
 def training_table(
-    transactions: DataFrame,
-    snapshots: Snapshots,
-    horizon_days: int = HORIZON_DAYS,
-    attributes: Sequence[str] = ATTRIBUTES,
-    point_in_time: bool = False,
-    min_spend: float | None = None,
-    scores: bool = True,
+    transactions: DataFrame, snapshots: Snapshots, recipe: Recipe = Recipe(), scores: bool = True
 ) -> DataFrame:
     """The `scoring_features` of each snapshot with the outcome that followed.
 
     History and outcomes are tallied in the same pass. Turning `scores` off leaves out
     `rfm_score_int` and saves the ranking behind it.
     """
-    calendar = Calendar(snapshots)
-    outcomes = outcome_tally(calendar, horizon_days)
-    spans = _feature_spans(transactions, calendar, attributes, point_in_time, [outcomes])
-    panel = scored_panel(spans, calendar) if scores else measure_panel(spans, calendar)
-    features = [*MEASURES, *attributes, *(["rfm_score_int"] if scores else [])]
-    return with_outcomes(panel, min_spend).select(*PANEL_KEY, *features, *OUTCOMES)
+    features = [name for name in recipe.features if scores or name != "rfm_score_int"]
+    panel = outcome_panel(transactions, snapshots, recipe, scores)
+    return panel.select(*PANEL_KEY, *features, *OUTCOMES)
 
 
 def customer_records(
@@ -81,7 +101,8 @@ def customer_records(
     """Measures, segment, demographics and buying habits side by side, one row per customer."""
     calendar = Calendar([snapshot])
     habits = modal_descriptors(transactions, calendar).drop("snapshot_date")
-    spans = _feature_spans(transactions, calendar, attributes).join(habits, "customer_id", "left")
+    spans = _feature_spans(transactions, calendar, Recipe(attributes=attributes))
+    spans = spans.join(habits, "customer_id", "left")
     return name_segments(scored_panel(spans, calendar)).select(
         *PANEL_KEY, *MEASURES, "rfm_score", "segment", *attributes, *DESCRIPTORS
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import DateLike, as_date, moment
-from cohortkit.modeling.classifier import Classifier, Settings, TrainingSet
+from cohortkit.modeling.classifier import Classifier, Settings, TrainingLimits, TrainingSet
 from cohortkit.operators.churn import KEY, churn_features, feature_names
 from cohortkit.operators.labels import HORIZON_DAYS, repurchase_labels
 from cohortkit.sources.scratch import materialize
@@ -18,12 +18,14 @@ def train_churn_model(
     scoring_cutoff: DateLike,
     horizon_days: int = HORIZON_DAYS,
     settings: Settings = Settings("linear", l2_penalty=0.01),
-    rounds: int = 25,
+    max_rounds: int = 1_000,
+    limits: TrainingLimits = TrainingLimits(),
 ) -> tuple[Classifier, DataFrame]:
     """Train at one cutoff and score the customers of a later one.
 
-    A customer has churned if no transaction follows within `horizon_days`. Returns the model,
-    and the later features with the actual `churned` and the predicted `churn_score`.
+    A customer has churned if no transaction follows within `horizon_days`. The linear fit runs
+    until it converges, and warns if `max_rounds` come first. Returns the model, and the
+    later features with the actual `churned` and the predicted `churn_score`.
     """
     cutoffs = [as_date(training_cutoff), as_date(scoring_cutoff)]
     if cutoffs[0] + timedelta(horizon_days) > cutoffs[1]:
@@ -34,5 +36,6 @@ def train_churn_model(
     )
     rows = materialize(churn_features(transactions, cutoffs).join(outcomes, list(KEY)))
     earlier, later = (rows.where(F.col("cutoff") == moment(cutoff)) for cutoff in cutoffs)
-    classifier = TrainingSet(earlier, feature_names(), "churned").fit(settings, rounds)
+    training_set = TrainingSet(earlier, feature_names(), "churned", limits=limits)
+    classifier = training_set.fit(settings, max_rounds)
     return classifier, classifier.score(later).withColumnRenamed("score", "churn_score")

@@ -4,13 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.columns import require_columns
 from cohortkit.modeling.bands import ScoreBands
 from cohortkit.modeling.propensity import PropensityModel
-from cohortkit.operators.attributes import ATTRIBUTES
 from cohortkit.operators.features import scoring_features
-from cohortkit.operators.rfm import MEASURES, PANEL_KEY
+from cohortkit.operators.rfm import PANEL_KEY
 from cohortkit.operators.snapshots import Calendar, Snapshots
+from cohortkit.sources.scratch import scratch_scope
 from cohortkit.sources.stored import SnapshotTable
 
 
@@ -22,16 +21,14 @@ def score_customers(
 ) -> DataFrame:
     """Encoded features, `score` and `band` of every customer with history at each snapshot.
 
-    Nothing is refitted. Inputs other than the RFM measures are taken from the customer's latest
-    transaction. `bands` replaces the edges that were saved with the model.
+    Nothing is refitted, and the features follow the recipe that the model was trained with.
+    `bands` replaces the edges that were saved with the model.
     """
-    usual = [name for name in ATTRIBUTES if name in transactions.columns]
-    further = [name for name in model.inputs if name not in (*MEASURES, *usual, "rfm_score_int")]
-    require_columns(transactions, further, "The saved model")
-    features = scoring_features(transactions, snapshots, [*usual, *further])
+    features = scoring_features(transactions, snapshots, model.recipe_for(transactions))
     return replace(model, bands=bands or model.bands).score(features)
 
 
+@scratch_scope()
 def backfill_scores(
     transactions: DataFrame, model: PropensityModel, path: str, snapshots: Snapshots
 ) -> SnapshotTable:

@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import DateLike, TimeLike
-from cohortkit.functions.money import customer_total, to_amount, to_units
+from cohortkit.functions.money import to_amount, to_units, total_units
 from cohortkit.modeling.propensity import ModelStore, PropensityModel
 from cohortkit.operators.curves import curve_value, fit_curves
-from cohortkit.operators.features import training_table
+from cohortkit.operators.features import Recipe, training_table
 from cohortkit.operators.segments import DEFAULT_SEGMENT, SEGMENT_RULES, rfm_segments
-from cohortkit.operators.snapshots import Snapshots
+from cohortkit.operators.snapshots import Calendar, Snapshots
 from cohortkit.operators.transactions import in_lookahead
 from cohortkit.operators.vintages import dense_curves, first_repurchases, vintage_curves
 from cohortkit.plans.scoring import score_customers
 from cohortkit.plans.training import train_propensity_model
-from cohortkit.sources.scratch import materialize
+from cohortkit.sources.scratch import materialize, scratch_scope
 from cohortkit.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def band_vintages(
 ) -> DataFrame:
     """The `vintage_curves` of customers who each have one of `bands`."""
     cohorts = members.select("customer_id", F.col("band").alias("segment"))
-    return vintage_curves(transactions, cohorts, snapshot, bands, gap_fill)
+    return vintage_curves(transactions, cohorts, snapshot, bands, gap_fill, is_distinct=True)
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,7 @@ class Valuation:
         return valued.select("customer_id", *per_band.columns)
 
 
+@scratch_scope()
 def value_bands(
     transactions: DataFrame,
     members: DataFrame,
@@ -89,7 +90,7 @@ def value_bands(
     """
     spark = transactions.sparkSession
     vintages = band_vintages(transactions, members, bands, snapshot, gap_fill)
-    actual = materialize(vintages.withColumnRenamed("segment", "band"))
+    actual = vintages.withColumnRenamed("segment", "band")
 
     fits = fit_curves(actual, ["band"])
     parameters = StoredTable(spark, f"{path}/parameters").replace(fits).read()
@@ -121,25 +122,32 @@ def value_rfm_segments(transactions: DataFrame, snapshot: DateLike, path: str) -
 
 
 def retrain_and_value(
-    transactions: DataFrame, training_snapshots: Snapshots, snapshot: DateLike, path: str, **tuning
+    transactions: DataFrame,
+    training_snapshots: Snapshots,
+    snapshot: DateLike,
+    path: str,
+    recipe: Recipe = Recipe(),
+    **tuning,
 ) -> DataFrame:
     """Train and publish a model, reload it, and value the bands that it gives at the snapshot.
 
-    `path` belongs to one run. If it already holds a model, as after a stop, training is skipped.
-    Returns each customer's score, band and later spend, with the band's `a` and `b`.
+    `path` belongs to one run. If it already holds a model of the same snapshots, recipe and tuning,
+    as after a stop, training is skipped. Returns each customer's score, band and later spend, with
+    the band's `a` and `b`.
     """
     store = ModelStore(transactions.sparkSession, f"{path}/model")
-    if store.has_model():
+    settings = {"snapshots": Calendar(training_snapshots).dates, "recipe": recipe, **tuning}
+    if store.has_model(settings):
         log.info("Resuming with the model in %s", store.current_path())
     else:
-        training_rows = materialize(training_table(transactions, training_snapshots))
-        train_propensity_model(training_rows, store, **tuning)
+        training_rows = materialize(training_table(transactions, training_snapshots, recipe))
+        train_propensity_model(training_rows, store, settings, recipe=recipe, **tuning)
     valuation = value_segments(transactions, store.load(), snapshot, path)
 
     later = (
         transactions.where(in_lookahead(snapshot))
         .groupBy("customer_id")
-        .agg(to_amount(customer_total(to_units("amount"))).alias("later_spend"))
+        .agg(to_amount(total_units(to_units("amount"))).alias("later_spend"))
     )
     return (
         valuation.members.join(later, "customer_id", "left")

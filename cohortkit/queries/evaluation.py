@@ -142,7 +142,8 @@ BAND_REPORT_FORMATTED_SQL = _formatted(BAND_REPORT_SQL)
 
 def rfm_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison for summed RFM scores, the model-free alternative to bands."""
-    rows = features.training_table(purchases(spark, data_dir), TRAINING_FORTNIGHTS, attributes=())
+    recipe = features.Recipe(attributes=())
+    rows = features.outcome_panel(purchases(spark, data_dir), TRAINING_FORTNIGHTS, recipe)
     return reports.value_report(rows, "rfm_score_int")
 
 

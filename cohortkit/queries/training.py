@@ -6,13 +6,14 @@ from cohortkit.modeling.encoding import CategoryEncoding, target_statistics
 from cohortkit.modeling.propensity import ModelStore
 from cohortkit.modeling.splits import split_name
 from cohortkit.operators import features, labels
+from cohortkit.operators.features import Recipe
 from cohortkit.operators.rfm import PANEL_KEY
 from cohortkit.plans import training
 from cohortkit.queries import plain_sql, settings
 from cohortkit.queries.customers import ATTRIBUTES_AS_OF_PANEL_SQL
 from cohortkit.queries.plain_sql import PAYMENTS, PURCHASES, outcomes
 from cohortkit.queries.settings import FORTNIGHTS, LATEST_SNAPSHOT, TRAINING_FORTNIGHTS
-from cohortkit.sources.retail import card_payments, purchases
+from cohortkit.sources.retail import ROLES, card_payments, purchases, read_table
 from cohortkit.sources.scratch import materialize, scratch_path
 
 ENCODED_NAMES = {"gender": "gender_encoded", "province": "province_encoded"}
@@ -24,6 +25,10 @@ def _training_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return features.training_table(purchases(spark, data_dir), TRAINING_FORTNIGHTS, **options)
 
 
+def _outcomes_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training_rows(spark, data_dir, recipe=Recipe(attributes=()), scores=False)
+
+
 def _rows_to_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_training_rows(spark, data_dir))
 
@@ -67,7 +72,7 @@ BUILD_TRAINING_TABLE_SQL = f"SELECT * FROM {_TRAINING_ROWS}"
 
 def point_in_time_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with demographics as known at each snapshot, so none comes from later."""
-    return _training_rows(spark, data_dir, point_in_time=True)
+    return _training_rows(spark, data_dir, recipe=Recipe(point_in_time=True))
 
 
 POINT_IN_TIME_TRAINING_TABLE_SQL = f"""
@@ -78,7 +83,7 @@ POINT_IN_TIME_TRAINING_TABLE_SQL = f"""
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of the training rows repurchase."""
-    return labels.class_balance(_training_rows(spark, data_dir, attributes=(), scores=False))
+    return labels.class_balance(_outcomes_only(spark, data_dir))
 
 
 CLASS_BALANCE_SQL = f"""
@@ -88,7 +93,7 @@ CLASS_BALANCE_SQL = f"""
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's repeatable assignment to 'train', 'validation' or 'test'."""
-    rows = _training_rows(spark, data_dir, attributes=(), scores=False)
+    rows = _outcomes_only(spark, data_dir)
     return rows.select(*PANEL_KEY, "target", split_name().alias("split_name"))
 
 
@@ -158,6 +163,20 @@ def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*PANEL_KEY, "target", "is_holdout", "score", "band")
 
 
+def train_and_score_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model of who will spend 250 by card, from the four role columns of their last year alone.
+
+    Gives the scored training rows, and the latest snapshot as scored by the reloaded model.
+    """
+    name = "channel_transactions"
+    source = read_table(spark, data_dir, name).select(*ROLES[name].columns().values())
+    recipe = Recipe(settings.YEAR_DAYS, min_spend=settings.MIN_REPURCHASE_SPEND, attributes=())
+    store = ModelStore(spark, scratch_path(spark, "model"))
+    return training.train_and_score(
+        source, ROLES[name], recipe, TRAINING_FORTNIGHTS, LATEST_SNAPSHOT, store
+    )
+
+
 def propensity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three snapshots, each scored by a model that knew only the outcomes complete by then."""
     rows = _rows_to_fit(spark, data_dir)

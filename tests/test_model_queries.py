@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,7 +14,15 @@ from cohortkit.plans.training import tune_propensity_model
 from cohortkit.queries import churn, plain_sql, scoring, settings, training
 from cohortkit.sources.retail import purchases
 from cohortkit.sources.scratch import materialize
-from tests.support import assert_best_curve, assert_same_rows, data_dir, pairwise_auc, run_sql
+from tests.support import (
+    assert_best_curve,
+    assert_matches_sql,
+    assert_same_rows,
+    data_dir,
+    pairwise_auc,
+    run_sql,
+    scalable_result,
+)
 
 KEY = ["customer_id", "snapshot_date", "target"]
 
@@ -69,6 +78,24 @@ def test_the_three_views_of_one_tuning_run(spark, tables, training_rows, monkeyp
     assert_no_worse_than(-held.recency, held.target, held.score)
 
 
+def test_a_trailing_year_model_with_a_minimum_spend_from_role_columns_alone(spark, tables):
+    snapshots = [*settings.TRAINING_FORTNIGHTS, settings.LATEST_SNAPSHOT]
+    expected = f"""
+        SELECT customer_id, snapshot_date, recency, frequency, monetary::DOUBLE AS monetary,
+            rfm_score_int, if(snapshot_date < DATE '{settings.TRAINING_END}',
+                (subsequent_purchases >= 250)::INT, NULL) AS target
+        FROM {plain_sql.scores(plain_sql.PAYMENTS, snapshots, 365)}
+        JOIN {plain_sql.outcomes(plain_sql.PAYMENTS, snapshots)}
+        USING (customer_id, snapshot_date)"""
+    result = scalable_result(training.train_and_score_any_source, spark, tables)
+    assert_matches_sql(result.drop("is_holdout", "score"), expected, tables)
+
+    found = result.toPandas()
+    assert found.is_holdout.isna().equals(found.target.isna()) and found.score.between(0, 1).all()
+    held = found[found.is_holdout.eq(True)]
+    assert_no_worse_than(-held.recency, held.target, held.score)
+
+
 def test_backtest_trains_on_closed_outcomes_only(spark, tables, training_rows):
     found = training.propensity_backtest(spark, tables).toPandas().merge(training_rows, on=KEY)
     assert len(found) == training_rows.snapshot_date.isin(settings.BACKTEST_SNAPSHOTS).sum()
@@ -78,15 +105,15 @@ def test_backtest_trains_on_closed_outcomes_only(spark, tables, training_rows):
         assert_no_worse_than(-rows.recency, rows.target, rows.score)
 
 
-def test_churn_model(spark, tables):
+def test_churn_model(spark, tables, caplog):
     cutoff = settings.CHURN_SCORING_CUTOFF
     truth = f"""
         SELECT customer_id, recency, 1 - target AS churned
         FROM {plain_sql.measures(plain_sql.PURCHASES, cutoff + timedelta(1))}
         JOIN {plain_sql.outcomes(plain_sql.PURCHASES, cutoff)} USING (customer_id)"""
     expected = run_sql(truth, tables).to_pandas()
-    found = churn.train_churn_model(spark, tables).toPandas().merge(expected)
-    assert len(found) == len(expected)
+    found = scalable_result(churn.train_churn_model, spark, tables).toPandas().merge(expected)
+    assert len(found) == len(expected) and "not converged" not in caplog.text
     assert_no_worse_than(found.recency, found.churned, found.churn_score)
 
 
@@ -134,8 +161,10 @@ def test_a_restarted_run_scores_from_the_saved_model(spark, tables, tmp_path, mo
     snapshot = settings.SCORING_SNAPSHOT
     run = (purchases(spark, tables), settings.TRAINING_FORTNIGHTS, snapshot, str(tmp_path))
     first = valuation.retrain_and_value(*run, trials=3)
-    monkeypatch.setattr(valuation, "train_propensity_model", pytest.fail)
-    assert_same_rows(valuation.retrain_and_value(*run), first)
+    monkeypatch.setattr(valuation, "train_propensity_model", Mock(side_effect=InterruptedError))
+    assert_same_rows(valuation.retrain_and_value(*run, trials=3), first)
+    with pytest.raises(InterruptedError):
+        valuation.retrain_and_value(*run, trials=4)
 
     truth = f"""
         SELECT customer_id, recency, year.target, ever.subsequent_purchases::DOUBLE AS spend
@@ -145,3 +174,14 @@ def test_a_restarted_run_scores_from_the_saved_model(spark, tables, tmp_path, mo
     found = first.toPandas().merge(run_sql(truth, tables).to_pandas(), how="outer")
     np.testing.assert_allclose(found.later_spend, found.spend, equal_nan=False)
     assert_no_worse_than(-found.recency, found.target, found.score)
+
+    bands = np.select([found.score <= 0.11, found.score <= 0.12], ["Low", "Medium"], "High")
+    assert found.band.tolist() == bands.tolist()
+    later = f"""
+        SELECT customer_id, (purchase_date - DATE '{snapshot}') // 7 AS week, amount::DOUBLE AS paid
+        FROM {plain_sql.PURCHASES} WHERE purchase_date > DATE '{snapshot}'"""
+    payments = run_sql(later, tables).to_pandas().merge(found)
+    weeks = range(payments.week.max() + 1)
+    for (band, a, b), _ in found.groupby(["band", "a", "b"], dropna=False):
+        weekly = payments[payments.band == band].groupby("week").paid.sum()
+        assert_best_curve(weeks, weekly.reindex(weeks, fill_value=0).cumsum(), a, b)

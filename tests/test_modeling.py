@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.modeling import trees, tuning
 from cohortkit.modeling.bands import ScoreBands
-from cohortkit.modeling.classifier import Settings, TrainingSet, best_round
+from cohortkit.modeling.classifier import Settings, TrainingLimits, TrainingSet, best_round
 from cohortkit.modeling.encoding import CategoryEncoding, target_statistics
 from cohortkit.modeling.propensity import ModelStore, PropensityModel
 from cohortkit.modeling.splits import split_name
@@ -170,7 +170,32 @@ def test_patience_ignores_improvements_that_come_too_late():
 def test_boosting_stops_early_on_noise(planted):
     noise = planted.withColumn("target", F.expr("int(pmod(xxhash64(monetary), 2))"))
     training_set = TrainingSet(noise, NUMBERS, is_validation=split_name() != "train")
-    assert training_set.fit_with_patience(Settings(), max_rounds=12, patience=2).rounds < 6
+    stopped = training_set.fit_with_patience(Settings(), max_rounds=12, patience=2)
+    assert stopped.rounds < 6
+    as_short = training_set.fit_with_patience(Settings(), max_rounds=stopped.rounds)
+    assert_same_rows(stopped.score(noise), as_short.score(noise))
+
+
+def test_a_trial_with_a_small_learning_rate_keeps_its_rounds(planted, monkeypatch):
+    slow = Settings(learning_rate=0.02, max_depth=1)
+    monkeypatch.setattr(tuning, "draw_settings", lambda *_: [slow])
+    search = tuning.tune(TrainingSet(planted, NUMBERS, is_validation=split_name() != "train"), 1)
+    assert search.trials[0].rounds == search.classifier.rounds == 50
+
+
+def test_signal_among_the_best_three_percent_of_customers_is_found(planted):
+    rows = planted.withColumn("target", F.expr("int(monetary > 0.985 * 900)"))
+    training_set = TrainingSet(rows, ["monetary", "age"], limits=TrainingLimits(min_leaf_rows=20))
+    best = training_set.fit(Settings(), rounds=2).score(rows).where("monetary > 0.97 * 900")
+    scored = best.toPandas()
+    assert pairwise_auc(scored.target, scored.score) > 0.9
+
+
+def test_a_bounded_sample_is_fitted_on_and_every_row_scored(planted):
+    training_set = TrainingSet(planted, NUMBERS, limits=TrainingLimits(max_training_rows=1_000))
+    classifier = training_set.fit(Settings("linear"))
+    assert classifier.model.summary.predictions.count() == pytest.approx(1_000, abs=100)
+    assert classifier.score(planted).where("score >= 0").count() == training_set.row_count == 6_000
 
 
 def test_lighter_positive_rows_lower_the_scores_until_they_are_calibrated(planted):
