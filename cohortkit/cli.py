@@ -8,16 +8,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.modeling.bands import ScoreBands
-from cohortkit.modeling.classifier import MAX_ROUNDS, TOLERANCE
+from cohortkit.modeling.classifier import MAX_ROUNDS, PATIENCE, TrainingLimits
 from cohortkit.modeling.propensity import ModelStore, PropensityModel
 from cohortkit.modeling.tuning import TRIALS
 from cohortkit.operators import churn
-from cohortkit.operators.labels import HORIZON_DAYS
+from cohortkit.operators.features import Recipe
 from cohortkit.operators.reports import format_report
 from cohortkit.operators.snapshots import Calendar
 from cohortkit.operators.transactions import Roles, bind_roles, profile
 from cohortkit.operators.vintages import GAP_FILLS
-from cohortkit.plans import ingestion, scoring, segmentation, training, valuation
+from cohortkit.plans import (
+    comparison,
+    ingestion,
+    rescoring,
+    scoring,
+    segmentation,
+    training,
+    valuation,
+)
 from cohortkit.session import build_session
 from cohortkit.sources.csv_files import load_transactions
 from cohortkit.sources.deliveries import TILL_ROLES
@@ -33,7 +41,7 @@ def _roles(args: argparse.Namespace) -> Roles:
 def _transactions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     roles = replace(_roles(args), date_format=args.date_format)
     if args.format == "csv":
-        return load_transactions(spark, args.input, roles)
+        return load_transactions(spark, args.input, roles, args.schema, multiLine=args.multi_line)
     if args.format == "ingested":
         return ingestion.LoadedPurchases(spark, args.input).transactions()
     return bind_roles(spark.read.parquet(args.input), roles)
@@ -76,18 +84,25 @@ def churn_features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def training_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store features and repurchase outcomes per customer and snapshot."""
-    transactions = _transactions(spark, args)
+    recipe = Recipe(
+        args.lookback_days, args.horizon_days, args.min_spend, args.attributes, args.point_in_time
+    )
     training.build_training_table(
-        transactions, args.output, _calendar(args), args.training_end, args.horizon_days
+        _transactions(spark, args), args.output, _calendar(args), args.training_end, recipe
     )
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune a repurchase model on a stored training table, publish it and print its reports."""
-    store = ModelStore(spark, args.output)
-    rows = SnapshotTable(spark, args.input).read()
+    store, table = ModelStore(spark, args.output), SnapshotTable(spark, args.input)
     training.train_propensity_model(
-        rows, store, trials=args.trials, max_rounds=args.max_rounds, tolerance=args.tolerance
+        table.read(),
+        store,
+        recipe=Recipe(**table.settings()),
+        trials=args.trials,
+        max_rounds=args.max_rounds,
+        patience=args.patience,
+        limits=TrainingLimits(args.max_training_rows, args.max_bins, args.min_leaf_rows),
     )
     for title in ("roc_auc", "classification", "importances"):
         store.report(title).show(truncate=False)
@@ -118,6 +133,24 @@ def value(spark: SparkSession, args: argparse.Namespace) -> None:
     result.parameters.show(truncate=False)
 
 
+def rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load new files, apply corrections, rescore every customer and count the changes of band."""
+    original, corrections = spark.read.parquet(args.input), spark.read.parquet(args.corrections)
+    scores = rescoring.load_and_rescore(
+        original, args.deliveries, corrections, _model(spark, args), args.snapshot, args.output
+    )
+    scores.groupBy("previous_band", "band").count().show()
+
+
+def compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store how well score bands and RFM segments forecast their customers' spend."""
+    transactions, model = _transactions(spark, args), _model(spark, args)
+    cohorts = comparison.compare_segmentations(transactions, model, _calendar(args))
+    stored = StoredTable(spark, args.output).replace(cohorts).read()
+    errors = stored.select("segmentation", "snapshot_date", "error_share").distinct()
+    errors.groupBy("segmentation").avg("error_share").show()
+
+
 def _add_roles(parser: argparse.ArgumentParser, defaults: Roles) -> None:
     for role, column in defaults.columns().items():
         flag = f"--{role.replace('_', '-')}"
@@ -128,6 +161,13 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("input", help="path of the transactions")
     parser.add_argument("--format", choices=["parquet", "csv", "ingested"], default="parquet")
     parser.add_argument("--date-format", default=Roles.date_format, help="for dates held as text")
+    parser.add_argument("--schema", help="for CSV: all columns, as 'name type, ...'; else inferred")
+    parser.add_argument(
+        "--multi-line",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="for CSV: allow quoted line breaks; without them large files can be split",
+    )
     _add_roles(parser, Roles())
 
 
@@ -174,13 +214,25 @@ def build_parser() -> argparse.ArgumentParser:
 
     job = add_job(training_table, _add_source, _add_calendar, _add_output)
     job.add_argument("--training-end", help="keep only the snapshots before this date")
-    job.add_argument("--horizon-days", type=int, default=HORIZON_DAYS)
+    job.add_argument("--horizon-days", type=int, default=Recipe.horizon_days)
+    job.add_argument("--lookback-days", type=int, help="default: all history")
+    job.add_argument("--min-spend", type=float, help="the least total that is a repurchase")
+    job.add_argument("--attributes", nargs="*", default=Recipe.attributes, metavar="COLUMN")
+    job.add_argument("--point-in-time", action="store_true", help="attributes as known back then")
 
     job = add_job(train, _add_output)
     job.add_argument("input", help="output folder of the training-table job")
     job.add_argument("--trials", type=int, default=TRIALS)
     job.add_argument("--max-rounds", type=int, default=MAX_ROUNDS)
-    job.add_argument("--tolerance", type=float, default=TOLERANCE, help="least gain per tree")
+    job.add_argument("--patience", type=int, default=PATIENCE, help="idle rounds before a stop")
+    job.add_argument(
+        "--max-training-rows",
+        type=int,
+        default=TrainingLimits.max_training_rows,
+        help="fit on a sample of about this many rows, or on all with 0; every row is scored",
+    )
+    job.add_argument("--max-bins", type=int, default=TrainingLimits.max_bins)
+    job.add_argument("--min-leaf-rows", type=int, default=TrainingLimits.min_leaf_rows)
 
     job = add_job(import_model, _add_output)
     job.add_argument("--nodes", required=True)
@@ -192,6 +244,14 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--snapshot", required=True, help="the date at which to score, as yyyy-mm-dd")
     job.add_argument("--horizon-weeks", type=int, default=56)
     job.add_argument("--gap-fill", choices=GAP_FILLS, default="carry", help="for silent weeks")
+
+    job = add_job(rescore, _add_model, _add_output)
+    job.add_argument("input", help="Parquet table of the original purchases")
+    job.add_argument("--deliveries", required=True, help="a CSV file, or a folder of them")
+    job.add_argument("--corrections", required=True, help="Parquet table of corrections")
+    job.add_argument("--snapshot", required=True, help="the date at which to score, as yyyy-mm-dd")
+
+    add_job(compare, _add_source, _add_model, _add_calendar, _add_output)
     return parser
 
 

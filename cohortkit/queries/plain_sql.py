@@ -85,11 +85,11 @@ def outcomes(source: str, snapshots: Snapshots, horizon_days: int = 392) -> str:
     FROM {source}, {calendar(snapshots)} GROUP BY customer_id, snapshot_date)"""
 
 
-def model_inputs(snapshots: Snapshots) -> str:
+def model_inputs(snapshots: Snapshots, source: str = PURCHASES) -> str:
     return f"""(
     SELECT customer_id, snapshot_date, recency, frequency, monetary::DOUBLE AS monetary,
         gender, age, province, rfm_score_int
-    FROM {scores(PURCHASES, snapshots)} JOIN {attributes(PURCHASES)} USING (customer_id))"""
+    FROM {scores(source, snapshots)} JOIN {attributes(source)} USING (customer_id))"""
 
 
 def training_rows(snapshots: Snapshots) -> str:
@@ -99,7 +99,7 @@ def training_rows(snapshots: Snapshots) -> str:
     JOIN {outcomes(PURCHASES, snapshots)} USING (customer_id, snapshot_date))"""
 
 
-def saved_model_scores(snapshots: Snapshots) -> str:
+def saved_model_scores(snapshots: Snapshots, source: str = PURCHASES) -> str:
     def encoded(feature: str) -> str:
         level = f"SELECT encoded FROM encoder_levels WHERE feature = '{feature}' AND level_kind ="
         return f"""CASE WHEN {feature} IS NULL THEN ({level} 'missing')
@@ -110,7 +110,7 @@ def saved_model_scores(snapshots: Snapshots) -> str:
         SELECT customer_id, snapshot_date, recency, frequency, monetary,
             {encoded("gender")} AS gender_encoded, age,
             {encoded("province")} AS province_encoded, rfm_score_int
-        FROM {model_inputs(snapshots)}),
+        FROM {model_inputs(snapshots, source)}),
     walk AS (
         SELECT inputs.*, node_id FROM inputs, model_nodes WHERE is_root
         UNION ALL

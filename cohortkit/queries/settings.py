@@ -8,6 +8,7 @@ FORTNIGHTS = Calendar.every(14, "2022-08-30", "2025-09-26")
 TRAINING_END = date(2024, 7, 31)
 TRAINING_FORTNIGHTS = FORTNIGHTS.before(TRAINING_END)
 BACKTEST_SNAPSHOTS = Calendar(["2024-01-02", "2024-04-09", "2024-07-30"])
+COMPARED_FORTNIGHTS = Calendar.every(14, "2023-09-26", TRAINING_END)
 
 SCORING_SNAPSHOT = date(2022, 1, 1)
 SEGMENT_SNAPSHOT = date(2023, 7, 31)

@@ -5,12 +5,15 @@ from datetime import date
 import pytest
 
 from cohortkit.cli import main
+from cohortkit.modeling.propensity import ModelStore
+from cohortkit.operators.features import Recipe
 from cohortkit.queries import scoring, segments
 from cohortkit.sources.csv_files import export_csv
 from cohortkit.sources.deliveries import purchase_schema
 from cohortkit.sources.retail import read_table
 from cohortkit.sources.stored import SnapshotTable, StoredTable
 from tests.support import assert_matches_sql, data_dir
+from tests.till_files import HEADER, land
 
 TILL_COLUMNS = [
     *("--customer-id", "CustomerID", "--transaction-id", "TransactionID"),
@@ -46,18 +49,21 @@ def test_train_and_value(spark, csv_source, tmp_path, capsys):
     table, model, values = (f"{tmp_path}/{name}" for name in ("table", "model", "values"))
     calendar = ["--snapshot", "2023-01-01", "--until", "2025-01-01", "--step-days", "100"]
     calendar += ["--training-end", "2023-07-20"]
-    main(["training-table", *csv_source, *calendar, "--output", table])
+    recipe = ["--lookback-days", "365", "--min-spend", "100", "--attributes", "age"]
+    main(["training-table", *csv_source, *calendar, *recipe, "--point-in-time", "--output", table])
     assert SnapshotTable(spark, table).snapshots() == [date(2023, 1, 1), date(2023, 4, 11)]
 
-    main(["train", table, "--trials", "1", "--max-rounds", "2", "--output", model])
+    small = ["--trials", "1", "--max-rounds", "2", "--min-leaf-rows", "10"]
+    main(["train", table, *small, "--output", model])
     assert "weighted avg" in capsys.readouterr().out
+    assert ModelStore(spark, model).load().recipe == Recipe(365, 392, 100.0, ["age"], True)
 
     rebanded = ["--model", model, "--band-edges", "0.5", "--band-names", "Cold", "Warm"]
     main(["value", *csv_source, *rebanded, "--snapshot", "2024-01-01", "--output", values])
     assert set(StoredTable(spark, f"{values}/customers").read().toPandas().band) == {"Cold", "Warm"}
 
 
-def test_import_a_model_and_score(spark, csv_source, tmp_path):
+def test_import_a_model_then_score_compare_and_rescore(spark, csv_source, tmp_path):
     tables, model, scores = data_dir("sf0.001"), f"{tmp_path}/model", f"{tmp_path}/scores"
     nodes, levels = f"{tables}/model_nodes.parquet", f"{tables}/encoder_levels.parquet"
     main(["import-model", "--nodes", nodes, "--levels", levels, "--output", model])
@@ -65,3 +71,22 @@ def test_import_a_model_and_score(spark, csv_source, tmp_path):
     expected = f"""
         SELECT customer_id, snapshot_date, score, band FROM ({scoring.SCORE_CUSTOMERS_SQL})"""
     assert_matches_sql(SnapshotTable(spark, scores).read(), expected, tables)
+
+    compared, run = f"{tmp_path}/compared", f"{tmp_path}/run"
+    at_snapshot = ["--model", model, "--snapshot", "2024-02-01"]
+    main(["compare", *csv_source, *at_snapshot, "--output", compared])
+    assert StoredTable(spark, compared).read().toPandas().error_share.nunique() == 2
+
+    landing = land(tmp_path / "landing", {"a.csv": [HEADER, ",newcomer,2024-01-05,3"]})
+    inputs = ["--deliveries", landing, "--corrections", f"{tables}/purchase_corrections.parquet"]
+    main(["rescore", f"{tables}/purchases.parquet", *inputs, *at_snapshot, "--output", run])
+    new = SnapshotTable(spark, f"{run}/scores").read().where("customer_id = 'newcomer'").first()
+    assert (new.frequency, new.monetary, new.previous_band) == (0, 3.0, None) and new.band
+
+
+def test_an_export_with_quoted_line_breaks_loads_again(spark, tmp_path, capsys):
+    payments = read_table(spark, data_dir("sf0.001"), "channel_transactions")
+    export_csv(payments.fillna("two\nlines", ["store"]), f"{tmp_path}/export")
+    roles = ["--amount", "transaction_amount", "--date-format", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"]
+    main(["describe", f"{tmp_path}/export", "--format", "csv", *roles])
+    assert str(payments.count()) in capsys.readouterr().out

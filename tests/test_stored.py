@@ -9,10 +9,13 @@ from cohortkit.operators.corrections import apply_changes, winning_changes
 from cohortkit.operators.rfm import rfm
 from cohortkit.operators.snapshots import Calendar
 from cohortkit.operators.transactions import Roles
-from cohortkit.plans import maintenance
+from cohortkit.plans import maintenance, rescoring
+from cohortkit.plans.segmentation import backfill_segments
 from cohortkit.sources import stored
+from cohortkit.sources.retail import SCHEMAS
 from cohortkit.sources.stored import CommitLog, SnapshotTable, StoredTable
-from tests.support import assert_same_rows, by_key, frame, rows_of, transactions_of
+from tests.support import assert_same_rows, by_key, frame, plan_of, rows_of, transactions_of
+from tests.till_files import HEADER, land
 
 ROWS = "key int, value string"
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
@@ -51,7 +54,23 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, monkeypatch, br
     expected = Counter([(1, "a"), (1, "a"), (2, "B"), (2, "again"), (3, "C")])
     assert rows_of(table.read()) == expected
     assert rows_of(table.compact().read()) == expected
-    assert len(table.unused_folders()) == 4
+    assert len(table.unused_folders()) == len(list((tmp_path / "data").iterdir())) - 1 >= 4
+
+
+def test_a_large_upsert_rewrites_only_the_files_it_touches_and_is_read_without_a_shuffle(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored, "MAX_BROADCAST_BYTES", 200)
+    table = StoredTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(0, 400, 1, 4).selectExpr("id AS key", "'old' AS value"))
+    original, expected = set(table.read().inputFiles()), dict.fromkeys(range(400), "old")
+    for untouched_files, first in ((3, 10), (2, 90)):
+        table.upsert(spark.range(first, first + 50).selectExpr("id AS key", "string(id) AS value"))
+        expected |= {key: str(key) for key in range(first, first + 50)}
+        assert by_key(table.read(), "key", "value") == expected
+        assert "Exchange" not in plan_of(table.read())
+        in_use = {name for (name,) in table.read().select(F.input_file_name()).collect()}
+        assert len(in_use & original) == untouched_files
 
 
 def test_a_table_remembers_its_keys(spark, tmp_path):
@@ -106,6 +125,47 @@ def test_snapshots_are_replaced_whole(spark, tmp_path):
         table.read("2024-04-01")
 
 
+def test_a_history_is_not_extended_with_another_look_back(boundary, tmp_path):
+    backfill_segments(boundary, str(tmp_path), FEB)
+    for snapshots in (FEB, [FEB, MAR]):
+        with pytest.raises(ValueError, match="was built with"):
+            backfill_segments(boundary, str(tmp_path), snapshots, lookback_days=30)
+
+
+@pytest.mark.parametrize(
+    ("runs", "broadcast_bytes"), [((9, 3, 5), stored.MAX_BROADCAST_BYTES), ((5, 9, 3), 0)]
+)
+def test_corrections_give_the_same_table_in_any_order(
+    spark, tmp_path, monkeypatch, runs, broadcast_bytes
+):
+    monkeypatch.setattr(stored, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    purchases = transactions_of(spark, [("a", key, None, 1.0) for key in (1, 2, 3)])
+    table = maintenance.open_purchase_table(purchases, str(tmp_path))
+    voided_by = [(1, 9), (2, 5), (4, 9)]
+    for change in runs:
+        rows = [("a", key, None, float(change), change, change == void) for key, void in voided_by]
+        changes = transactions_of(spark, rows, "change_id int, is_void boolean")
+        maintenance.merge_corrections(table, changes)
+        if change == 9:
+            table.compact()
+    assert by_key(table.read(), "transaction_id", "amount") == {2: 9.0, 3: 1.0}
+
+
+def test_files_and_corrections_may_come_in_separate_and_repeated_runs(spark, tmp_path):
+    def purchase(key, amount):
+        return (key, "ann", None, JAN, *[None] * 5, amount)
+
+    original = frame(spark, [purchase(1, 1.0)], SCHEMAS["purchases"])
+    lines = [HEADER, *(f"{key},ann,2024-01-01,5" for key in ("1", "2", "3", ""))]
+    changes = [(8, True, *purchase(2, None)), (9, False, *purchase(3, 9.0))]
+    for month, given in (("jan", changes), ("feb", [(4, False, *purchase(2, 4.0))]), ("feb", [])):
+        landing = land(tmp_path / month, {"till.csv": lines})
+        corrections = frame(spark, given, SCHEMAS["purchase_corrections"])
+        table = rescoring.update_purchases(original, landing, corrections, f"{tmp_path}/run")
+    found = rows_of(table.read().select("transaction_id", "total_amount"))
+    assert found == {(1, 1.0): 1, (1, 5.0): 2, (3, 9.0): 1, (None, 5.0): 2}
+
+
 def test_corrections_are_merged_once(boundary, corrections, tmp_path):
     purchases = boundary.drop("province", "channel")
     purchases = purchases.union(purchases.where("transaction_id <= 2"))
