@@ -28,7 +28,8 @@ CHUNK_BYTES = 256
 CHUNK_STRIDE = 240
 
 _WIDTH, _EMBEDDING, _FILTERS, _HIDDEN = 5, 6, 24, 16
-_PADDING = 256
+_PADDING, _ECHO, _SYMBOLS = 256, 257, 258
+_ECHO_REACH = 24
 _CHUNKS_AT_ONCE = 32
 _LEARNING_RATE = 0.01
 
@@ -68,7 +69,7 @@ def fit(texts: pa.Array, targets: np.ndarray, budget: TrainingBudget) -> Quality
 def initial_weights(rng: np.random.Generator) -> Weights:
     span = _WIDTH * _EMBEDDING
     return {
-        "embedding": random_weights(rng, 0.1, _PADDING + 1, _EMBEDDING),
+        "embedding": random_weights(rng, 0.1, _SYMBOLS, _EMBEDDING),
         "filters": random_weights(rng, span**-0.5, span, _FILTERS),
         "hidden": random_weights(rng, _FILTERS**-0.5, _FILTERS, _HIDDEN),
         "hidden_bias": np.zeros(_HIDDEN, np.float32),
@@ -98,8 +99,8 @@ def forward(
 
         # Only the bytes under a filter's peak count: total the errors by filter, offset and byte.
         under_peak = chunks[np.arange(len(chunks))[:, None, None], peaks[..., None] + range(_WIDTH)]
-        cells = np.arange(_FILTERS * _WIDTH).reshape(_FILTERS, _WIDTH) * (_PADDING + 1) + under_peak
-        shape = _FILTERS, _WIDTH, _PADDING + 1
+        cells = np.arange(_FILTERS * _WIDTH).reshape(_FILTERS, _WIDTH) * _SYMBOLS + under_peak
+        shape = _FILTERS, _WIDTH, _SYMBOLS
         totals = np.bincount(cells.ravel(), at_pooled.repeat(_WIDTH), np.prod(shape)).reshape(shape)
         filters = weights["filters"].reshape(_WIDTH, _EMBEDDING, _FILTERS)
         return {
@@ -122,9 +123,23 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     windows = sliding_window_view(np.pad(content, (0, CHUNK_BYTES)), CHUNK_BYTES)
     chunks = windows[np.repeat(offsets[:-1], counts) + within].astype(np.uint16)
     chunks[np.arange(CHUNK_BYTES) >= np.repeat(lengths, counts)[:, None]] = _PADDING
+    for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        _mark_echoes(chunks[first : first + _CHUNKS_AT_ONCE])
     return counts, chunks
 
 
+def _mark_echoes(chunks: np.ndarray) -> None:
+    """Replace a byte by one special symbol where the eight bytes from it have just occurred.
+
+    Filters are narrower than a word, so they could not otherwise see that a text stutters.
+    """
+    runs = sliding_window_view(chunks.astype(np.uint8), 8, axis=1).view(np.uint64)[..., 0].T.copy()
+    echoes = np.zeros(chunks.T.shape, bool)
+    for distance in range(1, _ECHO_REACH + 1):
+        echoes[distance : len(runs)] |= runs[distance:] == runs[:-distance]
+    chunks[echoes.T & (chunks != _PADDING)] = _ECHO
+
+
 def _pool_filters(
     weights: Weights, chunks: np.ndarray, training: bool
 ) -> tuple[np.ndarray, np.ndarray]:
