@@ -4,18 +4,23 @@ Each stage maps `(spark, docs, sf_dir)` to a DataFrame; `sf_dir` is the folder w
 `labels` and `benchmark` tables. Every stage but the last returns the columns of `documents` and
 leaves any others out. Nulls pass through unless a stage says otherwise, texts are processed whole,
 and an empty table gives an empty result.
+
+As a job: `spark-submit corpus_pipeline.py <folder of the tables> <new output folder>`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import settings
 from cohortkit.llm.decontamination import remove_contamination
-from cohortkit.llm.packing import cut_into_pieces, pack_best_fit
+from cohortkit.llm.packing import assemble_sequences, cut_into_pieces, pack_best_fit
 from cohortkit.llm.pii import redact_personal_data
 from cohortkit.llm.quality_classifier import train_quality_classifier
 from cohortkit.llm.simhash import drop_near_duplicates
 from cohortkit.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+from cohortkit.session import build_session
 from cohortkit.sources.scratch import scratch_path, scratch_scope
 
 
@@ -82,6 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and store its packed sequences.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the Parquet table of sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+
+
 def _document_columns(docs: DataFrame) -> DataFrame:
     return docs.select(*(name for name in DOCUMENT_COLUMNS if name in docs.columns))
 
@@ -93,3 +107,7 @@ def _with_text(docs: DataFrame, rewritten: str) -> DataFrame:
         n_chars = F.when(is_same, F.col("n_chars")).otherwise(F.length(rewritten))
         docs = docs.withColumn("n_chars", n_chars)
     return docs.withColumn("text", F.col(rewritten))
+
+
+if __name__ == "__main__":
+    main()

@@ -45,7 +45,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (901, ""),
         (902, " \t\r\n\x0b\x0c "),
         (903, "one"),
-        (904, f"﻿{shared} x y \x00 \U0001f6d2 İ\x1f\x85z\n"),
+        (904, f"\ufeff{shared}\u00a0x\u2028y \x00 \U0001f6d2 İ\x1f\x85z\n"),
         (905, f"{prose(rng, 30_000)}\n{shared}"),
         (906, "w" * 70_000),
         *[(907, prose(rng, 60))] * 2,

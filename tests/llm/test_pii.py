@@ -78,7 +78,7 @@ def test_checksums_confirm_and_context_scores(spark):
 
 def test_redaction_uses_built_in_expressions_only(spark):
     expected = {
-        "﻿\U0001f6d2 a@b.org﻿ é 10.0.0.1.": "﻿\U0001f6d2 [EMAIL]﻿ é [IP].",
+        "\ufeff\U0001f6d2 a@b.org\ufeff é 10.0.0.1.": "\ufeff\U0001f6d2 [EMAIL]\ufeff é [IP].",
         f"x{CARD}y@10.0.0.1.org!": "[EMAIL]!",
         "nothing in 2024": "nothing in 2024",
         "": "",

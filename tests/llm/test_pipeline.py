@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,6 @@ from cohortkit.llm import settings
 from cohortkit.llm.tables import DOCUMENT_COLUMNS
 from tests.llm.corpus import documents, odd_rows, prose, results, spaced_words
 from tests.llm.test_decontamination import BENCHMARK, QUESTION
-from tests.llm.test_packing import count_sound_sequences
 from tests.llm.test_token_files import whole_text_ids
 from tests.support import frame
 
@@ -34,16 +34,20 @@ def corpus(spark, tmp_path_factory):
     return str(folder), clean | {1: f"{clean[1]} ?", 2: f"[EMAIL] {clean[2]}"}
 
 
-def test_every_stage_takes_effect(spark, corpus):
-    folder, expected = corpus
-    pieces = sorted(corpus_pipeline.run(spark, folder).collect())
-    count_sound_sequences(pieces, settings.SEQUENCE_LENGTH)
-    found = {}
-    for row in pieces:
-        found[row.doc_id] = (*found.get(row.doc_id, ()), *np.frombuffer(row.ids, "<u4").tolist())
-    assert found == {
-        key: whole_text_ids(settings.PACKING_TOKENIZER, text) for key, text in expected.items()
-    }
+def test_every_stage_takes_effect(spark, corpus, tmp_path):
+    folder, remaining = corpus
+    corpus_pipeline.main([folder, f"{tmp_path}/sequences"])
+    found = Counter()
+    for row in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert sum(row.lengths) == len(ids) <= settings.SEQUENCE_LENGTH
+        found.update(zip(row.doc_ids, map(tuple, np.split(ids, np.cumsum(row.lengths)))))
+
+    expected, size = Counter(), settings.SEQUENCE_LENGTH
+    for key, text in remaining.items():
+        ids = whole_text_ids(settings.PACKING_TOKENIZER, text)
+        expected.update((key, ids[:end][-size:]) for end in range(len(ids), 0, -size))
+    assert found == expected
 
 
 @pytest.mark.parametrize("name", list(STAGES)[:-1])

@@ -21,7 +21,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 # Pieces that sit on the borders of the split rules and of Unicode normalisation.
 TRICKY = [
-    *"aZ19 \n\t\r\x0b\x1c\x00.'<=éΣİß̸́\x85  　 한字\U0001f6d2",
+    *"aZ19 \n\t\r\x0b\x1c\x00.'<=éΣİß\u0301\u0338\x85\u00a0\u2003\u3000 한字\U0001f6d2",
     *("'s", "'ll", "  ", "word", "<|endoftext|>", "<|startoftext|>", "<|endof"),
 ]
 

@@ -11,7 +11,7 @@ from cohortkit.llm.suffix_automaton import SuffixAutomaton
 from cohortkit.llm.words import ALPHANUMERIC, LOWER_CASE, VERBATIM, Words
 from tests.llm.corpus import ascii_lower, plain_words, spaced_words
 
-TEXTS = st.lists(st.none() | st.text("aB1 \n\x0b\x1c,_é İ\U0001f6d2", max_size=12), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aB1 \n\x0b\x1c,_é\u00a0İ\U0001f6d2", max_size=12), max_size=6)
 SEQUENCES = st.lists(st.text("abc", max_size=14), max_size=5)
 
 
