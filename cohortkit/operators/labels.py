@@ -77,19 +77,20 @@ def attach_outcomes(
     transactions: DataFrame,
     horizon_days: int = HORIZON_DAYS,
     prior_spend: bool = False,
+    exact: bool = False,
 ) -> DataFrame:
     """Add the actual outcome to rows that have a `customer_id` and a `snapshot_date`.
 
-    With `prior_spend`, `monetary` is added too: the customer's spend before the snapshot. So are
-    both amounts in exact units, for reports. The transactions are reduced to spans first, so a hot
-    customer reaches the join as a few rows.
+    With `prior_spend`, `monetary` is added too: the customer's spend before the snapshot. `exact`
+    adds the amounts in units as well, for reports that sum them. The transactions are reduced to
+    spans first, so a hot customer reaches the join as a few rows.
     """
     calendar = calendar_of(predictions)
     tallies = [outcome_tally(calendar, horizon_days)]
     added = [*OUTCOMES]
     if prior_spend:
         tallies.append(Tally(history(calendar), sums={"monetary_units": to_units("amount")}))
-        added += [to_amount("monetary_units").alias("monetary"), "monetary_units", "later_units"]
+        added.append(to_amount("monetary_units").alias("monetary"))
 
     spans = customer_spans(transactions, calendar, *tallies)
     spans = spans.withColumnRenamed("customer_id", "_buyer")
@@ -97,6 +98,8 @@ def attach_outcomes(
     covers = F.expr("customer_id = _buyer AND _slot >= first_slot AND _slot < stop_slot")
     totals = [name for tally in tallies for name in tally.sums]
     matched = slotted.join(spans, covers, "left").fillna(0, totals)
+    if exact:
+        added += [name for name in totals if name.endswith("_units")]
     return with_outcomes(matched).select(*predictions.columns, *added)
 
 

@@ -25,7 +25,8 @@ _PREDICTIONS = f"""(
 def _predictions(spark: SparkSession, data_dir: str, prior_spend: bool = False) -> DataFrame:
     """Each distinct logged score with its band and what the customer then did."""
     logged = read_table(spark, data_dir, "score_log").dropna(subset=["score"]).distinct()
-    judged = labels.attach_outcomes(logged, purchases(spark, data_dir), prior_spend=prior_spend)
+    transactions = purchases(spark, data_dir)
+    judged = labels.attach_outcomes(logged, transactions, prior_spend=prior_spend, exact=True)
     return ScoreBands().assign(judged)
 
 
