@@ -1,8 +1,8 @@
 """A corpus as binary files of token ids, in ascending order of `doc_id`.
 
-A folder holds the files (see `token_format`) and a Parquet `manifest` that lists them. Each task
-attempt writes under names of its own, and Spark commits the manifest. So a file of a failed
-attempt is never listed, and a folder without a finished manifest cannot be read.
+A folder holds the files (see `token_format`) and the stored table `manifest` that lists them. Each
+task attempt writes under names of its own, and the manifest is committed last. So a file of a
+failed attempt is never listed, and a stopped job can simply be run again.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,7 @@ from cohortkit.llm.tokenization import ENCODED_AT_ONCE, DocumentTokenizer
 from cohortkit.session import shuffle_partitions
 from cohortkit.sources.files import Location
 from cohortkit.sources.scratch import scratch_scope
+from cohortkit.sources.stored import StoredTable
 
 _MANIFEST = "file_name string, start bigint, n_documents bigint, n_tokens bigint, n_bytes bigint"
 _RETURNED_AT_ONCE = 4 << 20
@@ -34,7 +35,8 @@ def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str
     is written again. A null or empty text is just the end id. Other columns are not stored.
     """
     target = Location(docs.sparkSession, folder)
-    if (target / "manifest" / "_SUCCESS").exists():
+    manifest = StoredTable(docs.sparkSession, f"{folder}/manifest")
+    if manifest.exists():
         raise FileExistsError(f"{folder} already holds token files")
     address, id_type = target.uri(), np.min_scalar_type(tokenizer.id_limit - 1)
 
@@ -59,15 +61,12 @@ def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str
                 }
 
         documents = encoded.where(F.col("ids").isNotNull()).drop("counts")
-        manifest = map_batches(documents, write, _MANIFEST)
-        manifest.write.mode("append").parquet((target / "manifest").path)
+        manifest.replace(map_batches(documents, write, _MANIFEST))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: `file_name`, `start`, `n_documents`, `n_tokens` and `n_bytes`."""
-    manifest = Location(spark, folder) / "manifest"
-    (manifest / "_SUCCESS").require("The mark of finished token files")
-    return spark.read.schema(_MANIFEST).parquet(manifest.path)
+    return StoredTable(spark, f"{folder}/manifest").read()
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 # Pieces that sit on the borders of the split rules and of Unicode normalisation.
 TRICKY = [
     *"aZ19 \n\t\r\x0b\x1c\x00.'<=éΣİß\u0301\u0338\x85\u00a0\u2003\u3000 한字\U0001f6d2",
-    *("'s", "'ll", "  ", "word", "<|endoftext|>", "<|startoftext|>", "<|endof"),
+    *("'s", "'ll", "  ", "word", "Яÿ×", "<|endoftext|>", "<|startoftext|>", "<|endof"),
 ]
 
 
@@ -107,7 +107,7 @@ def test_files_hold_every_document_in_order(spark, tokenizer, tmp_path):
 
 
 def test_an_empty_corpus_is_written_once_and_an_unfinished_one_not_read(spark, tokenizer, tmp_path):
-    with pytest.raises(FileNotFoundError, match="finished"):
+    with pytest.raises(FileNotFoundError, match="manifest"):
         read_token_files(spark, str(tmp_path))
     write_token_files(documents(spark, []), tokenizer, str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).collect() == []
