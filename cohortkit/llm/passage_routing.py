@@ -13,15 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.frames import arrow_schema, conform, map_batches, sliced
+from cohortkit.llm.frames import map_batches, sliced
 from cohortkit.llm.ragged import binary_rows, flatten, offsets_of
-from cohortkit.llm.words import VERBATIM, Words
+from cohortkit.llm.words import VERBATIM, Words, scramble
 
 BLOCK_WORDS = 256
 
-_ROUTES = """
-    doc_id bigint, start bigint, end bigint,
-    source_id bigint, source_start bigint, source_end bigint"""
+_ROUTES = "doc_id bigint, start int, end int, source_id bigint, source_start int, source_end int"
+_STRETCH = [("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")]
+_ROUTE = np.dtype([*_STRETCH, ("source_id", "<i8"), ("source_start", "<i4"), ("source_end", "<i4")])
+_PACKED_ROUTES = "bucket bigint, routes binary"
 _TEXT_BYTES_AT_ONCE = 6 << 20
 
 
@@ -49,29 +50,36 @@ def find_routes(docs: DataFrame, window: int) -> DataFrame:
     """
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = math.ceil(total_bytes / _TEXT_BYTES_AT_ONCE)
-    schema = arrow_schema(_ROUTES)
 
     def match_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in sliced(batches, _TEXT_BYTES_AT_ONCE):
             windows = _windows_of(batch, window)
             earliest = _earliest(windows)
-            routes = _routes(windows, earliest, window)
-            yield {**routes, "bucket": routes["doc_id"].to_numpy() % buckets}
-            yield _pack(_unrouted(windows, earliest), buckets)
+            yield _pack_routes(_routes(windows, earliest, window), buckets)
+            yield _pack_windows(_unrouted(windows, earliest), buckets)
 
-    def match_bucket(rows):
+    def match_by_hash(rows):
         arrays = (flatten(rows[name], kind)[0] for name, kind in _PACKED_AS._asdict().items())
         windows = _Windows(*arrays)
-        routes = _routes(windows, _earliest(windows), window)
-        return pa.concat_tables([conform(routes, schema), rows.select(schema.names).drop_null()])
+        routes = flatten(rows["routes"], _ROUTE)[0], _routes(windows, _earliest(windows), window)
+        return pa.table(_pack_routes(np.concatenate(routes), buckets))
+
+    def merge_by_document(rows):
+        merged = _merge(flatten(rows["routes"], _ROUTE)[0])
+        return pa.table({name: merged[name].copy() for name in _ROUTE.names})
 
     # A retried task must slice its rows as before, since some buckets may hold its first output.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions(
         "doc_id", "text"
     )
-    packed = f"bucket bigint, hashes binary, doc_ids binary, positions binary, {_ROUTES}"
-    matched = map_batches(ordered, match_within_task, packed)
-    return matched.groupBy("bucket").applyInArrow(match_bucket, _ROUTES)
+    packed = f"{_PACKED_ROUTES}, hashes binary, doc_ids binary, positions binary"
+    return (
+        map_batches(ordered, match_within_task, packed)
+        .groupBy("bucket")
+        .applyInArrow(match_by_hash, _PACKED_ROUTES)
+        .groupBy("bucket")
+        .applyInArrow(merge_by_document, _ROUTES)
+    )
 
 
 def _windows_of(batch: pa.RecordBatch, window: int) -> _Windows:
@@ -83,13 +91,24 @@ def _windows_of(batch: pa.RecordBatch, window: int) -> _Windows:
     return _Windows(words.hashes(starts, starts + window), doc_ids, positions)
 
 
-def _pack(windows: _Windows, buckets: int) -> dict:
-    """One row per bucket, with its windows as three plain arrays."""
-    bucket = (windows.hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+def _deal(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that the keys hash to, an order that groups them so, and the groups' offsets."""
+    bucket = ((scramble(keys) >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
     used, sizes = np.unique(bucket, return_counts=True)
-    grouped = windows.take(np.argsort(bucket, kind="stable"))._asdict()
-    packed = {name: binary_rows(values, offsets_of(sizes)) for name, values in grouped.items()}
-    return {"bucket": used, **packed}
+    return used.astype(np.int64), np.argsort(bucket, kind="stable"), offsets_of(sizes)
+
+
+def _pack_windows(windows: _Windows, buckets: int) -> dict:
+    """One row per bucket of hashes, with its windows as three plain arrays."""
+    used, order, offsets = _deal(windows.hashes, buckets)
+    arrays = windows.take(order)._asdict()
+    return {"bucket": used, **{name: binary_rows(arrays[name], offsets) for name in arrays}}
+
+
+def _pack_routes(routes: np.ndarray, buckets: int) -> dict:
+    """One row per bucket of documents."""
+    used, order, offsets = _deal(routes["doc_id"], buckets)
+    return {"bucket": used, "routes": binary_rows(routes[order], offsets).cast(pa.binary())}
 
 
 def _earliest(windows: _Windows) -> np.ndarray:
@@ -116,25 +135,22 @@ def _unrouted(windows: _Windows, earliest: np.ndarray) -> _Windows:
     return windows.take(kept)
 
 
-def _routes(windows: _Windows, earliest: np.ndarray, window: int) -> dict:
-    """From the windows of later documents to their `earliest`, merged per pair of blocks."""
+def _routes(windows: _Windows, earliest: np.ndarray, window: int) -> np.ndarray:
+    """From the windows of later documents to their `earliest`."""
     is_later = windows.doc_ids > windows.doc_ids[earliest]
-    later, source = windows.take(is_later), windows.take(earliest[is_later])
-    keys = {
-        "doc_id": later.doc_ids,
-        "block": later.positions // BLOCK_WORDS,
-        "source_id": source.doc_ids,
-        "source_block": source.positions // BLOCK_WORDS,
-    }
-    extents = {
-        "start": (later.positions, "min"),
-        "end": (later.positions + window, "max"),
-        "source_start": (source.positions, "min"),
-        "source_end": (source.positions + window, "max"),
-    }
-    pairs = pa.table({**keys, **{name: values for name, (values, _) in extents.items()}})
-    merged = pairs.group_by(list(keys), use_threads=False).aggregate(
-        [(name, how) for name, (_, how) in extents.items()]
-    )
-    routes = {name: merged[f"{name}_{how}"] for name, (_, how) in extents.items()}
-    return {"doc_id": merged["doc_id"], "source_id": merged["source_id"], **routes}
+    sides = windows.take(is_later), windows.take(earliest[is_later])
+    fields = [f for side in sides for f in (side.doc_ids, side.positions, side.positions + window)]
+    return _merge(np.rec.fromarrays(fields, dtype=_ROUTE))
+
+
+def _merge(routes: np.ndarray) -> np.ndarray:
+    """One route for each pair of a block and a source block, reaching over all of theirs."""
+    blocks = routes["start"] // BLOCK_WORDS, routes["source_start"] // BLOCK_WORDS
+    keys = np.stack([*blocks, routes["source_id"], routes["doc_id"]])
+    order = np.lexsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[:, order], prepend=-1).any(axis=0))
+    merged = np.array(routes[order[firsts]], _ROUTE)
+    for side in ("", "source_"):
+        for name, outermost in ((f"{side}start", np.minimum), (f"{side}end", np.maximum)):
+            merged[name] = outermost.reduceat(routes[name][order], firsts)
+    return merged

@@ -24,7 +24,7 @@ from cohortkit.llm.learning import (
     sigmoid,
 )
 from cohortkit.llm.ragged import covering_windows, expand_ranges, flatten, offsets_of, row_numbers
-from cohortkit.llm.words import ALPHANUMERIC, Words, hash_ranges
+from cohortkit.llm.words import ALPHANUMERIC, Words, hash_ranges, scramble
 
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
@@ -36,7 +36,6 @@ _TABLES = ("words", "characters")
 _WINDOWS_AT_ONCE = 1024
 _LEARNING_RATE, _EMBEDDING_RATE = 0.02, 0.3
 _PRIOR_USES = 4
-_FIBONACCI = np.uint64(0x9E3779B97F4A7C15)
 
 
 class ToxicityClassifier(TextClassifier):
@@ -152,8 +151,7 @@ def _character_grams(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
 
 
 def _table_rows(values: np.ndarray) -> np.ndarray:
-    mixed = (values ^ (values >> np.uint64(32))) * _FIBONACCI
-    return (mixed >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    return (scramble(values) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
 def _initial_tables(texts: pa.Array, targets: np.ndarray) -> Weights:

@@ -54,6 +54,12 @@ def hash_ranges(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return hashes
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Fibonacci hashing of 64-bit integers: the high bits of the result are evenly spread."""
+    bits = values.astype(np.uint64)
+    return (bits ^ (bits >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+
+
 class Words:
     """The words of a column of texts, numbered through from the first text to the last.
 
