@@ -136,6 +136,11 @@ def _busiest_shards(loads: DataFrame, max_words: int) -> list[int]:
     return [row.shard for row, size in zip(busiest, sizes) if size <= max_words]
 
 
+def _reference(passages: DataFrame, *more: str) -> DataFrame:
+    """What the automata are built from. A repeated row counts once, so it cannot swell a shard."""
+    return passages.where("is_reference").select("shard", "doc_id", "text", *more).distinct()
+
+
 def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
     """Build the automata in tasks, broadcast them, and stream the passages where they lie."""
 
@@ -143,7 +148,7 @@ def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
         automaton = pickle.dumps(_automaton_of(reference))
         return pa.table({"shard": reference["shard"][:1], "automaton": [automaton]})
 
-    shards = passages.where("is_reference").groupBy("shard")
+    shards = _reference(passages).groupBy("shard")
     built = shards.applyInArrow(build, "shard bigint, automaton binary").collect()
     automata = passages.sparkSession.sparkContext.broadcast(
         {row.shard: pickle.loads(row.automaton) for row in built}
@@ -168,7 +173,7 @@ def _match_in_place(
 
     copies = whole_quotient(F.col("streamed"), shard_words * _STREAMED_PER_REFERENCE_WORD) + 1
     loaded = lookup_join(passages, loads, ["shard"], "inner", loads.count())
-    reference = loaded.where("is_reference").withColumn(
+    reference = _reference(loaded, "streamed").withColumn(
         "copy", F.explode(F.sequence(F.lit(0), copies - 1))
     )
     streamed = loaded.where(~F.col("is_reference")).withColumn(
