@@ -5,7 +5,7 @@ task attempt writes under names of its own, and the manifest is committed last.
 failed attempt is never listed, and a stopped job can simply be run again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from uuid import uuid4
 
@@ -26,6 +26,7 @@ from cohortkit.sources.stored import StoredTable
 
 _MANIFEST = "file_name string, start bigint, n_documents bigint, n_tokens bigint, n_bytes bigint"
 _RETURNED_AT_ONCE = 4 << 20
+_SUBTOTALS = 16
 
 
 def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str) -> None:
@@ -43,7 +44,7 @@ def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str
     with scratch_scope():
         encoded = settle(_encode_in_order(docs, tokenizer, id_type), "zstd")
         summaries = encoded.where(F.col("counts").isNotNull())
-        id_of_rank, range_starts = _rank_ids(summaries), _range_starts(summaries)
+        id_of_rank, range_starts = _rank_ids(summaries, tokenizer), _range_starts(summaries)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             store, path = _open_folder(address)
@@ -113,9 +114,7 @@ def _encode_in_order(docs: DataFrame, tokenizer: DocumentTokenizer, id_type: np.
                 "ids": binary_rows(ids.astype(id_type), offsets),
             }
             position += len(ids)
-        used = np.flatnonzero(counts)
-        by_id = pa.MapArray.from_arrays([0, len(used)], used, counts[used])
-        yield {"position": [position], "counts": by_id}
+        yield {"position": [position], "counts": [counts.tobytes()]}
 
     order = "doc_id", F.xxhash64("text")
     ordered = (
@@ -123,15 +122,25 @@ def _encode_in_order(docs: DataFrame, tokenizer: DocumentTokenizer, id_type: np.
         .repartitionByRange(shuffle_partitions(docs.sparkSession), *order)
         .sortWithinPartitions(*order)
     )
-    schema = "doc_id bigint, position bigint, ids binary, counts map<bigint, bigint>"
+    schema = "doc_id bigint, position bigint, ids binary, counts binary"
     return map_batches(ordered, encode, schema).withColumn("range", F.spark_partition_id())
 
 
-def _rank_ids(summaries: DataFrame) -> np.ndarray:
+def _rank_ids(summaries: DataFrame, tokenizer: DocumentTokenizer) -> np.ndarray:
     """The ids in use, the most frequent first and the smaller one on a tie."""
-    counts = summaries.select(F.explode("counts").alias("id", "count"))
-    totals = counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    return totals.sort_by([("count", "descending"), ("id", "ascending")])["id"].to_numpy()
+
+    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(tokenizer.id_limit, np.int64)
+        for batch in batches:
+            counts += flatten(batch["counts"], np.int64)[0].reshape(-1, len(counts)).sum(axis=0)
+        return counts
+
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        yield {"counts": [total(batches).tobytes()]}
+
+    dealt = summaries.select("counts").repartition(_SUBTOTALS)
+    counts = total(map_batches(dealt, subtotal, "counts binary").toArrow().to_batches())
+    return np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
 
 
 def _range_starts(summaries: DataFrame) -> np.ndarray:
