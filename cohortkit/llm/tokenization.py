@@ -8,6 +8,7 @@ texts, which is what happens with any other tokenizer.
 import json
 import re
 import string
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -32,10 +33,11 @@ _FRAGMENTS_PER_CALL = 1_000
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _KEEP_MATCHES = {"type": "Split", "behavior": "Removed", "invert": True}
-_LOCAL_SPLITTERS = (
-    [{**_BYTE_LEVEL, "use_regex": True}],
-    [{**_KEEP_MATCHES, "pattern": {"Regex": _WORD_PATTERN}}, {**_BYTE_LEVEL, "use_regex": False}],
-)
+_SPACED_WORDS = [{**_BYTE_LEVEL, "use_regex": True}]
+_WORDS_ONLY = [
+    {**_KEEP_MATCHES, "pattern": {"Regex": _WORD_PATTERN}},
+    {**_BYTE_LEVEL, "use_regex": False},
+]
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -54,6 +56,14 @@ _BLANK = _byte_class(b" \n")
 _SOLID_PAIR = _byte_class(range(0xC3, 0xE0))
 _SOLID_TRIPLE = _byte_class([0xE0, *range(0xE4, 0xF0)])
 
+# A word that those steps leave in one piece and unchanged, but for its case and leading space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+# Byte-level vocabularies write each unprintable byte as a character from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
 
 @dataclass(frozen=True)
 class DocumentTokenizer:
@@ -83,9 +93,12 @@ class FragmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         settings = json.loads(definition)
         self._cuts_are_safe = _cuts_are_safe(settings)
         self._added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        self._folds_case = {"type": "Lowercase"} in _steps(settings["normalizer"])
+        self._drops_space = _steps(settings["pre_tokenizer"]) == _WORDS_ONLY
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -123,12 +136,27 @@ class FragmentEncoder:
         found = list(map(self._known.get, fragments))
         missing = [position for position, ids in enumerate(found) if ids is None]
         unknown = [fragments[position] for position in missing]
-        encode = self._encode_together if self._cuts_are_safe else self._encode_each
+        encode = self._encode_fragments if self._cuts_are_safe else self._encode_each
         for position, fragment, ids in zip(missing, unknown, encode(unknown)):
             found[position] = self._known[fragment] = ids
             self._known_bytes += len(fragment) + len(ids) + _BYTES_PER_ENTRY
         return pa.array(found, pa.large_binary())
 
+    def _encode_fragments(self, fragments: list[bytes]) -> Iterator[bytes]:
+        direct = list(map(self._encode_plain_word, fragments))
+        others = self._encode_together([text for text, ids in zip(fragments, direct) if not ids])
+        return (ids or next(others) for ids in direct)
+
+    def _encode_plain_word(self, fragment: bytes) -> bytes | None:
+        """Go straight to the tokenizer's model; the steps before it cost twice as much."""
+        word = fragment.decode(errors="replace")
+        if not _PLAIN_WORD.fullmatch(word):
+            return None
+        word = word.lower() if self._folds_case else word
+        word = word.lstrip() if self._drops_space else word
+        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_SPELLING))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
     def _encode_each(self, texts: list[bytes]) -> Iterator[bytes]:
         for text in texts:
             batch = [text.decode(errors="replace")]
@@ -156,17 +184,19 @@ def _encoder_of(definition: str) -> FragmentEncoder:
     return FragmentEncoder(definition)
 
 
-def _cuts_are_safe(settings: dict) -> bool:
-    def steps(stage: str, members: str) -> list[dict]:
-        return settings[stage].get(members, [settings[stage]]) if settings[stage] else []
+def _steps(stage: dict | None) -> list[dict]:
+    """The steps of a normalizer or pre-tokenizer, which may be a sequence, one step or none."""
+    return stage.get("normalizers", stage.get("pretokenizers", [stage])) if stage else []
+
 
+def _cuts_are_safe(settings: dict) -> bool:
     def is_plain(token: dict) -> bool:
         flags = ("single_word", "lstrip", "rstrip", "normalized")
         return bool(re.fullmatch(r"<\|\w+\|>", token["content"])) and not any(map(token.get, flags))
 
     return (
-        steps("pre_tokenizer", "pretokenizers") in _LOCAL_SPLITTERS
-        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        _steps(settings["pre_tokenizer"]) in (_SPACED_WORDS, _WORDS_ONLY)
+        and all(step in _LOCAL_NORMALIZERS for step in _steps(settings["normalizer"]))
         and bool(settings["added_tokens"])
         and all(map(is_plain, settings["added_tokens"]))
     )
