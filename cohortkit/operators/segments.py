@@ -41,6 +41,7 @@ SEGMENT_RULES = {
 DEFAULT_SEGMENT = "Others"
 
 _QUINTILES = 5
+_LARGEST = 2**63 - 1
 _LEAST_SPANS_PER_TASK = 20_000
 
 
@@ -64,23 +65,35 @@ def _last_positions(total: Column) -> list[Column]:
     return [whole_quotient(number * (total - 1), _QUINTILES) for number in range(1, _QUINTILES)]
 
 
+def _stack(spans: DataFrame) -> DataFrame:
+    """One row per span and `measure`, ordered by a 64-bit `value`.
+
+    Decimals are slow to compare, so a total keeps its decimal, as `huge`, only if it does not fit.
+    """
+    *counts, units = _sort_values()
+    clamped = F.greatest(F.least(units, F.lit(_LARGEST)), F.lit(-_LARGEST)).cast("long")
+    stacked = spans.select(
+        "customer_id",
+        "first_slot",
+        "stop_slot",
+        F.when(F.abs(units) >= _LARGEST, units).alias("huge"),
+        F.array(*counts, clamped).alias("values"),
+    ).select("*", F.posexplode("values").alias("measure", "value"))
+    is_monetary = F.col("measure") == MEASURES.index("monetary")
+    return stacked.drop("values").withColumn("huge", F.when(is_monetary, F.col("huge")))
+
+
 def quintile_borders(spans: DataFrame) -> DataFrame:
     """One row per slot, with the value and id of the four border customers of each measure.
 
     The search works on the spans themselves, which are read three times and should be
     materialized. Only the spans near a border are ever expanded to snapshots.
     """
-    keys, order = ["slot", "measure"], ["value", "customer_id"]
+    keys, order = ["slot", "measure"], ["value", "huge", "customer_id"]
     length = F.col("stop_slot") - F.col("first_slot")
     span_count, mean_length = spans.agg(F.count("*"), F.avg(length)).first()
-    stacked = spans.select(
-        "customer_id",
-        "first_slot",
-        "stop_slot",
-        F.posexplode(F.array(*_sort_values())).alias("measure", "value"),
-    )
     ranged = with_ranges(
-        stacked, ["measure", *order], span_count, len(MEASURES), weight=length / mean_length
+        _stack(spans), ["measure", *order], span_count, len(MEASURES), weight=length / mean_length
     )
     if RANGE in ranged.columns:
         sizes = count_per_slot(ranged, ["measure", RANGE])
@@ -94,15 +107,13 @@ def quintile_borders(spans: DataFrame) -> DataFrame:
 
     in_order = F.sort_array(F.collect_list(F.struct("measure", "position_no", *order)))
     names = [f"{measure}_{number}" for measure in MEASURES for number in range(1, _QUINTILES)]
-    columns = [
-        f"borders[{index}].{field} AS {name}_{field}"
-        for index, name in enumerate(names)
-        for field in order
-    ]
-    wide = borders.groupBy("slot").agg(in_order.alias("borders")).selectExpr("slot", *columns)
-    # Stacking made decimals of days and counts, which every row of the panel is compared with.
-    counted = [f"{name}_value" for name in names if not name.startswith("monetary")]
-    return wide.withColumns({name: F.col(name).cast("long") for name in counted})
+    columns = []
+    for index, name in enumerate(names):
+        border = f"borders[{index}]"
+        exact = f"{border}.huge" if name.startswith("monetary") else "NULL"
+        columns.append(f"coalesce({exact}, {border}.value) AS {name}_value")
+        columns.append(f"{border}.customer_id AS {name}_customer_id")
+    return borders.groupBy("slot").agg(in_order.alias("borders")).selectExpr("slot", *columns)
 
 
 def _scores(quintiles: list[Column]) -> dict[str, Column]:

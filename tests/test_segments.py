@@ -103,3 +103,13 @@ def test_backfill_resumes_after_a_stop_and_builds_only_what_is_missing(
     assert_same_rows(history, segments.rfm_segments(messy, FORTNIGHTS).select(*history.columns))
     untouched = backfill_segments(messy.limit(0), path, FORTNIGHTS).read()
     assert set(untouched.inputFiles()) == set(history.inputFiles())
+
+
+@pytest.mark.parametrize("limit", [2, 1_000])
+def test_totals_beyond_64_bits_are_ranked_exactly(spark, limit):
+    paid = {"e": [-2e15], "d": [-1e15], "c": [5.0], "b": [1e15], "a": [1e15, 0.0001]}
+    rows = [(who, 1, "2024-01-05", amount) for who, amounts in paid.items() for amount in amounts]
+    with small_groups(spark, limit):
+        scored = segments.rfm_segments(transactions_of(spark, rows), "2024-02-01")
+    scores = by_key(scored, "customer_id", "rfm_score")
+    assert [scores[who][-1] for who in paid] == list("12345")
