@@ -27,10 +27,11 @@ from cohortkit.sources.scratch import scratch_path, scratch_scope
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, as it does every null or blank text.
 
-    Repeated rows and rows without an id are judged like any other.
+    The model learns from the `documents` table, which the labels describe, so `docs` need no labels
+    of their own. Repeated rows and rows without an id are judged like any other.
     """
-    docs = _document_columns(docs)
-    model = train_quality_classifier(docs, settings.QUALITY_HOLDOUT.training_labels(spark, sf_dir))
+    docs, labels = _document_columns(docs), settings.QUALITY_HOLDOUT.training_labels(spark, sf_dir)
+    model = train_quality_classifier(read_corpus_table(spark, sf_dir, "documents"), labels)
     return model.score(docs).where(F.col("predicted") == 1).select(*docs.columns)
 
 

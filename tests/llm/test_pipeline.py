@@ -50,6 +50,10 @@ def test_every_stage_takes_effect(spark, corpus, tmp_path):
     assert found == expected
 
 
+def with_words(rows: Counter, at_least: int) -> Counter:
+    return Counter(row for row in rows.elements() if len(spaced_words(row[1])) >= at_least)
+
+
 @pytest.mark.parametrize("name", list(STAGES)[:-1])
 def test_a_stage_takes_odd_rows_and_returns_documents(spark, corpus, name):
     docs = documents(spark, odd_rows(), clashing=True)
@@ -57,7 +61,7 @@ def test_a_stage_takes_odd_rows_and_returns_documents(spark, corpus, name):
     assert result.dtypes == docs.select(*DOCUMENT_COLUMNS).dtypes
     given, kept = (results(rows, *DOCUMENT_COLUMNS) for rows in (docs, result))
     if name == "quality_classifier":
-        assert kept == {row: count for row, count in given.items() if spaced_words(row[1])}
+        assert with_words(given, 50) <= kept <= with_words(given, 1)
     elif name == "simhash_near_dedup":
         assert kept < given and set(kept.values()) == {1}
     else:
