@@ -24,8 +24,8 @@ def train_churn_model(
     """Train at one cutoff and score the customers of a later one.
 
     A customer has churned if no transaction follows within `horizon_days`. The linear fit runs
-    until it converges, and warns if `max_rounds` come first. Returns the model, and the
-    later features with the actual `churned` and the predicted `churn_score`.
+    until it converges, and warns if `max_rounds` come first. Returns the model, and the later
+    features with the actual `churned` and the predicted `churn_score`.
     """
     cutoffs = [as_date(training_cutoff), as_date(scoring_cutoff)]
     if cutoffs[0] + timedelta(horizon_days) > cutoffs[1]:

@@ -23,7 +23,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut its lineage in the shared folder, unless the session has its own for that."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, shared_folder(spark)).uri())
+        spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, shared_folder(spark)).path)
 
 
 @contextmanager

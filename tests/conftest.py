@@ -11,8 +11,6 @@ from tests.support import transactions_of
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny jobs, for which the JVM's optimizing compiler does not pay.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any arithmetic that is not on the wall clock.
         "spark.sql.session.timeZone": "America/New_York",

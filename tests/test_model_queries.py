@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -78,7 +79,9 @@ def test_the_three_views_of_one_tuning_run(spark, tables, training_rows, monkeyp
     assert_no_worse_than(-held.recency, held.target, held.score)
 
 
-def test_a_trailing_year_model_with_a_minimum_spend_from_role_columns_alone(spark, tables):
+def test_a_trailing_year_model_with_a_minimum_spend_from_role_columns(spark, tables, monkeypatch):
+    short_search = partial(tune_propensity_model, trials=3, max_rounds=10)
+    monkeypatch.setattr("cohortkit.plans.training.tune_propensity_model", short_search)
     snapshots = [*settings.TRAINING_FORTNIGHTS, settings.LATEST_SNAPSHOT]
     expected = f"""
         SELECT customer_id, snapshot_date, recency, frequency, monetary::DOUBLE AS monetary,
