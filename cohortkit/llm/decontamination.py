@@ -114,7 +114,11 @@ def find_contamination(
     `hit_spans` (word numbers, end excluded), `item_ids` (distinct, sorted as text) and
     `longest_match`, the most consecutive words shared with one item at a hit.
 
-    An item without words matches nothing. One without an id causes hits but is not listed.
+    A null text has no words. An item without an id causes hits but is not listed, and a repeated
+    item is listed once.
+
+    Texts of any length are read whole. Every row stays, repeated or without an id, and an empty
+    table stays empty. Input columns pass through, unless an added one takes their name.
 
     The benchmark is cut into automata of about `shard_bytes` of text, and `shards_per_pass` of
     them are broadcast at a time. A larger benchmark takes more passes over the documents.

@@ -58,7 +58,11 @@ class TextClassifier:
         return visible * sigmoid(self.logits(texts).astype(np.float64))
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add `score`, computed from the whole text and nothing else, and `predicted` (0 or 1)."""
+        """Add `score`, computed from the whole text and nothing else, and `predicted` (0 or 1).
+
+        A null or blank text scores 0. Every row stays, repeated or without an id, and an empty
+        table stays empty. Input columns pass through, unless an added one takes their name.
+        """
         spark = docs.sparkSession
         model = spark.sparkContext.broadcast(self)
         chance = text_function(

@@ -77,7 +77,11 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     the text (`char_start`, `char_end`), ends excluded. Every exact occurrence is reported, and an
     inexact one unless a closer match of the same phrase overlaps it.
 
-    `score` is the share of unedited characters in the closest finding, and 0 without any.
+    `score` is the share of unedited characters in the closest finding, and 0 without any, as for
+    a null or empty text.
+
+    Texts of any length are read whole. Every row stays, repeated or without an id, and an empty
+    table stays empty. Input columns pass through, unless an added one takes their name.
     """
     notices = tuple(notices)
     scan = text_function(docs.sparkSession, lambda texts: _scanner(notices).scan(texts), _FINDINGS)

@@ -75,9 +75,13 @@ def remove_frequent_lines(
 
 
 def apply_quality_rules(docs: DataFrame, **line_limits) -> DataFrame:
-    """The columns of `measure_texts` and `remove_frequent_lines`, and the verdict `kept`.
+    """The columns of `measure_texts` and `remove_frequent_lines`, and `kept`.
 
-    A document is kept if its input text passes the base rules and it is not depleted.
+    A document is kept if its input text passes the base rules and it is not depleted, so a null
+    or empty text never is.
+
+    Texts of any length are read whole. Every row stays, repeated or without an id, and an empty
+    table stays empty. Input columns pass through, unless an added one takes their name.
     """
     judged = remove_frequent_lines(measure_texts(docs), **line_limits)
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))

@@ -177,6 +177,10 @@ def find_personal_data(
 
     Positions are code points from 0, the end excluded. Spans are ordered by start, then as the
     recognizers are. Those of one kind are leftmost and never overlap; those of different kinds may.
+    A null or empty text has none.
+
+    Texts of any length are read whole. Every row stays, repeated or without an id, and an empty
+    table stays empty. Input columns pass through, unless an added one takes their name.
     """
     text = F.col("text")
     found = F.concat(*(_spans(text, each, rank) for rank, each in enumerate(recognizers)))

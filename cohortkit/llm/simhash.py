@@ -54,8 +54,9 @@ def near_duplicate_groups(
     """For each row its `doc_id`, `fingerprint` and `component_id`; other columns are left out.
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and a
-    component is named by the smallest id reachable through links. Texts without words share the
-    fingerprint 0. Rows without an id link like any other; a component of only such rows is null.
+    component is named by the smallest id reachable through links. Texts are read whole; null ones
+    and those without words share the fingerprint 0. Repeated rows and rows without an id link like
+    any other, and a component without any id is null. An empty table stays empty.
     """
     prints = _fingerprint_rows(docs, F.col("doc_id").cast("long"), shingle_words)
     grouped = _with_first_member(prints, max_distance)

@@ -59,6 +59,8 @@ def remove_repeated_passages(
 
     Repeats within one document stay, and so do those between rows of equal id. A row without an
     id has no place in the order: it loses nothing and causes no loss. A null text keeps nothing.
+    Texts of any length are read whole. Every row stays, repeated or without an id, and an empty
+    table stays empty. Input columns pass through, unless an added one takes their name.
 
     An automaton takes about 60 bytes per word. `shard_words` is the mean size of one, and at most
     `broadcast_words` are broadcast. Hashes only route, so nothing is ever removed wrongly; a

@@ -33,7 +33,8 @@ def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str
     """Tokenize every text, append the end id, and write the ids to a folder that has none yet.
 
     Null ids come first, rows of equal id are ordered by a hash of their text, and a repeated row
-    is written again. A null or empty text is just the end id. Other columns are not stored.
+    is written again. A null or empty text is just the end id. A text of any length lies in one
+    file, other columns are not stored, and an empty table gives a manifest without files.
     """
     target = Location(docs.sparkSession, folder)
     manifest = StoredTable(docs.sparkSession, f"{folder}/manifest")
