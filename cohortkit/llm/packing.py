@@ -24,9 +24,10 @@ from cohortkit.llm.frames import map_batches, settle, sliced, unused_name
 from cohortkit.llm.ragged import binary_rows, expand_ranges, offsets_of, row_numbers
 from cohortkit.llm.tokenization import ENCODED_AT_ONCE, DocumentTokenizer
 from cohortkit.operators.ranking import sum_before
-from cohortkit.session import group_row_limit
+from cohortkit.session import shuffle_partitions
 
 _MOST_RANGES = 1 << 16
+_LEAST_ROWS_PER_RANGE = 100
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int) -> DataFrame:
@@ -59,8 +60,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int
 def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add a `sequence_id` and an `offset` in it to rows whose `length` is 1 to `capacity`.
 
-    A sequence is filled from offset 0 without holes, longest piece first. Equal lengths are served
-    in input order. Any other length, null included, is refused.
+    A sequence is filled from offset 0 without holes, longest piece first. Among equal lengths, a
+    row's place in the input decides. Any other length, null included, is refused. Every row stays
+    with its other columns, and an empty table stays empty.
     """
     serial = unused_name(pieces)
     pieces = settle(pieces.withColumn(serial, F.monotonically_increasing_id()), "zstd")
@@ -154,10 +156,11 @@ def _offer_slots(entries: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> D
 def _with_levels(entries: DataFrame, capacity: int) -> DataFrame:
     """Range-sort by falling size, gaps first on a tie, and add each entry's nesting `level`.
 
-    A range holds gaps or pieces of one size. A size with many entries is cut into several.
+    A range holds gaps or pieces of one size. A size with over a task's share is cut into several.
     """
     counts = _count_by_size(entries, capacity).T[::-1].ravel()
-    rows_per_range = max(group_row_limit(entries.sparkSession), counts.sum() // _MOST_RANGES)
+    ranges = min(shuffle_partitions(entries.sparkSession), _MOST_RANGES)
+    rows_per_range = max(counts.sum() // ranges, _LEAST_ROWS_PER_RANGE)
     cuts = np.maximum(-(-counts // rows_per_range), 1)
     order = 2 * (capacity - F.col("size")) + F.col("is_piece").cast("int")
     part = F.pmod(F.xxhash64("id"), _element(cuts, order))
