@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The result has the same two columns, and no row for a node that is the smallest itself.
     """
-    links = _contract(links)
+    links = _contract(settle(links))
     while not _is_stars(links):
         lowest = settle(links.groupBy("node").agg(F.min("parent")).toDF("via", "next"))
         onward = links.withColumnRenamed("parent", "via")
@@ -67,11 +67,13 @@ def _contract(links: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return contract_stream((np.stack(batch.columns) for batch in batches), max_links)
 
-    # The first contraction leaves one link per node and portion, so no node is hot in the shuffle.
-    # Its output depends on row order, so it is stored: a retry must not mix two versions of it.
-    thinned = settle(map_batches(links.select("node", "parent"), contract, LINKS))
-    by_node = thinned.repartition("node").sortWithinPartitions("node", "parent")
-    return settle(map_batches(by_node, contract, LINKS).distinct())
+    def within_partitions(rows: DataFrame) -> DataFrame:
+        # The outcome depends on row order, and a retried task must give the same one.
+        return map_batches(rows.sortWithinPartitions("node", "parent"), contract, LINKS)
+
+    # The first pass leaves one link per node and portion, so no node is hot in the shuffle.
+    thinned = within_partitions(links.select("node", "parent"))
+    return settle(within_partitions(thinned.repartition("node")).distinct())
 
 
 def _is_stars(links: DataFrame) -> bool:

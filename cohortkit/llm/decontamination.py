@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from cohortkit.llm.suffix_automaton import SuffixAutomaton
 from cohortkit.llm.words import ALPHANUMERIC, SPANS, Words
 
 _FINDINGS = f"""
-    n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, longest_match int"""
+    n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, longest_match int,
+    clean_text string"""
 _SLICE_BYTES = 4 << 20
 
 
@@ -86,16 +88,19 @@ class _Findings:
         self.texts, self.item_ids = [np.empty(0, int)], [pa.array([], pa.string())]
 
     def to_arrow(self) -> pa.Array:
+        """Only a text with hits is sent back, as `clean_text`."""
         words, texts = self.words, np.concatenate(self.texts)
         spans = words.merge(*np.concatenate(self.spans, axis=1))
         order = np.argsort(texts)
         item_ids = pa.concat_arrays(self.item_ids).take(order)
+        hits = words.covered(*spans)
         return struct_of(
             n_words=words.counts,
-            n_hit=words.covered(*spans),
+            n_hit=hits,
             hit_spans=words.span_column(*spans),
             item_ids=list_rows(item_ids, texts[order], len(words.counts)),
             longest_match=self.longest,
+            clean_text=pc.if_else(hits > 0, words.without(*spans), None),
         )
 
 
@@ -111,8 +116,9 @@ def find_contamination(
 
     Words are runs of letters and digits, with A-Z in lower case. A match counts once it is
     `window` words long or covers the share `coverage` of its item. Adds `n_words`, `n_hit`,
-    `hit_spans` (word numbers, end excluded), `item_ids` (distinct, sorted as text) and
-    `longest_match`, the most consecutive words shared with one item at a hit.
+    `hit_spans` (word numbers, end excluded), `item_ids` (distinct, sorted as text), `longest_match`
+    (the most consecutive words shared with one item at a hit) and `clean_text`: the text without
+    its hit spans. A text without hits, null included, stays as it is.
 
     A null text has no words. An item without an id causes hits but is not listed, and a repeated
     item is listed once.
@@ -134,7 +140,7 @@ def find_contamination(
     for first in range(shards_per_pass, shards, shards_per_pass):
         shipped = broadcast_from(first)
         keyed = _unmarked(docs.select(row_key().alias(ROW_KEY), "text"))
-        earlier.append(settle(_scan(keyed, shipped).where("n_hit > 0").drop("text")))
+        earlier.append(settle(_scan(keyed, shipped).where("n_hit > 0").drop("text", "clean_text")))
         shipped.destroy()
     marked = attach(docs, row_key(), _combine(earlier)) if earlier else _unmarked(docs)
     return _scan(marked, broadcast_from(0))
@@ -143,23 +149,12 @@ def find_contamination(
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.8, **limits
 ) -> DataFrame:
-    """`find_contamination`, plus `clean_text`: the text without its hit spans.
+    """`find_contamination`, less the documents with over `max_hit_share` of their words hit.
 
-    A document with more than `max_hit_share` of its words hit is dropped, as little of its own
-    would be left. A text without hits, null included, is returned as it is.
+    Little of their own would be left. The others are to be used with their `clean_text`.
     """
-
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        words = Words(texts, ALPHANUMERIC)
-        return words.without(*words.read_spans(spans))
-
-    is_hit, text = F.col("n_hit") > 0, F.col("text")
-    shortened = text_function(docs.sparkSession, cut, "string")(F.when(is_hit, text), "hit_spans")
-    return (
-        find_contamination(docs, benchmark, **limits)
-        .where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-        .withColumn("clean_text", F.when(is_hit, shortened).otherwise(text))
-    )
+    marked = find_contamination(docs, benchmark, **limits)
+    return marked.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
 
 
 def _index_items(
@@ -205,8 +200,10 @@ def _scan(marked: DataFrame, indexes: Broadcast) -> DataFrame:
     search_texts = text_function(marked.sparkSession, search, _FINDINGS, _SLICE_BYTES)
     new = F.col(holder)
     item_ids = F.array_union(new.item_ids, F.coalesce("item_ids", F.array()))
-    merged = new.withField("item_ids", F.sort_array(F.array_compact(item_ids))).withField(
-        "longest_match", F.greatest(new.longest_match, "longest_match")
+    merged = (
+        new.withField("item_ids", F.sort_array(F.array_compact(item_ids)))
+        .withField("longest_match", F.greatest(new.longest_match, "longest_match"))
+        .withField("clean_text", F.coalesce(new.clean_text, "text"))
     )
     searched = marked.withColumn(holder, search_texts("text", "hit_spans"))
     return with_fields(searched, merged).drop(holder)

@@ -24,6 +24,7 @@ SLICE_BYTES = 1 << 20
 ROW_KEY = "row_key"
 
 _BYTES_PER_ROW = 256
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -106,8 +107,12 @@ def conform(columns: dict, schema: pa.Schema) -> pa.Table:
 
 
 def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """`materialize`, then free the shuffle files behind the table, which nothing needs again."""
-    with session_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+    """`materialize` with small Arrow batches, then free the shuffle files behind the table."""
+    spark = rows.sparkSession
+    with (
+        session_setting(spark, _DROP_SHUFFLE_FILES, "true"),
+        session_setting(spark, _ARROW_BATCH_BYTES, 7 * SLICE_BYTES),
+    ):
         return materialize(rows, compression)
 
 

@@ -16,7 +16,7 @@ from tests.llm.corpus import (
 from tests.support import by_key, frame, plan_of
 
 BENCHMARK = "item_id bigint, text string"
-ADDED = ("n_words", "n_hit", "hit_spans", "item_ids", "longest_match")
+ADDED = ("n_words", "n_hit", "hit_spans", "item_ids", "longest_match", "clean_text")
 
 # Made up for the tests: questions of a benchmark that does not exist.
 QUESTION = "Which of the nine moons of Tarvel is the only one to spin backwards, and why?"
@@ -78,10 +78,10 @@ def test_hits_match_brute_force(spark, window, coverage, sharding):
     assert found == brute_force(planted_rows(), window, coverage)
 
 
-def test_passages_are_cut_without_a_shuffle_and_bare_copies_dropped(spark):
+def test_passages_are_cut_in_one_pass_and_bare_copies_dropped(spark):
     rows = [(1, f"Café notes follow now. {QUESTION} Ask me."), (2, QUESTION), (3, None), (4, " a ")]
     cleaned = remove_contamination(documents(spark, rows), frame(spark, ITEMS, BENCHMARK))
-    assert "Exchange" not in plan_of(cleaned)
+    assert "Exchange" not in plan_of(cleaned) and plan_of(cleaned).count(") ArrowEvalPython") == 1
     assert by_key(cleaned, "doc_id", "clean_text", "longest_match") == {
         1: ("Café notes follow now. ? Ask me.", 16),
         3: (None, 0),
@@ -91,5 +91,5 @@ def test_passages_are_cut_without_a_shuffle_and_bare_copies_dropped(spark):
 
 def test_empty_tables(spark):
     no_items = find_contamination(documents(spark, [(1, QUESTION)]), frame(spark, [], BENCHMARK))
-    assert results(no_items, *ADDED) == {(16, 0, (), (), 0): 1}
+    assert results(no_items, *ADDED) == {(16, 0, (), (), 0, QUESTION): 1}
     assert remove_contamination(documents(spark, []), frame(spark, ITEMS, BENCHMARK)).isEmpty()
