@@ -23,7 +23,7 @@ _ROUTES = "doc_id bigint, start int, end int, source_id bigint, source_start int
 _STRETCH = [("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")]
 _ROUTE = np.dtype([*_STRETCH, ("source_id", "<i8"), ("source_start", "<i4"), ("source_end", "<i4")])
 _PACKED_ROUTES = "bucket bigint, routes binary"
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 class _Windows(NamedTuple):
