@@ -20,7 +20,7 @@ from cohortkit.functions.money import (
     total_units,
 )
 from cohortkit.operators.ranking import middle_positions, order_statistics, with_ranges
-from cohortkit.operators.skew import find_hot_keys, spread_by
+from cohortkit.operators.skew import Route, find_hot_keys, spread_by
 from cohortkit.operators.transactions import is_usable, resolve_cutoff, up_to_cutoff
 from cohortkit.sources.scratch import materialize
 
@@ -98,11 +98,15 @@ def daily_activity(transactions: DataFrame, *split_by: Column) -> DataFrame:
     )
 
 
+def _gap(first: str, last: str) -> Column:
+    """Whole days from the `last` time of the customer's previous row to this row's `first`."""
+    previous = F.lag(last).over(Window.partitionBy("customer_id").orderBy(first, last))
+    return F.coalesce(elapsed_days(previous, first).cast("long"), F.lit(0))
+
+
 def with_gaps(days: DataFrame) -> DataFrame:
     """Add to `daily_activity` the `gap` in whole days since the customer's previous day."""
-    previous = F.lag("last").over(Window.partitionBy("customer_id").orderBy("first", "last"))
-    gap = elapsed_days(previous, "first").cast("long")
-    return spread_by(days, "customer_id").withColumn("gap", F.coalesce(gap, F.lit(0)))
+    return spread_by(days, "customer_id").withColumn("gap", _gap("first", "last"))
 
 
 def gap_totals() -> list[Column]:
@@ -129,29 +133,27 @@ def _lifetime(first: Column, last: Column, row_count: Column) -> list[Column]:
     ]
 
 
+def _timing_statistics(first: str, last: str, rows: Column) -> list[Column]:
+    """Aggregates over entries that have a `gap` and stand for `rows` transactions of one day."""
+    count = F.sum(rows)
+    tenure, *lifetime = _lifetime(F.min(first), F.max(last), count)
+    weekday_rows = [F.sum(F.when(F.weekday(first) == day, rows).otherwise(0)) for day in range(7)]
+    busiest = F.array_position(F.array(*weekday_rows), F.greatest(*weekday_rows)) - 1
+    return [
+        tenure,
+        *lifetime,
+        *gap_statistics(count, *gap_totals()),
+        (count / F.greatest(tenure / DAYS_PER_MONTH, F.lit(1.0))).alias("txn_per_month"),
+        busiest.cast("int").alias("dow_mode"),
+        ((weekday_rows[5] + weekday_rows[6]) / count).alias("weekend_ratio"),
+    ]
+
+
 def _timing(rows: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     # A cutoff may fall within a day, so a day's rows on either side of it are kept apart.
     period = count_below(F.col("transaction_date"), [moment(cutoff) for cutoff in cutoffs[:-1]])
-    days = with_gaps(daily_activity(rows, period.alias("period")))
-    days = days.withColumn("weekday", F.weekday("day"))
-    weekday_rows = [F.expr(f"sum(if(weekday = {weekday}, rows, 0))") for weekday in range(7)]
-    totals = (
-        _at_cutoffs(days, cutoffs, "last")
-        .groupBy(*KEY)
-        .agg(
-            *_lifetime(F.min("first"), F.max("last"), F.sum("rows")),
-            *gap_statistics(F.sum("rows"), *gap_totals()),
-            F.array(*weekday_rows).alias("by_weekday"),
-        )
-    )
-    count, by_weekday = F.col("total_txn"), F.col("by_weekday")
-    return totals.withColumns(
-        {
-            "txn_per_month": count / F.greatest(F.col("tenure_days") / DAYS_PER_MONTH, F.lit(1.0)),
-            "dow_mode": (F.array_position(by_weekday, F.array_max(by_weekday)) - 1).cast("int"),
-            "weekend_ratio": (by_weekday[5] + by_weekday[6]) / count,
-        }
-    ).drop("by_weekday")
+    days = _at_cutoffs(with_gaps(daily_activity(rows, period.alias("period"))), cutoffs, "last")
+    return days.groupBy(*KEY).agg(*_timing_statistics("first", "last", F.col("rows")))
 
 
 def _amounts(rows: DataFrame) -> DataFrame:
@@ -201,12 +203,17 @@ def _recent_statistics(recent_days: Sequence[int]) -> list[Column]:
 
 
 def _ordinary_spend(
-    amounts: DataFrame, cutoffs: Sequence[datetime], also: Sequence[Column]
+    amounts: DataFrame, cutoffs: Sequence[datetime], also: Sequence[Column] = ()
 ) -> DataFrame:
-    """One shuffle: each customer's amounts are sorted in a task and read off at the middle."""
+    """One shuffle: each customer's amounts are sorted in a task and read off at the middle.
+
+    The aggregates in `also` may use each row's `gap`, which is computed only if they do.
+    """
+    gap = _gap("transaction_date", "transaction_date")
+    timelines = spread_by(amounts, "customer_id").withColumn("gap", gap)
     by_amount = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("units"))
     whole = by_amount.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = _at_cutoffs(spread_by(amounts, "customer_id"), cutoffs, "transaction_date").select(
+    ordered = _at_cutoffs(timelines, cutoffs, "transaction_date").select(
         "*",
         (F.row_number().over(by_amount) - 1).alias("position"),
         F.count("units").over(whole).alias("size"),
@@ -218,10 +225,10 @@ def _ordinary_spend(
 
 
 def _hot_spend(
-    amounts: DataFrame, cutoffs: Sequence[datetime], also: Sequence[Column]
+    amounts: DataFrame, cutoffs: Sequence[datetime], also: Sequence[Column] = ()
 ) -> DataFrame:
     """The same for hot customers, from partial aggregates and a distributed median search."""
-    known = _at_cutoffs(materialize(amounts), cutoffs, "transaction_date")
+    known = _at_cutoffs(amounts, cutoffs, "transaction_date")
     counts = materialize(known.where(F.col("units").isNotNull()).groupBy(*KEY, "units").count())
     ranged = with_ranges(counts, [*KEY, "units"], counts.count())
     middles = order_statistics(ranged, KEY, ["units"], middle_positions, weight="count")
@@ -230,13 +237,11 @@ def _hot_spend(
     return statistics.join(medians, list(KEY), "left")
 
 
-def _spend(rows: DataFrame, cutoffs: Sequence[datetime], also: Sequence[Column] = ()) -> DataFrame:
+def _by_customer_size(rows: DataFrame, ordinary: Route, hot: Route) -> DataFrame:
+    """Route each customer's amounts. Those of hot customers are stored, to be read repeatedly."""
     amounts = _amounts(rows)
-    return find_hot_keys(amounts, ["customer_id"]).route(
-        amounts,
-        ordinary=lambda part: _ordinary_spend(part, cutoffs, also),
-        hot=lambda part: _hot_spend(part, cutoffs, also),
-    )
+    hot_keys = find_hot_keys(amounts, ["customer_id"])
+    return hot_keys.route(amounts, ordinary, lambda part: hot(materialize(part)))
 
 
 def _with_flags(features: DataFrame) -> DataFrame:
@@ -262,7 +267,12 @@ def timing(transactions: DataFrame, cutoffs: Cutoffs = None) -> DataFrame:
 
 def spend(transactions: DataFrame, cutoffs: Cutoffs = None) -> DataFrame:
     """Total, mean, exact median, extremes, population deviation and sample skew of amounts."""
-    return _spend(*_known_rows(transactions, cutoffs)).select(*KEY, *SPEND)
+    rows, times = _known_rows(transactions, cutoffs)
+    return _by_customer_size(
+        rows,
+        ordinary=lambda part: _ordinary_spend(part, times),
+        hot=lambda part: _hot_spend(part, times),
+    ).select(*KEY, *SPEND)
 
 
 def recent_activity(
@@ -285,10 +295,18 @@ def flags(transactions: DataFrame, cutoffs: Cutoffs = None) -> DataFrame:
 def churn_features(
     transactions: DataFrame, cutoffs: Cutoffs = None, recent_days: Sequence[int] = RECENT_DAYS
 ) -> DataFrame:
-    """`timing`, `spend`, `recent_activity` and `flags` in one table."""
+    """`timing`, `spend`, `recent_activity` and `flags` in one table.
+
+    The transactions of all but hot customers are shuffled once, and their features need no join.
+    """
     rows, times = _known_rows(transactions, cutoffs)
-    money = _spend(rows, times, _recent_statistics(recent_days))
-    features = _timing(rows, times).join(money, list(KEY))
+    recent = _recent_statistics(recent_days)
+    rhythm = _timing_statistics("transaction_date", "transaction_date", F.lit(1))
+    features = _by_customer_size(
+        rows,
+        ordinary=lambda part: _ordinary_spend(part, times, [*recent, *rhythm]),
+        hot=lambda part: _hot_spend(part, times, recent).join(_timing(part, times), list(KEY)),
+    )
     return _with_flags(features).select(*KEY, *feature_names(recent_days))
 
 

@@ -1,4 +1,5 @@
 import math
+import re
 import statistics
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import churn, loyalty
 from cohortkit.operators.segments import rfm_segments
-from tests.support import by_key, exact_total, small_groups, transactions_of
+from tests.support import by_key, exact_total, small_groups, transactions_of, written_plans
 
 CUTOFFS = [datetime(2024, 2, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 6, 10)]
 
@@ -63,6 +64,14 @@ def test_features_equal_a_loop_over_customers(spark, messy, messy_rows, limit):
         assert {name: features[name] for name in expected} == pytest.approx(expected, abs=1e-9)
 
 
+def test_all_features_come_from_one_scan_and_one_shuffle(messy):
+    with written_plans() as plans:
+        churn.churn_features(messy, CUTOFFS)
+    (plan,) = plans
+    steps = re.findall(r"^\(\d+\) \w*(Scan|Exchange|Join)", plan, re.MULTILINE)
+    assert steps == ["Scan", "Exchange"]
+
+
 def test_degenerate_amounts(spark):
     amounts = {"same": [0.1] * 7, "none": [None] * 3, "cancelled": [0.1, 0.2, -0.3]}
     amounts["large"] = [1_000_000.0001, 1_000_000.0002, 1_000_000.0003]
