@@ -52,7 +52,7 @@ def contract_stream(parts: Iterable[np.ndarray], max_links: int) -> Iterator[dic
     Consecutive portions share one link, so a node whose links straddle them stays joined.
     """
     held, count = [np.empty((2, 0), np.int64)], 0
-    for part in parts:
+    for part in filter(np.size, parts):
         held.append(part)
         count += part.shape[1]
         if count >= max_links:
