@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from cohortkit.session import group_row_limit
 _BITS = 64
 _SIGNATURE = ["wildcard", "variant"]
 _LARGEST_JOINED_BUCKET = 32
+_LARGEST_UNSORTED_TILE = 500
 _COMPARED_AT_ONCE = 1 << 19
 
 
@@ -106,6 +108,20 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return joined.union(_tile_buckets(split("inner"), max_distance))
 
 
+def near_pairs(members: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Each near pair of one tile's fingerprints at least once, as two rows of bounded length."""
+    for ring, reach in _rings(members, max_distance):
+        if not reach:
+            continue
+        following = sliding_window_view(np.append(ring[1:], ring[:reach]), reach)
+        step = max(1, _COMPARED_AT_ONCE // reach)
+        for first in range(0, len(ring), step):
+            own, others = ring[first : first + step], following[first : first + step]
+            distances = np.bitwise_count((own[:, None] ^ others).view(np.uint64))
+            rows, columns = np.divmod(np.flatnonzero(distances <= max_distance), reach)
+            yield np.stack([own[rows], others[rows, columns]])
+
+
 def _fingerprint_rows(docs: DataFrame, key: Column, shingle_words: int) -> DataFrame:
     compute = partial(fingerprints_of, shingle_words=shingle_words)
     fingerprint = text_function(docs.sparkSession, compute, "bigint")
@@ -150,7 +166,7 @@ def _tile_buckets(index: DataFrame, max_distance: int) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tiles = (tile.values.to_numpy() for batch in batches for tile in batch["tile"])
-        pairs = (part for tile in tiles for part in _near_pairs(tile, max_distance))
+        pairs = (part for tile in tiles for part in near_pairs(tile, max_distance))
         return contract_stream(pairs, _COMPARED_AT_ONCE)
 
     cells = F.ceil(2 * F.col("members") / group_row_limit(index.sparkSession))
@@ -167,11 +183,20 @@ def _tile_buckets(index: DataFrame, max_distance: int) -> DataFrame:
     return map_batches(tiles.select("tile"), link, LINKS)
 
 
-def _near_pairs(members: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-    step = max(1, _COMPARED_AT_ONCE // len(members))
-    for first in range(0, len(members), step):
-        rest = members[first:]
-        rows, columns = np.nonzero(
-            np.bitwise_count((rest[:step, None] ^ rest).view(np.uint64)) <= max_distance
-        )
-        yield np.stack([rest[rows], rest[columns]])[:, rows < columns]
+def _rings(members: np.ndarray, max_distance: int) -> list[tuple[np.ndarray, int]]:
+    """Circular orders, each with a reach, such that every near pair is within reach in one.
+
+    Half-way round any ring covers all pairs. But a near pair also agrees on one of any
+    `max_distance + 1` disjoint sets of bits, so in rings sorted by these sets it is enough to reach
+    over the longest run of equal keys. Whichever takes fewer comparisons is returned.
+    """
+    whole = [(members, len(members) // 2)]
+    if len(members) <= _LARGEST_UNSORTED_TILE:
+        return whole
+    bits = np.int64(1) << np.arange(_BITS)
+    varying = bits[bits & np.bitwise_or.reduce(members ^ members[0]) != 0]
+    keyed = []
+    for number in range(max_distance + 1):
+        keys = members & np.bitwise_or.reduce(varying[number :: max_distance + 1])
+        keyed.append((members[np.argsort(keys)], int(np.unique_counts(keys).counts.max()) - 1))
+    return min(whole, keyed, key=lambda rings: sum(reach for _, reach in rings))

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -6,8 +7,13 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from cohortkit.llm.components import LINKS, connected_components
-from cohortkit.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
+from cohortkit.llm.components import LINKS, connected_components, contract_stream
+from cohortkit.llm.simhash import (
+    drop_near_duplicates,
+    near_duplicate_groups,
+    near_links,
+    near_pairs,
+)
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, results, spaced_words
 from tests.support import by_key, frame, small_groups
 
@@ -73,6 +79,30 @@ def test_links_connect_what_all_pairs_would(spark, distance):
     assert plain_roots(prints, links) == plain_roots(prints, all_near_pairs(prints, distance))
 
 
+@pytest.mark.parametrize("distance", [0, 1, 4])
+@pytest.mark.parametrize("varying_bits", [11, 43, 64])
+@pytest.mark.parametrize("size", [1, 2, 7, 900])
+def test_a_tile_yields_exactly_its_near_pairs(size, varying_bits, distance):
+    rng, lowest, prints = random.Random(size), 64 - varying_bits, set()
+    while len(prints) < size:
+        centre = rng.getrandbits(varying_bits) << lowest
+        flips = sum(1 << bit for bit in rng.sample(range(lowest, 64), rng.randint(1, 5)))
+        prints |= {signed(centre), signed(centre ^ flips)}
+    members = rng.sample(sorted(prints), size)
+    found = [pair for part in near_pairs(np.array(members), distance) for pair in part.T.tolist()]
+    assert set(map(frozenset, found)) == set(map(frozenset, all_near_pairs(members, distance)))
+
+
+def test_tiles_without_links_take_no_memory():
+    tracemalloc.start()
+    try:
+        list(contract_stream((np.empty((2, 0), np.int64) for _ in range(100_000)), 1_000))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 << 20
+
+
 def test_components_of_a_chain_and_a_hub_that_no_task_holds_whole(spark):
     rng = random.Random(11)
     links = [*pairwise(rng.sample(range(150), 150)), *((300, leaf) for leaf in range(200, 290))]
