@@ -33,7 +33,7 @@ from cohortkit.llm.words import ALPHANUMERIC, SPANS, Words
 
 _FINDINGS = f"""
     n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, longest_match int,
-    clean_text string"""
+    clean_text string, still_hit boolean"""
 _SLICE_BYTES = 4 << 20
 
 
@@ -87,14 +87,14 @@ class _Findings:
         self.longest = np.zeros(len(words.counts), np.int32)
         self.texts, self.item_ids = [np.empty(0, int)], [pa.array([], pa.string())]
 
-    def to_arrow(self) -> pa.Array:
+    def columns(self) -> dict:
         """Only a text with hits is sent back, as `clean_text`."""
         words, texts = self.words, np.concatenate(self.texts)
         spans = words.merge(*np.concatenate(self.spans, axis=1))
         order = np.argsort(texts)
         item_ids = pa.concat_arrays(self.item_ids).take(order)
         hits = words.covered(*spans)
-        return struct_of(
+        return dict(
             n_words=words.counts,
             n_hit=hits,
             hit_spans=words.span_column(*spans),
@@ -118,7 +118,8 @@ def find_contamination(
     `window` words long or covers the share `coverage` of its item. Adds `n_words`, `n_hit`,
     `hit_spans` (word numbers, end excluded), `item_ids` (distinct, sorted as text), `longest_match`
     (the most consecutive words shared with one item at a hit) and `clean_text`: the text without
-    its hit spans. A text without hits, null included, stays as it is.
+    its hit spans. A text without hits, null included, stays as it is. `still_hit` marks the rare
+    `clean_text` in which a cut has joined two fragments of an item into a new match.
 
     A null text has no words. An item without an id causes hits but is not listed, and a repeated
     item is listed once.
@@ -129,21 +130,19 @@ def find_contamination(
     The benchmark is cut into automata of about `shard_bytes` of text, and `shards_per_pass` of
     them are broadcast at a time. A larger benchmark takes more passes over the documents.
     """
-    spark = docs.sparkSession
     indexes, shards = _index_items(benchmark, window, coverage, shard_bytes)
+    marked = _scan_in_passes(docs, indexes, shards, shards_per_pass)
+    if shards <= shards_per_pass:
+        return marked
 
-    def broadcast_from(first: int) -> Broadcast:
-        chosen = indexes.where(F.col("shard").between(first, first + shards_per_pass - 1))
-        return spark.sparkContext.broadcast([pickle.loads(row.items) for row in chosen.collect()])
-
-    earlier = []
-    for first in range(shards_per_pass, shards, shards_per_pass):
-        shipped = broadcast_from(first)
-        keyed = _unmarked(docs.select(row_key().alias(ROW_KEY), "text"))
-        earlier.append(settle(_scan(keyed, shipped).where("n_hit > 0").drop("text", "clean_text")))
-        shipped.destroy()
-    marked = attach(docs, row_key(), _combine(earlier)) if earlier else _unmarked(docs)
-    return _scan(marked, broadcast_from(0))
+    # Texts are cut in the last pass, so the automata of the others have yet to see what is left.
+    remains = marked.where("n_hit > 0").select(
+        row_key().alias("origin"), "doc_id", F.col("clean_text").alias("text")
+    )
+    again = _scan_in_passes(settle(remains), indexes, shards, shards_per_pass).where("n_hit > 0")
+    rejoined = again.select(F.col("origin").alias(ROW_KEY), F.lit(True).alias("still_hit"))
+    marked = attach(marked, row_key(), settle(rejoined.distinct()))
+    return marked.withColumn("still_hit", F.isnotnull("still_hit"))
 
 
 def remove_contamination(
@@ -151,10 +150,11 @@ def remove_contamination(
 ) -> DataFrame:
     """`find_contamination`, less the documents with over `max_hit_share` of their words hit.
 
-    Little of their own would be left. The others are to be used with their `clean_text`.
+    Little of their own would be left. Those that are `still_hit` go too, so the others can be used
+    with their `clean_text`, in which no match remains.
     """
     marked = find_contamination(docs, benchmark, **limits)
-    return marked.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
+    return marked.where((F.col("n_hit") <= max_hit_share * F.col("n_words")) & ~F.col("still_hit"))
 
 
 def _index_items(
@@ -175,6 +175,24 @@ def _index_items(
     return settle(indexes), shards
 
 
+def _scan_in_passes(
+    docs: DataFrame, indexes: DataFrame, shards: int, shards_per_pass: int
+) -> DataFrame:
+    def broadcast_from(first: int) -> Broadcast:
+        chosen = indexes.where(F.col("shard").between(first, first + shards_per_pass - 1))
+        automata = [pickle.loads(row.items) for row in chosen.collect()]
+        return docs.sparkSession.sparkContext.broadcast(automata)
+
+    earlier = []
+    for first in range(shards_per_pass, shards, shards_per_pass):
+        shipped = broadcast_from(first)
+        keyed = _unmarked(docs.select(row_key().alias(ROW_KEY), "text"))
+        earlier.append(settle(_scan(keyed, shipped).where("n_hit > 0").drop("text", "clean_text")))
+        shipped.destroy()
+    marked = attach(docs, row_key(), _combine(earlier)) if earlier else _unmarked(docs)
+    return _scan(marked, broadcast_from(0))
+
+
 def _unmarked(docs: DataFrame) -> DataFrame:
     types = {"hit_spans": SPANS, "item_ids": "array<string>", "longest_match": "int"}
     return docs.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
@@ -190,11 +208,16 @@ def _combine(passes: Sequence[DataFrame]) -> DataFrame:
 def _scan(marked: DataFrame, indexes: Broadcast) -> DataFrame:
     """Add what the indexes find to the findings that the documents already carry."""
 
-    def search(texts: pa.Array, known_spans: pa.Array) -> pa.Array:
+    def findings(texts: pa.Array, known_spans: pa.Array) -> dict:
         found = _Findings(Words(texts, ALPHANUMERIC), known_spans)
         for index in indexes.value:
             index.search(found)
-        return found.to_arrow()
+        return found.columns()
+
+    def search(texts: pa.Array, known_spans: pa.Array) -> pa.Array:
+        found = findings(texts, known_spans)
+        again = findings(found["clean_text"], pa.nulls(len(texts), known_spans.type))
+        return struct_of(**found, still_hit=again["n_hit"] > 0)
 
     holder = unused_name(marked)
     search_texts = text_function(marked.sparkSession, search, _FINDINGS, _SLICE_BYTES)

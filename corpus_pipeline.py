@@ -46,7 +46,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of benchmark items, and drop documents that hold little else."""
+    """Cut out the passages of benchmark items, and drop documents that hold little else.
+
+    A document also goes if a cut joins what is left of it into a new such passage.
+    """
     docs, benchmark = _document_columns(docs), read_corpus_table(spark, sf_dir, "benchmark")
     cleaned = remove_contamination(docs, benchmark, window=settings.BENCHMARK_WINDOW)
     return _with_text(cleaned, "clean_text").select(*docs.columns)

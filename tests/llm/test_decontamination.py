@@ -16,7 +16,7 @@ from tests.llm.corpus import (
 from tests.support import by_key, frame, plan_of
 
 BENCHMARK = "item_id bigint, text string"
-ADDED = ("n_words", "n_hit", "hit_spans", "item_ids", "longest_match", "clean_text")
+ADDED = ("n_words", "n_hit", "hit_spans", "item_ids", "longest_match", "clean_text", "still_hit")
 
 # Made up for the tests: questions of a benchmark that does not exist.
 QUESTION = "Which of the nine moons of Tarvel is the only one to spin backwards, and why?"
@@ -89,7 +89,22 @@ def test_passages_are_cut_in_one_pass_and_bare_copies_dropped(spark):
     }
 
 
+@pytest.mark.parametrize("sharding", [{}, {"shard_bytes": 200, "shards_per_pass": 1}])
+def test_no_passage_is_formed_by_cutting_out_another(spark, sharding):
+    items = [[f"{letter}{number}" for number in range(12)] for letter in "abcdefgh"]
+    own = prose(random.Random(3), 40)
+    nested = [
+        (key, " ".join([own, *outer[:6], *items[key - 1], *outer[6:]]))
+        for key, outer in enumerate(items)
+    ]
+    apart = (20, " ".join([*items[0][:6], *items[1], own, *items[0][6:]]))
+    docs = documents(spark, [*nested, nested[0], (None, nested[1][1]), apart, (21, own)])
+    benchmark = frame(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    cleaned = remove_contamination(docs, benchmark, **sharding)
+    assert by_key(cleaned, "doc_id", "n_hit") == {20: 12, 21: 0}
+
+
 def test_empty_tables(spark):
     no_items = find_contamination(documents(spark, [(1, QUESTION)]), frame(spark, [], BENCHMARK))
-    assert results(no_items, *ADDED) == {(16, 0, (), (), 0, QUESTION): 1}
+    assert results(no_items, *ADDED) == {(16, 0, (), (), 0, QUESTION, False): 1}
     assert remove_contamination(documents(spark, []), frame(spark, ITEMS, BENCHMARK)).isEmpty()
