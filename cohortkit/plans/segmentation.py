@@ -10,6 +10,7 @@ from cohortkit.operators.segments import (
     apply_borders,
     name_segments,
     quintile_borders,
+    rankable_spans,
     rfm_segments,
 )
 from cohortkit.operators.snapshots import Calendar, Snapshots, clip_spans
@@ -49,7 +50,7 @@ def backfill_segments(
         return table
 
     calendar = Calendar(missing)
-    spans = materialize(rfm_spans(transactions, calendar, lookback_days))
+    spans = rankable_spans(rfm_spans(transactions, calendar, lookback_days))
     borders = materialize(quintile_borders(spans))
     for first in range(0, len(calendar), snapshots_per_commit):
         stop = first + snapshots_per_commit

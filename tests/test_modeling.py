@@ -3,11 +3,18 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cohortkit.modeling import trees, tuning
+from cohortkit.modeling import leaf_masks, trees, tuning
 from cohortkit.modeling.bands import ScoreBands
-from cohortkit.modeling.classifier import Settings, TrainingLimits, TrainingSet, best_round
+from cohortkit.modeling.classifier import (
+    Settings,
+    TrainingLimits,
+    TrainingSet,
+    _with_inputs,
+    best_round,
+)
 from cohortkit.modeling.encoding import CategoryEncoding, target_statistics
 from cohortkit.modeling.propensity import ModelStore, PropensityModel
 from cohortkit.modeling.splits import split_name
@@ -16,7 +23,7 @@ from cohortkit.operators import skew
 from cohortkit.plans import training
 from cohortkit.plans.scoring import score_customers
 from cohortkit.sources.retail import SCHEMAS
-from tests.support import assert_same_rows, by_key, frame, pairwise_auc, small_groups
+from tests.support import assert_same_rows, by_key, frame, pairwise_auc, plan_of, small_groups
 
 NUMBERS = ["recency", "age"]
 
@@ -224,6 +231,24 @@ def test_a_single_class_and_an_empty_feature_still_give_scores(planted, booster)
     assert classifier.score(rows).toPandas().score.between(0, 0.01).all()
 
 
+@pytest.mark.parametrize("calibrated", [False, True])
+@pytest.mark.parametrize("booster", ["trees", "linear"])
+def test_scores_are_the_pipelines_without_a_vector_per_row(
+    planted, monkeypatch, booster, calibrated
+):
+    features = [*NUMBERS, "monetary"]
+    training_set = TrainingSet(planted, features, limits=TrainingLimits(min_leaf_rows=2))
+    fit = training_set.fit if calibrated else training_set.fit_with_patience
+    classifier = fit(Settings(booster, max_depth=8), 2)
+    rows = planted.union(planted.withColumn("monetary", F.expr("(age - 30) * 1e9")))
+    predicted = classifier.pipeline.transform(_with_inputs(rows, features))
+    expected = predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    assert_same_rows(classifier.score(rows), expected)
+    assert "UDF(" not in plan_of(classifier.score(rows))
+    monkeypatch.setattr(leaf_masks, "MAX_NODES", 0)
+    assert_same_rows(classifier.score(rows), expected)
+
+
 def test_training_needs_rows(planted):
     with pytest.raises(ValueError, match="no rows"):
         TrainingSet(planted.limit(0), NUMBERS)

@@ -2,12 +2,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators import segments
+from cohortkit.operators import features, segments
 from cohortkit.operators.rfm import MEASURES
 from cohortkit.operators.snapshots import Calendar
 from cohortkit.plans.segmentation import backfill_segments
 from cohortkit.sources.stored import CommitLog, SnapshotTable
-from tests.support import assert_same_rows, by_key, small_groups, transactions_of
+from tests.support import assert_same_rows, by_key, plan_of, small_groups, transactions_of
 
 FORTNIGHTS = Calendar.every(14, "2024-01-10", "2024-06-01")
 
@@ -113,3 +113,12 @@ def test_totals_beyond_64_bits_are_ranked_exactly(spark, limit):
         scored = segments.rfm_segments(transactions_of(spark, rows), "2024-02-01")
     scores = by_key(scored, "customer_id", "rfm_score")
     assert [scores[who][-1] for who in paid] == list("12345")
+
+
+@pytest.mark.parametrize("limit", [5, 50_000])
+def test_reusable_training_rows_are_read_again_without_a_shuffle(spark, messy, limit):
+    recipe = features.Recipe(horizon_days=20, attributes=["channel"])
+    with small_groups(spark, limit):
+        rows = features.reusable_training_table(messy, FORTNIGHTS, recipe)
+    assert ") Exchange" not in plan_of(rows)
+    assert_same_rows(rows, features.training_table(messy, FORTNIGHTS, recipe))
