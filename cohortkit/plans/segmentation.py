@@ -12,6 +12,7 @@ from cohortkit.operators.segments import (
     quintile_borders,
     rankable_spans,
     rfm_segments,
+    spread_spans,
 )
 from cohortkit.operators.snapshots import Calendar, Snapshots, clip_spans
 from cohortkit.operators.transactions import Roles, bind_roles
@@ -54,7 +55,7 @@ def backfill_segments(
     borders = materialize(quintile_borders(spans))
     for first in range(0, len(calendar), snapshots_per_commit):
         stop = first + snapshots_per_commit
-        panel = measure_panel(clip_spans(spans, first, stop), calendar)
+        panel = measure_panel(spread_spans(clip_spans(spans, first, stop)), calendar)
         named = name_segments(apply_borders(panel, borders))
         dates = calendar.dates[first:stop]
         rows = named.select(*PANEL_KEY, "rfm_score", "rfm_score_int", "segment")

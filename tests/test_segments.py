@@ -122,3 +122,22 @@ def test_reusable_training_rows_are_read_again_without_a_shuffle(spark, messy, l
         rows = features.reusable_training_table(messy, FORTNIGHTS, recipe)
     assert ") Exchange" not in plan_of(rows)
     assert_same_rows(rows, features.training_table(messy, FORTNIGHTS, recipe))
+
+
+def test_a_larger_panel_is_stored_by_more_tasks_and_not_by_larger_ones(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(segments, "_PANEL_ROWS_PER_TASK", 1_000)
+    transactions = spark.range(6_000).selectExpr(
+        "string(id) AS customer_id",
+        "id AS transaction_id",
+        "DATE '2024-01-01' AS transaction_date",
+        "double(id) AS amount",
+    )
+    snapshots = FORTNIGHTS.dates[:3]
+    history = backfill_segments(transactions, str(tmp_path), snapshots).read()
+    writer = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    panel = segments.rfm_segments(transactions, snapshots)
+    for rows, task in [(history, writer), (panel, F.spark_partition_id())]:
+        sizes = rows.select(task.alias("task")).toPandas().task.value_counts()
+        assert sizes.sum() == 18_000 and sizes.max() < 1_250
