@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortkit.operators.features import MODEL_FEATURES, training_table
 from cohortkit.plans import valuation
@@ -188,3 +189,22 @@ def test_a_restarted_run_scores_from_the_saved_model(spark, tables, tmp_path, mo
     for (band, a, b), _ in found.groupby(["band", "a", "b"], dropna=False):
         weekly = payments[payments.band == band].groupby("week").paid.sum()
         assert_best_curve(weeks, weekly.reindex(weeks, fill_value=0).cumsum(), a, b)
+
+
+def test_retraining_stores_nothing_as_large_as_its_training_table(
+    spark, tables, training_rows, tmp_path, monkeypatch
+):
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        write(writer, path, **options)
+        stored.append(spark.read.parquet(path).count())
+
+    train = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(valuation, "train_propensity_model", train)
+    run = (settings.TRAINING_FORTNIGHTS, settings.SCORING_SNAPSHOT, str(tmp_path))
+    with pytest.raises(InterruptedError):
+        valuation.retrain_and_value(purchases(spark, tables), *run)
+    assert_matches_sql(train.call_args.args[0], training.BUILD_TRAINING_TABLE_SQL, tables)
+    assert max(stored) < len(training_rows) / 2
