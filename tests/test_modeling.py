@@ -23,7 +23,15 @@ from cohortkit.operators import skew
 from cohortkit.plans import training
 from cohortkit.plans.scoring import score_customers
 from cohortkit.sources.retail import SCHEMAS
-from tests.support import assert_same_rows, by_key, frame, pairwise_auc, plan_of, small_groups
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    pairwise_auc,
+    plan_of,
+    small_groups,
+    written_plans,
+)
 
 NUMBERS = ["recency", "age"]
 
@@ -85,6 +93,17 @@ def test_a_reloaded_encoding_handles_null_empty_and_unseen(
     assert sorted(map(tuple, encoded.collect())) == expected
 
 
+def test_rows_are_counted_before_their_features_are_stacked(planted):
+    with written_plans() as plans:
+        statistics = target_statistics(planted, ["gender", "province"])
+    assert plans[0].index(") HashAggregate") < plans[0].index(") Generate")
+    for name in ("gender", "province"):
+        own = statistics.where(F.col("feature") == name)
+        counted = planted.groupBy(name).agg(F.count("*").alias("n"), F.avg("target").alias("mean"))
+        found = by_key(own, "category", "row_count", "target_mean")
+        assert found == by_key(counted, name, "n", "mean")
+
+
 def test_an_encoding_fitted_on_nothing_gives_nulls(planted):
     encoded = CategoryEncoding.fit(planted.limit(0), ["province"]).transform(planted)
     assert ("province", "double") in encoded.dtypes
